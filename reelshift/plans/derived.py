@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelshift.functions.columns import notes_label, strict_full_name
-from reelshift.plans.common import keyed, latest_rentals
+from reelshift.plans.common import LATEST, keyed, latest_rentals
 from reelshift.sources.store import TableStore
 from reelshift.sources.tables import Source, Tables, tables
 
@@ -29,6 +29,27 @@ DERIVED = {
 }
 
 
+CUSTOMER_LIST_SQL = f"""
+SELECT p.customer_id AS id, p.first_name || ' ' || p.last_name AS name, a.address, a.postal_code, a.phone,
+       c.city, k.country, CASE WHEN p.activebool THEN 'active' ELSE '' END AS notes, p.store_id AS sid
+FROM {LATEST['patron']} p JOIN {LATEST['address']} a USING (address_id)
+JOIN {LATEST['city']} c USING (city_id) JOIN {LATEST['country']} k USING (country_id)
+"""
+
+TITLE_COUNTS_SQL = f"""
+SELECT f.title, count(*) AS rental_count
+FROM {LATEST['rental']} r JOIN {LATEST['inventory']} i USING (inventory_id) JOIN {LATEST['film']} f USING (film_id)
+GROUP BY f.title
+"""
+
+CATEGORY_COUNTS_SQL = f"""
+SELECT c.category_name, count(*) AS rental_count
+FROM {LATEST['rental']} r JOIN {LATEST['inventory']} i USING (inventory_id)
+JOIN {LATEST['film_category']} c USING (film_id)
+GROUP BY c.category_name
+"""
+
+
 def customer_list_frame(src: Tables) -> DataFrame:
     """One flat row per patron whose address, city and country links all find rows."""
     patron = keyed(src, "patron", ["store_id", "first_name", "last_name", "address_id", "activebool"])
@@ -123,6 +144,13 @@ def write_derived(spark: SparkSession, src: Tables, store: TableStore, replace:
     return list(DERIVED)
 
 
+REFRESH_DERIVED_TABLES_SQL = f"""
+SELECT 'customer_list' AS table_name, count(*) AS row_count FROM ({CUSTOMER_LIST_SQL})
+UNION ALL SELECT 'film_rental_count_by_title', count(*) FROM ({TITLE_COUNTS_SQL})
+UNION ALL SELECT 'category_rental_count', count(*) FROM ({CATEGORY_COUNTS_SQL})
+"""
+
+
 def refresh_derived_tables(spark: SparkSession, source: Source, store: TableStore | None = None) -> DataFrame:
     """Rebuild the derived tables from the current tables, replacing their old contents.
 

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from reelshift.functions.columns import to_float32, to_millis, uuid_from_id
 from reelshift.operators.keyed import keyed_load
-from reelshift.plans.common import keyed
-from reelshift.plans.derived import BUILDERS, DERIVED
+from reelshift.plans.common import LATEST, keyed
+from reelshift.plans.derived import BUILDERS, CATEGORY_COUNTS_SQL, CUSTOMER_LIST_SQL, DERIVED, TITLE_COUNTS_SQL
 from reelshift.schema import SOURCES
 from reelshift.sources.store import TableStore
 from reelshift.sources.tables import Source, Tables, parse_columns, tables
@@ -295,3 +295,39 @@ migrate_customer = _one("customer")
 migrate_city = _one("city")
 migrate_country = _one("country")
 migrate_address = _one("address")
+
+
+def uuid_sql(column: str) -> str:
+    """The UUID text of an integer id column, in DuckDB SQL."""
+    h = f"lpad(lower(hex({column})), 32, '0')"
+    return " || '-' || ".join(f"substr({h}, {a}, {b})" for a, b in [(1, 8), (9, 4), (13, 4), (17, 4), (21, 12)])
+
+
+MIGRATE_SQL = {
+    "film": f"""SELECT film_id, title, description, release_year, language_id, rental_duration,
+  CAST(rental_rate AS FLOAT) AS rental_rate, length, CAST(replacement_cost AS FLOAT) AS replacement_cost, rating,
+  date_trunc('millisecond', last_update) AS last_update, special_features, fulltext FROM {LATEST['film']}""",
+    "inventory": f"SELECT inventory_id, store_id, film_id FROM {LATEST['inventory']}",
+    "rental": f"SELECT rental_id, inventory_id, customer_id, staff_id FROM {LATEST['rental']}",
+    "film_actor": f"SELECT {uuid_sql('actor_id')} AS actor_id, {uuid_sql('film_id')} AS film_id FROM {LATEST['film_actor']}",
+    "actor": f"""SELECT {uuid_sql('actor_id')} AS actor_id, first_name, last_name,
+  date_trunc('millisecond', last_update) AS last_update FROM {LATEST['actor']}""",
+    "staff": f"SELECT staff_id, first_name, last_name, store_id, username, password FROM {LATEST['staff']}",
+    "payment": f"SELECT payment_id, customer_id, staff_id, CAST(amount AS FLOAT) AS amount FROM {LATEST['payment']}",
+    "customer": f"SELECT customer_id, store_id, first_name, last_name, address_id, activebool FROM {LATEST['patron']}",
+    "city": f"SELECT city_id, city, country_id FROM {LATEST['city']}",
+    "country": f"SELECT country_id, country FROM {LATEST['country']}",
+    "address": f"SELECT address_id, address, district, city_id, postal_code FROM {LATEST['address']}",
+}
+
+DERIVED_SQL = {
+    "customer_list": CUSTOMER_LIST_SQL,
+    "film_rental_count_by_title": TITLE_COUNTS_SQL,
+    "category_rental_count": CATEGORY_COUNTS_SQL,
+}
+
+# Row counts of every target after a migration into empty targets.
+MIGRATE_ALL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})"
+    for name, sql in {**MIGRATE_SQL, **DERIVED_SQL}.items()
+)

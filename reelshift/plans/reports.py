@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 
 from reelshift.functions.columns import full_name, money, status_label, uuid_from_id
 from reelshift.operators.topk import ranked_top_k, top_k
-from reelshift.plans.common import keyed, latest_rentals, payment_totals
+from reelshift.plans.common import LATEST, keyed, latest_rentals, payment_totals
 from reelshift.plans.derived import (
+    CATEGORY_COUNTS_SQL,
+    CUSTOMER_LIST_SQL,
+    TITLE_COUNTS_SQL,
     category_rental_counts_frame,
     customer_list_frame,
     title_rental_counts_frame,
@@ -32,23 +35,6 @@ from reelshift.plans.derived import (
 from reelshift.sources.store import TableStore
 from reelshift.sources.tables import Source, Tables, tables
 
-# Shared SQL fragments: each table collapsed to one row per key (newest version first).
-LATEST = {
-    "rental": "(SELECT * FROM rental QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) = 1)",
-    "payment": "(SELECT * FROM payment QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY payment_date DESC) = 1)",
-    "inventory": "(SELECT * FROM inventory QUALIFY row_number() OVER (PARTITION BY inventory_id ORDER BY last_update DESC) = 1)",
-    "film": "(SELECT * FROM film QUALIFY row_number() OVER (PARTITION BY film_id ORDER BY last_update DESC) = 1)",
-    "patron": "(SELECT * FROM patron QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY last_update DESC) = 1)",
-    "staff": "(SELECT * FROM staff QUALIFY row_number() OVER (PARTITION BY staff_id ORDER BY last_update DESC) = 1)",
-    "actor": "(SELECT * FROM actor QUALIFY row_number() OVER (PARTITION BY actor_id ORDER BY last_update DESC) = 1)",
-    "address": "(SELECT * FROM address QUALIFY row_number() OVER (PARTITION BY address_id ORDER BY last_update DESC) = 1)",
-    "city": "(SELECT * FROM city QUALIFY row_number() OVER (PARTITION BY city_id ORDER BY last_update DESC) = 1)",
-    "country": "(SELECT * FROM country QUALIFY row_number() OVER (PARTITION BY country_id ORDER BY last_update DESC) = 1)",
-    "film_category": "(SELECT DISTINCT film_id, category_id, category_name FROM film_category)",
-    "film_actor": "(SELECT DISTINCT actor_id, film_id FROM film_actor)",
-}
-
-
 def _small_sorted(df: DataFrame, *order) -> DataFrame:
     """Present a result of at most k rows in report order, without a range shuffle."""
     return df.coalesce(1).sortWithinPartitions(*order)
@@ -293,18 +279,7 @@ def top_spender_names(spark: SparkSession, source: Source, k: int = 10) -> DataF
 
 # -- 4g / 4h ----------------------------------------------------------------------------
 
-TITLE_COUNTS_SQL = f"""
-SELECT f.title, count(*) AS rental_count
-FROM {LATEST['rental']} r JOIN {LATEST['inventory']} i USING (inventory_id) JOIN {LATEST['film']} f USING (film_id)
-GROUP BY f.title
-"""
 
-CATEGORY_COUNTS_SQL = f"""
-SELECT c.category_name, count(*) AS rental_count
-FROM {LATEST['rental']} r JOIN {LATEST['inventory']} i USING (inventory_id)
-JOIN {LATEST['film_category']} c USING (film_id)
-GROUP BY c.category_name
-"""
 
 TOP_TITLES_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY rental_count DESC, title) AS INTEGER) AS rank, title, rental_count
@@ -360,12 +335,6 @@ def top_categories_live(spark: SparkSession, source: Source, k: int = 3) -> Data
 
 # -- 4i ---------------------------------------------------------------------------------
 
-CUSTOMER_LIST_SQL = f"""
-SELECT p.customer_id AS id, p.first_name || ' ' || p.last_name AS name, a.address, a.postal_code, a.phone,
-       c.city, k.country, CASE WHEN p.activebool THEN 'active' ELSE '' END AS notes, p.store_id AS sid
-FROM {LATEST['patron']} p JOIN {LATEST['address']} a USING (address_id)
-JOIN {LATEST['city']} c USING (city_id) JOIN {LATEST['country']} k USING (country_id)
-"""
 
 CUSTOMER_LIST_PREVIEW_SQL = f"SELECT * FROM ({CUSTOMER_LIST_SQL}) ORDER BY id LIMIT 10"
 

@@ -40,6 +40,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file; fails if it exists, so two writers cannot both win."""
     fs, p = _fs(spark, path)
