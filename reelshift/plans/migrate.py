@@ -29,7 +29,7 @@ from reelshift.operators.keyed import keyed_load
 from reelshift.plans.common import LATEST, keyed
 from reelshift.plans.derived import BUILDERS, CATEGORY_COUNTS_SQL, CUSTOMER_LIST_SQL, DERIVED, TITLE_COUNTS_SQL
 from reelshift.schema import SOURCES
-from reelshift.sources.store import TableStore
+from reelshift.sources.store import TableStore, run_concurrently
 from reelshift.sources.tables import Source, Tables, parse_columns, tables
 
 
@@ -200,12 +200,10 @@ def create_tables(store: TableStore, names: Iterable[str] | None = None) -> list
 
     Returns the tables that were created now.
     """
-    created = []
+    specs = {}
     for name in names or [*MIGRATION_ORDER, *DERIVED]:
-        ddl, key = (TARGETS[name].ddl, TARGETS[name].key) if name in TARGETS else DERIVED[name]
-        if store.create(name, ddl, key):
-            created.append(name)
-    return created
+        specs[name] = (TARGETS[name].ddl, TARGETS[name].key) if name in TARGETS else DERIVED[name]
+    return store.create_many(specs)
 
 
 def row_counts(store: TableStore, names: Sequence[str]) -> DataFrame:
@@ -236,30 +234,33 @@ def migrate_all(
     store = store or TableStore.fresh(spark, "migration")
     src = tables(spark, source)
     run_id = run_id or uuid.uuid4().hex
-    created = set(create_tables(store))
+    create_tables(store)
     done = set(store.completed(run_id))
     wanted = set(only) if only is not None else None
     written: list[str] = []
+    jobs: dict[str, tuple] = {}
     for name in MIGRATION_ORDER:
         t = TARGETS[name]
         if not src.has(t.source):
             continue
         written.append(name)
-        if name in done or (wanted is not None and name not in wanted):
-            continue
-        rows = converted(src, name)
-        if mode == "upsert" and name not in created:
-            rows = keyed_load(store.read(name), rows, t.key)
-        store.publish({name: store.stage(name, rows, t.key)}, run=(run_id, [name]))
-    for name in DERIVED:
-        if name in done or (wanted is not None and name not in wanted):
-            continue
-        _, key = DERIVED[name]
-        rows = BUILDERS[name](src)
-        if mode == "upsert" and name not in created:
+        jobs[name] = (lambda name=name: converted(src, name), list(t.key))
+    for name, (_, key) in DERIVED.items():
+        written.append(name)
+        jobs[name] = (lambda name=name: BUILDERS[name](src), list(key))
+
+    def load(name: str, build, key: list[str]) -> None:
+        rows = build()
+        if mode == "upsert" and not store.is_empty_table(name):
             rows = keyed_load(store.read(name), rows, key)
         store.publish({name: store.stage(name, rows, key)}, run=(run_id, [name]))
-    written.extend(DERIVED)
+
+    todo = {
+        name: (lambda name=name, job=job: load(name, *job))
+        for name, job in jobs.items()
+        if name not in done and (wanted is None or name in wanted)
+    }
+    run_concurrently(spark, todo)
     return row_counts(store, written)
 
 

@@ -15,13 +15,19 @@ were written successfully, which gives three guarantees:
 The manifest also records, per streaming job, the last micro-batch applied, so a replayed
 batch is skipped rather than applied twice. File operations use the Hadoop FileSystem of
 the session, so the root may be on HDFS, S3 or a local disk alike.
+
+Independent tables are written as concurrent Spark jobs (one driver thread each, at most
+``spark.reelshift.parallelWrites`` at a time, default 8), so small tables do not queue
+behind each other and a large one keeps the whole cluster busy.
 """
 
 from __future__ import annotations
 
 import json
+import threading
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -71,6 +77,19 @@ def read_small_file(spark: SparkSession, path: str) -> str:
         reader.close()
 
 
+def parallel_writes(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.reelshift.parallelWrites", "8"))
+
+
+def run_concurrently(spark: SparkSession, tasks: Mapping[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark actions from driver threads; results by name, first error raised."""
+    if len(tasks) <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(len(tasks), parallel_writes(spark))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -86,6 +105,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._lock = threading.Lock()
+        self._current: dict | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str = "store") -> TableStore:
@@ -97,12 +118,22 @@ class TableStore:
     def _manifest_names(self) -> list[str]:
         return sorted(n for n in list_names(self.spark, f"{self.root}/{self.MANIFESTS}") if n.endswith(".json"))
 
-    def manifest(self) -> dict:
+    def _load(self) -> dict:
         names = self._manifest_names()
         if not names:
             return {"version": 0, "tables": {}, "runs": {}, "streams": {}}
         return json.loads(read_small_file(self.spark, f"{self.root}/{self.MANIFESTS}/{names[-1]}"))
 
+    def manifest(self) -> dict:
+        """The latest manifest; cached after this store object's own reads and publishes."""
+        if self._current is None:
+            self._current = self._load()
+        return self._current
+
+    def refresh(self) -> None:
+        """Forget the cached manifest, to see what other writers published since."""
+        self._current = None
+
     def publish(
         self,
         entries: Mapping[str, dict],
@@ -110,6 +141,10 @@ class TableStore:
         stream: tuple[str, int] | None = None,
     ) -> int:
         """Make the staged snapshots current together; optionally record run or stream progress."""
+        with self._lock:
+            return self._publish(entries, run, stream)
+
+    def _publish(self, entries, run, stream) -> int:
         for _ in range(20):
             current = self.manifest()
             new = {
@@ -127,10 +162,12 @@ class TableStore:
             path = f"{self.root}/{self.MANIFESTS}/v{new['version']:012d}.json"
             try:
                 write_small_file(self.spark, path, json.dumps(new, sort_keys=True))
+                self._current = new
                 return new["version"]
             except Exception as err:
                 if "FileAlreadyExists" not in str(err) and "already exists" not in str(err):
                     raise
+                self.refresh()
         raise RuntimeError(f"could not publish to {self.root}: too many concurrent writers")
 
     # -- tables ---------------------------------------------------------------------
@@ -154,8 +191,14 @@ class TableStore:
         """The current snapshot of a table, read from storage."""
         entry = self._entry(name)
         schema = StructType.fromJson(json.loads(entry["schema"]))
+        if entry["path"] is None:
+            return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(entry["path"])
 
+    def is_empty_table(self, name: str) -> bool:
+        """True for a table created empty and never written since."""
+        return self._entry(name)["path"] is None
+
     def stage(self, name: str, df: DataFrame, key: Sequence[str]) -> dict:
         """Write a new snapshot of a table without making it current yet."""
         path = f"{self.root}/{name}/snap-{uuid.uuid4().hex}"
@@ -170,16 +213,28 @@ class TableStore:
 
     def write_together(self, frames: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> None:
         """Write several tables as one unit: all become current, or none does."""
-        staged = {name: self.stage(name, df, key) for name, (df, key) in frames.items()}
-        self.publish(staged)
+        tasks = {name: (lambda df=df, key=key, name=name: self.stage(name, df, key)) for name, (df, key) in frames.items()}
+        self.publish(run_concurrently(self.spark, tasks))
 
     def create(self, name: str, ddl: str, key: Sequence[str]) -> bool:
         """Create an empty typed table if it does not exist; keep existing data. True if created."""
-        if self.has(name):
-            return False
-        empty = self.spark.createDataFrame([], ddl)
-        self.publish({name: self.stage(name, empty, key)})
-        return True
+        return bool(self.create_many({name: (ddl, key)}))
+
+    def create_many(self, specs: Mapping[str, tuple[str, Sequence[str]]]) -> list[str]:
+        """Create every absent table of ``specs`` (name -> (ddl, key)) in one publish.
+
+        An empty table is recorded with its schema only; no file is written until the
+        first snapshot. Returns the names created now.
+        """
+        missing = {n: spec for n, spec in specs.items() if not self.has(n)}
+        if not missing:
+            return []
+        entries = {}
+        for name, (ddl, key) in missing.items():
+            schema = self.spark.createDataFrame([], ddl).schema
+            entries[name] = {"path": None, "key": list(key), "schema": schema.json()}
+        self.publish(entries)
+        return list(missing)
 
     def completed(self, run_id: str) -> list[str]:
         return list(self.manifest().get("runs", {}).get(run_id, []))
