@@ -11,12 +11,14 @@ import datetime as dt
 import decimal
 import math
 import os
+import sys
 import time
 from pathlib import Path
 
 import duckdb
 import pytest
 
+sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 os.environ["TZ"] = "UTC"
 time.tzset()
 
