@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from reelshift.schema import Edge
 from reelshift.session import fresh_folder
+from reelshift.sources.store import write_scratch
 
 
 def matches(predicate: Column) -> Column:
@@ -34,11 +35,6 @@ def split_by_predicate(df: DataFrame, predicate: Column) -> tuple[DataFrame, Dat
     return df.filter(~doomed), df.filter(doomed)
 
 
-def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def cascade_doomed(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
@@ -55,7 +51,7 @@ def cascade_doomed(
     """
     scratch = scratch or fresh_folder(spark, "cascade")
     first = tables[start].filter(matches(predicate)).select(*keys[start]).distinct()
-    first = _materialise(spark, first, f"{scratch}/{start}/round-0")
+    first = write_scratch(spark, first, f"{scratch}/{start}/round-0")
     doomed: dict[str, DataFrame] = {start: first}
     frontier: dict[str, DataFrame] = {start: first}
     rnd = 0
@@ -73,7 +69,7 @@ def cascade_doomed(
             cand = cand.distinct()
             if name in doomed:
                 cand = cand.join(doomed[name], list(keys[name]), "left_anti")
-            cand = _materialise(spark, cand, f"{scratch}/{name}/round-{rnd}")
+            cand = write_scratch(spark, cand, f"{scratch}/{name}/round-{rnd}")
             if not cand.isEmpty():
                 frontier[name] = cand
                 doomed[name] = cand if name not in doomed else doomed[name].unionByName(cand)

@@ -177,8 +177,7 @@ KEY_CHECK_SQL = " UNION ALL ".join(
 # -- orphan scan --------------------------------------------------------------------------
 
 
-def _edge_counts(src: Tables, e: Edge) -> DataFrame:
-    child = keyed(src, e.child, [e.column]) if e.column not in SOURCES[e.child].key else keyed(src, e.child, [])
+def _edge_counts(src: Tables, child: DataFrame, e: Edge) -> DataFrame:
     per_ref = child.groupBy(e.column).agg(F.count(F.lit(1)).alias("_n"))
     parents = src[e.parent].select(F.col(e.parent_key).alias(e.column)).distinct().withColumn("_found", F.lit(True))
     flagged = per_ref.join(parents, e.column, "left")
@@ -193,10 +192,23 @@ def _edge_counts(src: Tables, e: Edge) -> DataFrame:
 
 
 def orphan_scan(spark: SparkSession, source: Source) -> DataFrame:
-    """Per parent-child edge: child keys with a reference, those naming no parent, and NULL references."""
+    """Per parent-child edge: child keys with a reference, those naming no parent, and NULL references.
+
+    Each child table is collapsed to one row per key once, with all of its reference
+    columns, and every edge of that child reads the same collapsed rows, so within the
+    one query Spark shuffles each child table once however many edges leave it. Child
+    rows are then counted per referenced value before meeting the parent keys.
+    """
     src = tables(spark, source)
     edges = [e for e in EDGES if src.has(e.child) and src.has(e.parent)]
-    return reduce(DataFrame.unionByName, [_edge_counts(src, e) for e in edges])
+    refs: dict[str, list[str]] = {}
+    for e in edges:
+        if e.column not in SOURCES[e.child].key:
+            refs.setdefault(e.child, []).append(e.column)
+        else:
+            refs.setdefault(e.child, [])
+    children = {c: keyed(src, c, cols) for c, cols in refs.items()}
+    return reduce(DataFrame.unionByName, [_edge_counts(src, children[e.child], e) for e in edges])
 
 
 def _orphan_scan_sql() -> str:

@@ -20,6 +20,8 @@ def keyed(src: Tables, name: str, columns: Sequence[str] | None = None) -> DataF
     """
     spec = SOURCES[name]
     df = src[name]
+    if src.is_keyed(name):
+        return df if columns is None else df.select(*dict.fromkeys([*spec.key, *columns]))
     if columns is not None:
         wanted = list(dict.fromkeys([*spec.key, *columns, *([spec.order] if spec.order else [])]))
         df = df.select(*wanted)

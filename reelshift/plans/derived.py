@@ -7,12 +7,14 @@ targets, because they need columns the targets drop (the phone, the categories).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelshift.functions.columns import notes_label, strict_full_name
 from reelshift.plans.common import LATEST, keyed, latest_rentals
-from reelshift.sources.store import TableStore
+from reelshift.sources.store import TableStore, run_concurrently, write_scratch
 from reelshift.sources.tables import Source, Tables, tables
 
 CUSTOMER_LIST_DDL = (
@@ -82,22 +84,22 @@ def rentals_per_film(src: Tables) -> DataFrame:
     return per_copy.join(copies, "inventory_id").groupBy("film_id").agg(F.sum("n").alias("n"))
 
 
-def title_rental_counts_frame(src: Tables) -> DataFrame:
+def title_rental_counts_frame(src: Tables, per_film: DataFrame | None = None) -> DataFrame:
     """Rentals per exact title; films sharing a title merge, unrented titles are absent."""
     films = keyed(src, "film", ["title"])
     return (
-        rentals_per_film(src)
+        (per_film if per_film is not None else rentals_per_film(src))
         .join(films, "film_id")
         .groupBy("title")
         .agg(F.sum("n").cast("bigint").alias("rental_count"))
     )
 
 
-def category_rental_counts_frame(src: Tables) -> DataFrame:
+def category_rental_counts_frame(src: Tables, per_film: DataFrame | None = None) -> DataFrame:
     """Rentals per category name; a rental counts once in every category of its film."""
     cats = keyed(src, "film_category", ["category_name"])
     return (
-        rentals_per_film(src)
+        (per_film if per_film is not None else rentals_per_film(src))
         .join(cats, "film_id")
         .groupBy("category_name")
         .agg(F.sum("n").cast("bigint").alias("rental_count"))
@@ -111,6 +113,20 @@ BUILDERS = {
 }
 
 
+def derived_builders(spark: SparkSession, src: Tables, store: TableStore) -> dict:
+    """Builders of the three derived tables that share one pass over the rentals.
+
+    Collapsing the rental versions is the costly step; it runs once, and its result
+    (one row per film) is written under the store and read by both count tables.
+    """
+    per_film = write_scratch(spark, rentals_per_film(src), f"{store.root}/_work/rentals_per_film-{uuid.uuid4().hex}")
+    return {
+        "customer_list": lambda: customer_list_frame(src),
+        "film_rental_count_by_title": lambda: title_rental_counts_frame(src, per_film),
+        "category_rental_count": lambda: category_rental_counts_frame(src, per_film),
+    }
+
+
 def _build_and_write(spark: SparkSession, source: Source, name: str, store: TableStore | None) -> DataFrame:
     store = store or TableStore.fresh(spark, name)
     _, key = DERIVED[name]
@@ -136,11 +152,15 @@ def write_derived(spark: SparkSession, src: Tables, store: TableStore, replace:
     """Rebuild all three derived tables into ``store``; upsert keeps keys the rebuild lacks."""
     from reelshift.operators.keyed import keyed_load
 
-    for name, (ddl, key) in DERIVED.items():
-        rows = BUILDERS[name](src)
-        if not replace and store.has(name):
+    builders = derived_builders(spark, src, store)
+
+    def load(name: str, key: list[str]) -> None:
+        rows = builders[name]()
+        if not replace and store.has(name) and not store.is_empty_table(name):
             rows = keyed_load(store.read(name), rows, key)
         store.publish({name: store.stage(name, rows, key)})
+
+    run_concurrently(spark, {name: (lambda name=name, key=key: load(name, key)) for name, (_, key) in DERIVED.items()})
     return list(DERIVED)
 
 

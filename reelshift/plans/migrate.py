@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from reelshift.functions.columns import to_float32, to_millis, uuid_from_id
 from reelshift.operators.keyed import keyed_load
 from reelshift.plans.common import LATEST, keyed
-from reelshift.plans.derived import BUILDERS, CATEGORY_COUNTS_SQL, CUSTOMER_LIST_SQL, DERIVED, TITLE_COUNTS_SQL
+from reelshift.plans.derived import CATEGORY_COUNTS_SQL, CUSTOMER_LIST_SQL, DERIVED, TITLE_COUNTS_SQL, derived_builders
 from reelshift.schema import SOURCES
 from reelshift.sources.store import TableStore, run_concurrently
 from reelshift.sources.tables import Source, Tables, parse_columns, tables
@@ -245,9 +245,11 @@ def migrate_all(
             continue
         written.append(name)
         jobs[name] = (lambda name=name: converted(src, name), list(t.key))
+    pending_derived = [n for n in DERIVED if n not in done and (wanted is None or n in wanted)]
+    builders = derived_builders(spark, src, store) if pending_derived else {}
     for name, (_, key) in DERIVED.items():
         written.append(name)
-        jobs[name] = (lambda name=name: BUILDERS[name](src), list(key))
+        jobs[name] = (lambda name=name: builders[name](), list(key))
 
     def load(name: str, build, key: list[str]) -> None:
         rows = build()

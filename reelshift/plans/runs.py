@@ -21,33 +21,46 @@ from reelshift.plans.reports import (
     top_titles,
 )
 from reelshift.sources.store import TableStore
-from reelshift.sources.tables import Source
+from reelshift.sources.tables import KeyedTargets, Source
+
+# Source tables the suite reads from their migrated targets.
+MIGRATED_SOURCES = {
+    "film": "film",
+    "inventory": "inventory",
+    "rental": "rental",
+    "payment": "payment",
+    "patron": "customer",
+    "staff": "staff",
+}
 
 
 def _as_lines(step: str, item: str | None, df: DataFrame) -> DataFrame:
     """A result as (step, item, detail) rows, each row's values as one JSON object."""
     item_col = F.lit(item) if item is not None else F.col(df.columns[0]).cast("string")
     return df.select(
-        F.lit(step).alias("step"), item_col.alias("item"), F.to_json(F.struct(*df.columns)).alias("detail")
+        F.lit(step).alias("step"), item_col.alias("item"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("detail")
     )
 
 
 def rental_report_suite(spark: SparkSession, source: Source, store: TableStore | None = None) -> DataFrame:
     """Answer reports 4a-4i in one run: (step, item, detail) with each result row as JSON.
 
-    Reports 4g-4i read the stored derived tables; a store without them is filled by a
-    migration first. The other reports aggregate the source tables directly.
+    Like the reports of the migrated database, they read the store: 4a-4f aggregate the
+    migrated keyed targets (no version collapse needed), 4g-4i read the stored derived
+    tables. A store without them is filled by a migration first. Actor ids are UUIDs in
+    the targets, so 4c counts the source links.
     """
     if store is None or not store.has("customer_list"):
         store = store or TableStore.fresh(spark, "suite")
         migrate_all(spark, source, store)
+    src = KeyedTargets(spark, source, store, MIGRATED_SOURCES)
     reports = [
-        ("4a inventory_count", inventory_count(spark, source)),
-        ("4b distinct_films_per_store", distinct_films_per_store(spark, source)),
-        ("4c top_actors", top_actors(spark, source)),
-        ("4d revenue_per_staff", revenue_per_staff(spark, source)),
-        ("4e top_renters", top_renters(spark, source)),
-        ("4f top_spenders", top_spenders(spark, source)),
+        ("4a inventory_count", inventory_count(spark, src)),
+        ("4b distinct_films_per_store", distinct_films_per_store(spark, src)),
+        ("4c top_actors", top_actors(spark, src)),
+        ("4d revenue_per_staff", revenue_per_staff(spark, src)),
+        ("4e top_renters", top_renters(spark, src)),
+        ("4f top_spenders", top_spenders(spark, src)),
         ("4g top_titles", top_titles(spark, source, store=store)),
         ("4h top_categories", top_categories(spark, source, store=store)),
         ("4i customer_list_preview", customer_list_preview(spark, source, store=store)),

@@ -90,6 +90,17 @@ def run_concurrently(spark: SparkSession, tasks: Mapping[str, Callable[[], objec
         return {name: f.result() for name, f in futures.items()}
 
 
+def write_scratch(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate result to a new folder and read it back.
+
+    Later jobs then start from the written files: the lineage is cut, the result is
+    computed once however many jobs read it, and a lost executor costs a re-read of
+    the files instead of a recomputation from the sources.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):

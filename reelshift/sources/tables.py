@@ -93,6 +93,10 @@ class Tables:
         self.source = source
         self._cache: dict[str, DataFrame] = {}
 
+    def is_keyed(self, name: str) -> bool:
+        """True when the table is known to hold one row per key already."""
+        return False
+
     def has(self, name: str) -> bool:
         if isinstance(self.source, Mapping):
             return name in self.source
@@ -113,6 +117,44 @@ class Tables:
         return self._cache[name]
 
 
+class KeyedTargets(Tables):
+    """Source tables answered from migrated keyed targets where the store has them.
+
+    A migrated target already holds one row per key, so jobs reading it skip the
+    collapse (and its shuffle). Columns the target dropped read as NULL and converted
+    columns are cast back to their source type (a 32-bit float amount to its two-place
+    decimal, which is exact). Tables without a target come from ``source`` as usual.
+    """
+
+    def __init__(self, spark: SparkSession, source: Source, store, targets: Mapping[str, str]):
+        super().__init__(spark, source)
+        self.store = store
+        self.targets = {s: t for s, t in targets.items() if store.has(t) and not store.is_empty_table(t)}
+
+    def is_keyed(self, name: str) -> bool:
+        return name in self.targets
+
+    def has(self, name: str) -> bool:
+        return name in self.targets or super().has(name)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.targets:
+            return super().__getitem__(name)
+        if name not in self._cache:
+            df = self.store.read(self.targets[name])
+            present = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+            cols = []
+            for c, t in SOURCES[name].columns:
+                if c not in present:
+                    cols.append(F.lit(None).cast(t).alias(c))
+                elif present[c] != t:
+                    cols.append(F.col(c).cast(t).alias(c))
+                else:
+                    cols.append(F.col(c))
+            self._cache[name] = df.select(cols)
+        return self._cache[name]
+
+
 def tables(spark: SparkSession, source: Source | Tables) -> Tables:
     return source if isinstance(source, Tables) else Tables(spark, source)
 
