@@ -19,7 +19,7 @@ from reelshift.operators.keyed import apply_changes
 from reelshift.plans.common import LATEST, keyed
 from reelshift.plans.migrate import TARGETS, create_tables, migrate_table
 from reelshift.schema import PURGE_EDGES, PURGE_EDGES_WITH_PAYMENTS, SOURCES, Edge
-from reelshift.sources.store import TableStore
+from reelshift.sources.store import TableStore, run_concurrently
 from reelshift.sources.tables import Source, tables
 
 
@@ -33,6 +33,13 @@ def _migrated(spark: SparkSession, source: Source, store: TableStore, name: str)
     return migrate_table(spark, source, name, store)
 
 
+def _migrated_many(spark: SparkSession, source: Source, store: TableStore, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Several stored targets; those the store lacks are migrated as concurrent jobs."""
+    missing = [n for n in names if not store.has(n)]
+    run_concurrently(spark, {n: (lambda n=n: _migrated(spark, source, store, n)) for n in missing})
+    return {n: store.read(n) for n in names}
+
+
 # -- updates and inserts ------------------------------------------------------------------
 
 
@@ -109,10 +116,9 @@ def open_store(
     and city.
     """
     store = store or TableStore.fresh(spark, "open-store")
-    country_id = country_id_for(_migrated(spark, source, store, "country"), country)
-    cities = _migrated(spark, source, store, "city")
-    addresses = _migrated(spark, source, store, "address")
-    stores = _migrated(spark, source, store, "store")
+    current = _migrated_many(spark, source, store, ["country", "city", "address", "store"])
+    country_id = country_id_for(current["country"], country)
+    cities, addresses, stores = current["city"], current["address"], current["store"]
     new_city = spark.createDataFrame([(city_id, city, country_id)], "city_id bigint, city string, country_id bigint")
     new_address = spark.createDataFrame(
         [(address_id, address, city_id, postal_code)],
@@ -174,7 +180,7 @@ def store_opening(
     (phase, store_id): the distinct store ids of inventory before and after the move.
     """
     store = store or TableStore.fresh(spark, "store-opening")
-    before = _migrated(spark, source, store, "inventory")
+    before = _migrated_many(spark, source, store, ["inventory", "country", "city", "address", "store"])["inventory"]
     open_store(
         spark,
         source,
@@ -266,7 +272,7 @@ def cascade_delete(spark: SparkSession, source: Source, bound: int = 60, store:
     """
     store = store or TableStore.fresh(spark, "cascade-delete")
     names = ["film", "inventory", "rental"]
-    frames = {n: _migrated(spark, source, store, n) for n in names}
+    frames = _migrated_many(spark, source, store, names)
     keys = {n: list(TARGETS[n].key) for n in names}
     doomed, _ = _purge(spark, frames, keys, bound, PURGE_EDGES, store)
     parts = [
@@ -311,7 +317,7 @@ def short_film_purge(spark: SparkSession, source: Source, bound: int = 60, store
 
     store = store or TableStore.fresh(spark, "purge")
     names = ["film", "inventory", "rental"]
-    frames = {n: _migrated(spark, source, store, n) for n in names}
+    frames = _migrated_many(spark, source, store, names)
     keys = {n: list(TARGETS[n].key) for n in names}
     doomed, kept = _purge(spark, frames, keys, bound, PURGE_EDGES, store)
     counts = []
