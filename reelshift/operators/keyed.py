@@ -10,7 +10,9 @@ A keyed table holds one row per key. Incoming rows are first collapsed to that s
 The checks run inside the plan (``raise_error``), so they cost no extra pass over the data.
 Collapsing is a window partitioned by the key; Spark's window group limit keeps only the
 best row per key on the map side, so repeated keys are thinned before the shuffle and a
-key with many versions does not grow the shuffled data.
+key with many versions does not grow the shuffled data. Where versions tied on the order
+value are known to be identical and every column is fixed-width, a hash aggregate with
+``max_by`` does the same without sorting.
 """
 
 from __future__ import annotations
@@ -19,7 +21,39 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import (
+    BooleanType,
+    ByteType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    MapType,
+    ShortType,
+    TimestampNTZType,
+    TimestampType,
+)
+
+_FIXED = (
+    BooleanType,
+    ByteType,
+    ShortType,
+    IntegerType,
+    LongType,
+    FloatType,
+    DoubleType,
+    DateType,
+    TimestampType,
+    TimestampNTZType,
+)
+
+
+def fixed_width(t: DataType) -> bool:
+    """Types a hash aggregate can keep in its buffer (no strings, arrays or wide decimals)."""
+    return isinstance(t, _FIXED) or (isinstance(t, DecimalType) and t.precision <= 18)
 
 
 def _orderable(df: DataFrame, names: Sequence[str]) -> list[str]:
@@ -55,6 +89,25 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: str | None = None,
     return df.withColumn("_version", F.row_number().over(w)).filter(F.col("_version") == 1).drop("_version")
 
 
+def latest_by_aggregate(df: DataFrame, key: Sequence[str], order: str, what: str = "row") -> DataFrame:
+    """One row per key, the newest by ``order``, found by hash aggregation.
+
+    Valid when rows that agree on the key and the order value are identical copies:
+    each column takes its value from a row with the greatest order (``max_by``), and
+    all such rows agree. The aggregate is partial on the map side and needs no sort,
+    so a table with many versions per key is thinned before it is shuffled. Falls back
+    to the window when a column cannot live in a hash-aggregate buffer.
+    """
+    key = list(key)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    rest = [c for c in df.columns if c not in key and c != order]
+    if not all(fixed_width(types[c]) for c in rest + [order]):
+        return latest_per_key(df, key, order, what)
+    df = reject_null_keys(df, key, what)
+    aggs = [F.max_by(c, order).alias(c) for c in rest] + [F.max(order).alias(order)]
+    return df.groupBy(*key).agg(*aggs).select(*df.columns)
+
+
 def distinct_per_key(df: DataFrame, key: Sequence[str], what: str = "row") -> DataFrame:
     """One row per key where every key has a single distinct row; a key with two fails the job."""
     key = list(key)
@@ -69,10 +122,21 @@ def distinct_per_key(df: DataFrame, key: Sequence[str], what: str = "row") -> Da
 
 
 def keyed_load(
-    target: DataFrame | None, incoming: DataFrame, key: Sequence[str], order: str | None = None
+    target: DataFrame | None,
+    incoming: DataFrame,
+    key: Sequence[str],
+    order: str | None = None,
+    identical_ties: bool = False,
 ) -> DataFrame:
-    """Load rows into a keyed table: incoming keys take the incoming row, other rows stay."""
-    rows = latest_per_key(incoming, key, order, "incoming row")
+    """Load rows into a keyed table: incoming keys take the incoming row, other rows stay.
+
+    ``identical_ties`` declares that incoming rows agreeing on key and order are copies,
+    which lets the collapse run as a hash aggregate.
+    """
+    if identical_ties and order is not None:
+        rows = latest_by_aggregate(incoming, key, order, "incoming row")
+    else:
+        rows = latest_per_key(incoming, key, order, "incoming row")
     if target is None:
         return rows
     rows = rows.select(*target.columns)

@@ -338,7 +338,8 @@ KEYED_LOAD_SQL = f"SELECT rental_id, rental_date, inventory_id, customer_id, ret
 def keyed_load_rentals(spark: SparkSession, source: Source, store: TableStore | None = None) -> DataFrame:
     """Load rental into an empty keyed table on rental_id, newest last_update winning."""
     store = store or TableStore.fresh(spark, "keyed-load")
-    rows = keyed_load(None, extract(spark, RENTAL_COLUMNS, table="rental", source=source), ["rental_id"], "last_update")
+    incoming = extract(spark, RENTAL_COLUMNS, table="rental", source=source)
+    rows = keyed_load(None, incoming, ["rental_id"], "last_update", SOURCES["rental"].identical_ties)
     return store.write("rental", rows, ["rental_id"])
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelshift.operators.keyed import latest_per_key
+from reelshift.operators.keyed import latest_by_aggregate, latest_per_key
 from reelshift.schema import SOURCES
 from reelshift.sources.tables import Tables
 
@@ -25,7 +25,10 @@ def keyed(src: Tables, name: str, columns: Sequence[str] | None = None) -> DataF
     if columns is not None:
         wanted = list(dict.fromkeys([*spec.key, *columns, *([spec.order] if spec.order else [])]))
         df = df.select(*wanted)
-    out = latest_per_key(df, spec.key, spec.order, f"{name} row")
+    if spec.identical_ties and spec.order:
+        out = latest_by_aggregate(df, spec.key, spec.order, f"{name} row")
+    else:
+        out = latest_per_key(df, spec.key, spec.order, f"{name} row")
     if columns is not None:
         out = out.select(*dict.fromkeys([*spec.key, *columns]))
     return out

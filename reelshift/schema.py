@@ -21,6 +21,9 @@ class TableSpec:
     key: tuple[str, ...]
     order: str | None = None
     optional: bool = False
+    # True when rows that agree on the key and the order column are identical copies,
+    # so the newest version of a key can be found by aggregation instead of a sort.
+    identical_ties: bool = False
 
     @property
     def names(self) -> list[str]:
@@ -34,10 +37,10 @@ class TableSpec:
         return dict(self.columns)[column]
 
 
-def _spec(name, columns, key, order="last_update", optional=False) -> TableSpec:
+def _spec(name, columns, key, order="last_update", optional=False, identical_ties=False) -> TableSpec:
     parts = re.split(r",(?![^()]*\))", columns)
     cols = tuple(tuple(part.strip().split(" ", 1)) for part in parts)
-    return TableSpec(name, cols, tuple(key), order, optional)
+    return TableSpec(name, cols, tuple(key), order, optional, identical_ties)
 
 
 SOURCES: dict[str, TableSpec] = {
@@ -61,6 +64,7 @@ SOURCES: dict[str, TableSpec] = {
             "rental_id bigint, rental_date timestamp, inventory_id bigint, customer_id bigint,"
             " return_date timestamp, staff_id bigint, last_update timestamp",
             ["rental_id"],
+            identical_ties=True,
         ),
         _spec(
             "payment",
@@ -68,6 +72,7 @@ SOURCES: dict[str, TableSpec] = {
             " payment_date timestamp",
             ["payment_id"],
             order="payment_date",
+            identical_ties=True,
         ),
         _spec(
             "patron",

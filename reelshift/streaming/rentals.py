@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelshift.operators.keyed import latest_per_key
+from reelshift.operators.keyed import latest_by_aggregate
 from reelshift.plans.common import keyed
 from reelshift.schema import SOURCES
 from reelshift.sources.store import TableStore, is_dir
@@ -67,10 +67,10 @@ def keyed_load_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.stream_batch(name):
             return
-        incoming = latest_per_key(batch, key, RENTAL.order, "rental row")
+        incoming = latest_by_aggregate(batch, key, RENTAL.order, "rental row")
         merged = incoming
         if store.has(name):
-            merged = latest_per_key(store.read(name).unionByName(incoming), key, RENTAL.order, "rental row")
+            merged = latest_by_aggregate(store.read(name).unionByName(incoming), key, RENTAL.order, "rental row")
         store.publish({name: store.stage(name, merged, key)}, stream=(name, batch_id))
 
     _run(rental_stream(spark, folder, max_files_per_trigger), apply, f"{store.root}/_streams/{name}")
@@ -108,7 +108,7 @@ def title_rental_counts_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.stream_batch(counts):
             return
-        incoming = latest_per_key(batch.select("rental_id", "inventory_id", "last_update"), key, "last_update")
+        incoming = latest_by_aggregate(batch.select("rental_id", "inventory_id", "last_update"), key, "last_update")
         if store.has(versions):
             current = store.read(versions)
             old = current.select(
@@ -116,7 +116,7 @@ def title_rental_counts_stream(
             )
             joined = incoming.join(old, "rental_id", "left")
             changed = joined.filter(F.col("old_update").isNull() | (F.col("last_update") > F.col("old_update")))
-            state = latest_per_key(current.unionByName(incoming), key, "last_update")
+            state = latest_by_aggregate(current.unionByName(incoming), key, "last_update")
         else:
             changed = incoming.select("*", F.lit(None).cast("bigint").alias("old_inventory_id"), F.lit(None).alias("old_update"))
             state = incoming
