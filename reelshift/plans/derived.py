@@ -171,14 +171,23 @@ UNION ALL SELECT 'category_rental_count', count(*) FROM ({CATEGORY_COUNTS_SQL})
 """
 
 
+# Tables that mutations change and the derived tables read; a refresh takes them from the
+# store's targets when it has them, and everything else from the source.
+CURRENT_TARGETS = {"film": "film", "inventory": "inventory", "rental": "rental"}
+
+
 def refresh_derived_tables(spark: SparkSession, source: Source, store: TableStore | None = None) -> DataFrame:
     """Rebuild the derived tables from the current tables, replacing their old contents.
 
-    Returns (table_name, row_count) per derived table after the rebuild. Rebuilding twice
-    gives the same tables.
+    With a ``store`` holding migrated film, inventory and rental targets (for instance
+    after a purge or a store opening), those targets are the current tables; the other
+    inputs come from ``source``. Returns (table_name, row_count) per derived table after
+    the rebuild. Rebuilding twice gives the same tables.
     """
-    store = store or TableStore.fresh(spark, "derived")
-    names = write_derived(spark, tables(spark, source), store, replace=True)
     from reelshift.plans.migrate import row_counts
+    from reelshift.sources.tables import KeyedTargets
 
+    store = store or TableStore.fresh(spark, "derived")
+    current = KeyedTargets(spark, source, store, CURRENT_TARGETS)
+    names = write_derived(spark, current, store, replace=True)
     return row_counts(store, names)

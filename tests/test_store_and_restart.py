@@ -66,3 +66,24 @@ def test_create_keeps_existing_data(spark):
     store.write("t", spark.createDataFrame([(1, "x")], "k bigint, v string"), ["k"])
     assert not store.create("t", "k bigint, v string", ["k"])
     assert store.read("t").count() == 1
+
+
+def test_refresh_after_purge_reflects_the_deletes(spark, sf001):
+    from conftest import assert_matches_sql
+    from reelshift.plans import derived, mutations
+    from reelshift.plans.common import LATEST
+
+    store = TableStore.fresh(spark, "test-refresh")
+    migrate.migrate_all(spark, sf001, store)
+    stale = store.read("film_rental_count_by_title").agg(F.sum("rental_count")).first()[0]
+    mutations.short_film_purge(spark, sf001, store=store).collect()
+    derived.refresh_derived_tables(spark, sf001, store).collect()
+    fresh = store.read("film_rental_count_by_title")
+    purged_counts = f"""
+    SELECT f.title, count(*) AS rental_count
+    FROM {LATEST['rental']} r JOIN {LATEST['inventory']} i USING (inventory_id) JOIN {LATEST['film']} f USING (film_id)
+    WHERE f.length IS NULL OR f.length >= 60
+    GROUP BY f.title
+    """
+    assert_matches_sql(fresh, sf001, purged_counts)
+    assert fresh.agg(F.sum("rental_count")).first()[0] < stale
