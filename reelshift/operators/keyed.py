@@ -139,6 +139,11 @@ def keyed_load(
         rows = latest_per_key(incoming, key, order, "incoming row")
     if target is None:
         return rows
+    return overwrite_keys(target, rows, key)
+
+
+def overwrite_keys(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``rows`` (already one per key) replace the target rows with the same key; the rest stay."""
     rows = rows.select(*target.columns)
     kept = target.join(rows.select(*key), list(key), "left_anti")
     return kept.unionByName(rows)

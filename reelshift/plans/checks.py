@@ -20,7 +20,7 @@ from reelshift.plans.migrate import MIGRATE_SQL, MIGRATION_ORDER, TARGETS, conve
 from reelshift.plans.mutations import relocate_inventory, store_ids
 from reelshift.plans.reports import top_renters, top_renters_source
 from reelshift.schema import EDGES, SOURCES, Edge
-from reelshift.sources.store import TableStore
+from reelshift.sources.store import TableStore, run_concurrently, write_scratch
 from reelshift.sources.tables import Source, Tables, tables
 
 # -- write confirmations ------------------------------------------------------------------
@@ -94,44 +94,56 @@ def orphan_rentals(spark: SparkSession, source: Source) -> DataFrame:
 # -- key validation -----------------------------------------------------------------------
 
 
-def _key_stats(src: Tables, name: str) -> tuple[DataFrame, DataFrame]:
-    """(counts row, quarantined rows) for one source table."""
+def _key_stats(src: Tables, name: str, scratch: str) -> tuple[DataFrame, DataFrame]:
+    """(counts rows, quarantined rows) for one source table.
+
+    The one heavy step is grouping by every column (exact repeats); its result is then
+    narrowed to one row per non-NULL key with its number of distinct rows, written to
+    ``scratch``, and both the counts and the conflicting keys are read from that narrow
+    table. The raw table is scanned again only for cheap counts and the quarantine.
+    """
     spec = SOURCES[name]
     df = src[name]
     key = list(spec.key)
     null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
     distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    flagged = distinct_rows.withColumn("_null_key", null_key)
-    per_key = (
-        flagged.filter(~F.col("_null_key"))
-        .groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("_versions"))
+    per_key = write_scratch(
+        src.spark,
+        distinct_rows.filter(~null_key).groupBy(*key).agg(F.count(F.lit(1)).alias("_versions")),
+        f"{scratch}/{name}",
     )
-    counts = flagged.agg(
-        F.sum("_n").alias("rows"),
-        F.sum(F.when(F.col("_null_key"), F.col("_n")).otherwise(0)).alias("null_key_rows"),
-        (F.sum("_n") - F.count(F.lit(1))).alias("repeated_rows"),
+    raw = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(null_key, True)).alias("null_key_rows"),
     )
+    null_key_distinct = df.filter(null_key).distinct().agg(F.count(F.lit(1)).alias("n"))
     keys = per_key.agg(
         F.count(F.lit(1)).alias("distinct_keys"),
         F.count(F.when(F.col("_versions") > 1, True)).alias("conflict_keys"),
+        F.coalesce(F.sum("_versions"), F.lit(0)).alias("distinct_rows"),
     )
-    metrics = [(counts, m) for m in ("rows", "null_key_rows", "repeated_rows")] + [
-        (keys, m) for m in ("distinct_keys", "conflict_keys")
+    metrics = [
+        (raw, "rows", F.col("rows")),
+        (raw, "null_key_rows", F.col("null_key_rows")),
+        (raw, "repeated_rows", F.col("rows")),
+        (keys, "repeated_rows", -F.col("distinct_rows")),
+        (null_key_distinct, "repeated_rows", -F.col("n")),
+        (keys, "distinct_keys", F.col("distinct_keys")),
+        (keys, "conflict_keys", F.col("conflict_keys")),
     ]
     row = reduce(
         DataFrame.unionByName,
         [
-            frame.select(F.lit(name).alias("table_name"), F.col(m).alias("v"), F.lit(m).alias("m"))
-            for frame, m in metrics
+            frame.select(F.lit(name).alias("table_name"), value.cast("bigint").alias("v"), F.lit(m).alias("m"))
+            for frame, m, value in metrics
         ],
     )
     # Quarantine: NULL-key rows always; other conflicting keys unless versions resolve them.
-    quarantine = flagged.filter(F.col("_null_key")).drop("_null_key", "_n")
+    quarantine = df.filter(null_key)
     if name != "rental":
         conflicting = per_key.filter(F.col("_versions") > 1).select(*key)
-        quarantine = quarantine.unionByName(df.join(conflicting, key, "left_semi").dropDuplicates())
-    return row, quarantine
+        quarantine = quarantine.unionByName(df.join(conflicting, key, "left_semi"))
+    return row, quarantine.dropDuplicates()
 
 
 KEY_CHECK_METRICS = ["rows", "distinct_keys", "null_key_rows", "repeated_rows", "conflict_keys"]
@@ -148,14 +160,12 @@ def key_check(spark: SparkSession, source: Source, store: TableStore | None = No
     store = store or TableStore.fresh(spark, "key-check")
     src = tables(spark, source)
     names = [n for n in SOURCES if src.has(n)]
-    rows, quarantined = [], {}
-    for n in names:
-        r, q = _key_stats(src, n)
-        rows.append(r)
-        quarantined[f"{n}_quarantine"] = (q, [])
-    store.write_together(quarantined)
-    long = reduce(DataFrame.unionByName, rows)
-    wide = long.groupBy("table_name").pivot("m", KEY_CHECK_METRICS).agg(F.first("v"))
+    stats = run_concurrently(
+        spark, {n: (lambda n=n: _key_stats(src, n, f"{store.root}/_work/keys")) for n in names}
+    )
+    store.write_together({f"{n}_quarantine": (stats[n][1], []) for n in names})
+    long = reduce(DataFrame.unionByName, [stats[n][0] for n in names])
+    wide = long.groupBy("table_name").pivot("m", KEY_CHECK_METRICS).agg(F.sum("v"))
     return wide.select("table_name", *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in KEY_CHECK_METRICS])
 
 

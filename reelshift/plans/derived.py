@@ -150,14 +150,14 @@ def build_category_rental_counts(spark: SparkSession, source: Source, store: Tab
 
 def write_derived(spark: SparkSession, src: Tables, store: TableStore, replace: bool) -> list[str]:
     """Rebuild all three derived tables into ``store``; upsert keeps keys the rebuild lacks."""
-    from reelshift.operators.keyed import keyed_load
+    from reelshift.operators.keyed import overwrite_keys
 
     builders = derived_builders(spark, src, store)
 
     def load(name: str, key: list[str]) -> None:
         rows = builders[name]()
         if not replace and store.has(name) and not store.is_empty_table(name):
-            rows = keyed_load(store.read(name), rows, key)
+            rows = overwrite_keys(store.read(name), rows, key)
         store.publish({name: store.stage(name, rows, key)})
 
     run_concurrently(spark, {name: (lambda name=name, key=key: load(name, key)) for name, (_, key) in DERIVED.items()})

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelshift.functions.columns import to_float32, to_millis, uuid_from_id
-from reelshift.operators.keyed import keyed_load
+from reelshift.operators.keyed import overwrite_keys
 from reelshift.plans.common import LATEST, keyed
 from reelshift.plans.derived import CATEGORY_COUNTS_SQL, CUSTOMER_LIST_SQL, DERIVED, TITLE_COUNTS_SQL, derived_builders
 from reelshift.schema import SOURCES
@@ -254,7 +254,7 @@ def migrate_all(
     def load(name: str, build, key: list[str]) -> None:
         rows = build()
         if mode == "upsert" and not store.is_empty_table(name):
-            rows = keyed_load(store.read(name), rows, key)
+            rows = overwrite_keys(store.read(name), rows, key)
         store.publish({name: store.stage(name, rows, key)}, run=(run_id, [name]))
 
     todo = {

@@ -268,3 +268,35 @@ def test_missing_declared_column_is_an_error(spark):
     src["rental"] = src["rental"].drop("return_date")
     with pytest.raises(ValueError, match="return_date"):
         source_extract(spark, src)
+
+
+def test_key_check_counts_and_quarantines(spark):
+    src = source(
+        spark,
+        city=[
+            {"city_id": 1, "city": "a", "country_id": 1},
+            {"city_id": 1, "city": "a", "country_id": 1},
+            {"city_id": 2, "city": "b", "country_id": 1},
+            {"city_id": 2, "city": "B", "country_id": 1},
+            {"city_id": None, "city": "c", "country_id": 1},
+            {"city_id": None, "city": "c", "country_id": 1},
+        ],
+        rental=[
+            {"rental_id": 7, "inventory_id": 1, "rental_date": ts(0), "last_update": ts(0)},
+            {"rental_id": 7, "inventory_id": 1, "rental_date": ts(0), "last_update": ts(5)},
+        ],
+    )
+    store = TableStore.fresh(spark, "test-keys")
+    out = {r["table_name"]: r for r in checks.key_check(spark, src, store).collect()}
+    city = out["city"]
+    assert (city["rows"], city["distinct_keys"], city["null_key_rows"], city["repeated_rows"], city["conflict_keys"]) == (
+        6,
+        2,
+        2,
+        2,
+        1,
+    )
+    assert (out["rental"]["conflict_keys"], out["rental"]["repeated_rows"]) == (1, 0)
+    quarantined = sorted(((r["city_id"], r["city"]) for r in store.read("city_quarantine").collect()), key=repr)
+    assert quarantined == sorted([(None, "c"), (2, "B"), (2, "b")], key=repr)
+    assert store.read("rental_quarantine").count() == 0
