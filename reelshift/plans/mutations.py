@@ -8,6 +8,8 @@ all of their tables in one manifest, so readers see all changes or none.
 
 from __future__ import annotations
 
+import uuid
+
 from collections.abc import Sequence
 from functools import reduce
 
@@ -254,13 +256,20 @@ def _purge(
     bound: int,
     edges: Sequence[Edge],
     store: TableStore,
+    suffix: str = "",
 ) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    """Doom short films and their descendants; write the reduced tables as one unit."""
-    doomed = cascade_doomed(spark, frames, keys, "film", short(bound), edges, scratch=f"{store.root}/_cascade")
-    out = {n: (remove_keys(df, doomed.get(n), keys[n]), keys[n]) for n, df in frames.items() if n in doomed}
+    """Doom short films and their descendants; write the reduced tables as one unit.
+
+    The reduced tables are written as ``<table><suffix>``; tables no edge reaches are
+    unchanged and not rewritten. Returns the doomed keys and the tables as they stand.
+    """
+    scratch = f"{store.root}/_work/cascade-{uuid.uuid4().hex}"
+    doomed = cascade_doomed(spark, frames, keys, "film", short(bound), edges, scratch=scratch)
+    out = {f"{n}{suffix}": (remove_keys(df, doomed[n], keys[n]), keys[n]) for n, df in frames.items() if n in doomed}
     out["deleted_film_ids"] = (doomed["film"], ["film_id"])
     store.write_together(out)
-    return doomed, {n: store.read(n) for n in frames}
+    kept = {n: store.read(f"{n}{suffix}") if n in doomed else df for n, df in frames.items()}
+    return doomed, kept
 
 
 def cascade_delete(spark: SparkSession, source: Source, bound: int = 60, store: TableStore | None = None) -> DataFrame:
@@ -292,14 +301,16 @@ def cascade_delete_edges(
 
     The default chain runs film -> inventory -> rental -> payment. Each table is taken
     once per key (a rental's newest version). Returns (table_name, deleted_rows,
-    kept_rows) for film, inventory, rental and payment, counted as distinct keys.
+    kept_rows) for film, inventory, rental and payment, counted as distinct keys. The
+    tables keep their source form (the payment's rental link is needed), so the reduced
+    ones are written as ``<table>_kept`` and never replace migrated targets in ``store``.
     """
     store = store or TableStore.fresh(spark, "cascade-edges")
     src = tables(spark, source)
     names = list(dict.fromkeys(["film", "inventory", "rental", "payment", *[e.child for e in edges]]))
     frames = {n: keyed(src, n) for n in names}
     keys = {n: list(SOURCES[n].key) for n in names}
-    doomed, kept = _purge(spark, frames, keys, bound, edges, store)
+    doomed, kept = _purge(spark, frames, keys, bound, edges, store, suffix="_kept")
     counts = []
     for n in names:
         counts += [(n, "deleted_rows", doomed.get(n)), (n, "kept_rows", kept[n])]

@@ -87,3 +87,17 @@ def test_refresh_after_purge_reflects_the_deletes(spark, sf001):
     """
     assert_matches_sql(fresh, sf001, purged_counts)
     assert fresh.agg(F.sum("rental_count")).first()[0] < stale
+
+
+def test_purging_twice_deletes_nothing_more(spark, sf0001):
+    from reelshift.plans import mutations
+
+    store = TableStore.fresh(spark, "test-purge-twice")
+    first = {r["table_name"]: r for r in mutations.short_film_purge(spark, sf0001, store=store).collect()}
+    second = {r["table_name"]: r for r in mutations.short_film_purge(spark, sf0001, store=store).collect()}
+    assert first["film"]["deleted_rows"] > 0
+    assert all(second[n]["deleted_rows"] == 0 for n in second)
+    assert all(second[n]["kept_rows"] == first[n]["kept_rows"] for n in second)
+    edges = mutations.cascade_delete_edges(spark, sf0001, store=store).collect()
+    assert {r["table_name"] for r in edges} == {"film", "inventory", "rental", "payment"}
+    assert store.read("film").count() == first["film"]["kept_rows"]
