@@ -374,3 +374,65 @@ def customer_status_view(spark: SparkSession, source: Source) -> DataFrame:
         status_label("active").alias("notes"),
         F.col("store_id").alias("sid"),
     )
+
+
+# -- further reports ----------------------------------------------------------------------
+
+REVENUE_PER_STORE_SQL = f"""
+WITH t AS (SELECT customer_id, count(*) AS n, sum(amount) AS total FROM {LATEST['payment']} GROUP BY customer_id)
+SELECT p.store_id, CAST(sum(t.n) AS BIGINT) AS payments, CAST(sum(t.total) AS DOUBLE) AS revenue
+FROM t LEFT JOIN {LATEST['patron']} p USING (customer_id) GROUP BY p.store_id
+"""
+
+
+def revenue_per_store(spark: SparkSession, source: Source) -> DataFrame:
+    """Payments and revenue per home store of the paying patron, each payment once.
+
+    Payments without a customer, or from a customer missing from patron, are summed in
+    a row of their own with a NULL store. Payments are summed per customer before the
+    patron table is joined, so a house account is a single row in that join.
+    """
+    src = tables(spark, source)
+    per_customer = (
+        keyed(src, "payment", ["customer_id", "amount"])
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"))
+    )
+    homes = keyed(src, "patron", ["store_id"])
+    joined = per_customer.join(homes, "customer_id", "left")
+    return joined.groupBy("store_id").agg(
+        F.sum("n").cast("bigint").alias("payments"), money(F.sum("total")).alias("revenue")
+    )
+
+
+OVERDUE_RENTALS_SQL = f"""
+SELECT i.store_id, strftime(r.rental_date, '%Y-%m') AS month, count(*) AS rentals,
+  count(*) FILTER (WHERE r.return_date > r.rental_date + to_days(f.rental_duration)) AS returned_late,
+  count(*) FILTER (WHERE r.return_date IS NULL) AS still_out
+FROM {LATEST['rental']} r JOIN {LATEST['inventory']} i USING (inventory_id) LEFT JOIN {LATEST['film']} f USING (film_id)
+GROUP BY 1, 2
+"""
+
+
+def overdue_rentals(spark: SparkSession, source: Source) -> DataFrame:
+    """Per store and month of rental: rentals, those returned after their due date, those still out.
+
+    A rental is due ``rental_duration`` days after ``rental_date`` (the film's loan
+    period); each rental counts once, with its newest version, so a return filled in
+    later is seen. Rentals of absent copies have no store and are left out; a copy
+    without a known film still counts, but cannot be late. Months are those of the
+    session time zone. Copies meet their films before the rentals meet the copies, so
+    the rental-level join is on the copy key only.
+    """
+    src = tables(spark, source)
+    rentals = latest_rentals(src, ["inventory_id", "rental_date", "return_date"])
+    copies = keyed(src, "inventory", ["store_id", "film_id"]).join(
+        keyed(src, "film", ["rental_duration"]), "film_id", "left"
+    )
+    rows = rentals.join(copies.select("inventory_id", "store_id", "rental_duration"), "inventory_id")
+    due = F.col("rental_date") + F.make_dt_interval(days=F.col("rental_duration"))
+    return rows.groupBy("store_id", F.date_format("rental_date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("rentals"),
+        F.count(F.when(F.col("return_date") > due, True)).alias("returned_late"),
+        F.count(F.when(F.col("return_date").isNull(), True)).alias("still_out"),
+    )

@@ -54,6 +54,8 @@ CASES = {
     "top_categories_live": (reports.top_categories_live, reports.TOP_CATEGORIES_LIVE_SQL),
     "customer_list_preview": (reports.customer_list_preview, reports.CUSTOMER_LIST_PREVIEW_SQL),
     "customer_status_view": (reports.customer_status_view, reports.CUSTOMER_STATUS_VIEW_SQL),
+    "revenue_per_store": (reports.revenue_per_store, reports.REVENUE_PER_STORE_SQL),
+    "overdue_rentals": (reports.overdue_rentals, reports.OVERDUE_RENTALS_SQL),
     "build_customer_list": (derived.build_customer_list, derived.CUSTOMER_LIST_SQL),
     "build_title_rental_counts": (derived.build_title_rental_counts, derived.TITLE_COUNTS_SQL),
     "build_category_rental_counts": (derived.build_category_rental_counts, derived.CATEGORY_COUNTS_SQL),

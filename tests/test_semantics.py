@@ -300,3 +300,38 @@ def test_key_check_counts_and_quarantines(spark):
     quarantined = sorted(((r["city_id"], r["city"]) for r in store.read("city_quarantine").collect()), key=repr)
     assert quarantined == sorted([(None, "c"), (2, "B"), (2, "b")], key=repr)
     assert store.read("rental_quarantine").count() == 0
+
+
+def test_overdue_counts_late_returns_and_open_rentals(spark):
+    src = source(
+        spark,
+        film=[{"film_id": 1, "title": "T", "language_id": 1, "rental_duration": 3, "rental_rate": 1, "replacement_cost": 1, "fulltext": ""}],
+        inventory=[{"inventory_id": 1, "film_id": 1, "store_id": 4}, {"inventory_id": 2, "film_id": None, "store_id": 4}],
+        rental=[
+            {"rental_id": 1, "inventory_id": 1, "rental_date": ts(0), "return_date": ts(60 * 24 * 2)},
+            {"rental_id": 2, "inventory_id": 1, "rental_date": ts(0), "return_date": ts(60 * 24 * 5)},
+            {"rental_id": 3, "inventory_id": 1, "rental_date": ts(0), "return_date": None, "last_update": ts(1)},
+            {"rental_id": 3, "inventory_id": 1, "rental_date": ts(0), "return_date": None},
+            {"rental_id": 4, "inventory_id": 2, "rental_date": ts(0), "return_date": ts(60 * 24 * 9)},
+            {"rental_id": 5, "inventory_id": 99, "rental_date": ts(0), "return_date": None},
+        ],
+    )
+    out = reports.overdue_rentals(spark, src).collect()
+    assert [(r["store_id"], r["month"], r["rentals"], r["returned_late"], r["still_out"]) for r in out] == [
+        (4, "2024-01", 4, 1, 1)
+    ]
+
+
+def test_revenue_per_store_keeps_unknown_customers_apart(spark):
+    src = source(
+        spark,
+        patron=[{"customer_id": 1, "store_id": 2, "first_name": "A", "activebool": True}],
+        payment=[
+            {"payment_id": 1, "customer_id": 1, "amount": 2, "payment_date": ts(0)},
+            {"payment_id": 1, "customer_id": 1, "amount": 2, "payment_date": ts(0)},
+            {"payment_id": 2, "customer_id": None, "amount": 3, "payment_date": ts(0)},
+            {"payment_id": 3, "customer_id": 77, "amount": 4, "payment_date": ts(0)},
+        ],
+    )
+    got = {r["store_id"]: (r["payments"], r["revenue"]) for r in reports.revenue_per_store(spark, src).collect()}
+    assert got == {2: (1, 2.0), None: (2, 7.0)}
