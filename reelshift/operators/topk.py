@@ -27,3 +27,8 @@ def ranked_top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "ra
     top = top_k(df, order, k)
     numbered = top.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("int"))
     return numbered.select(rank, *[c for c in top.columns])
+
+
+def in_report_order(df: DataFrame, *order: Column) -> DataFrame:
+    """A result of at most k rows in report order, sorted in one partition (no range shuffle)."""
+    return df.coalesce(1).sortWithinPartitions(*order)

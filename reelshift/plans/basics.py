@@ -25,9 +25,9 @@ from reelshift.functions.columns import (
 )
 from reelshift.operators.delete import matches
 from reelshift.operators.keyed import keyed_load
-from reelshift.operators.topk import ranked_top_k, top_k
+from reelshift.operators.topk import in_report_order, ranked_top_k, top_k
 from reelshift.plans.common import LATEST, keyed, latest_rentals, payment_totals
-from reelshift.plans.reports import _small_sorted, actor_film_counts, customer_revenue
+from reelshift.plans.reports import actor_film_counts, customer_revenue
 from reelshift.schema import SOURCES
 from reelshift.sources.store import TableStore
 from reelshift.sources.tables import Source, extract, tables
@@ -149,7 +149,7 @@ def join_lookup(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
         F.broadcast(top.select("customer_id")), "customer_id", "left_semi"
     )
     out = top.join(names, "customer_id", "left")
-    return _small_sorted(out, *order).select("customer_id", "rental_count", "first_name", "last_name")
+    return in_report_order(out, *order).select("customer_id", "rental_count", "first_name", "last_name")
 
 
 def _short_film_keys(src, bound: int = 60) -> DataFrame:
@@ -237,7 +237,7 @@ def top_k_films_by_copies(spark: SparkSession, source: Source, k: int = 10) -> D
     inv = tables(spark, source)["inventory"].filter(F.col("film_id").isNotNull())
     counts = inv.groupBy("film_id").agg(F.count_distinct("inventory_id").alias("copies"))
     order = [F.desc("copies"), F.asc("film_id")]
-    return _small_sorted(top_k(counts, order, k), *order)
+    return in_report_order(top_k(counts, order, k), *order)
 
 
 RANK_ROWS_SQL = """

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelshift.functions.columns import full_name, money, status_label, uuid_from_id
-from reelshift.operators.topk import ranked_top_k, top_k
+from reelshift.operators.topk import in_report_order, ranked_top_k, top_k
 from reelshift.plans.common import LATEST, keyed, latest_rentals, payment_totals
 from reelshift.plans.derived import (
     CATEGORY_COUNTS_SQL,
@@ -35,11 +35,6 @@ from reelshift.plans.derived import (
 from reelshift.sources.store import TableStore
 from reelshift.sources.tables import Source, Tables, tables
 
-def _small_sorted(df: DataFrame, *order) -> DataFrame:
-    """Present a result of at most k rows in report order, without a range shuffle."""
-    return df.coalesce(1).sortWithinPartitions(*order)
-
-
 # -- 4a ---------------------------------------------------------------------------------
 
 INVENTORY_COUNT_SQL = "SELECT count(DISTINCT inventory_id) AS copies FROM inventory"
@@ -103,7 +98,7 @@ def top_actors(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
         F.broadcast(top.select("actor_id")), "actor_id", "left_semi"
     )
     out = top.join(names, "actor_id", "left")
-    return _small_sorted(out, *order).select(
+    return in_report_order(out, *order).select(
         uuid_from_id("actor_id").alias("actor_id"), "first_name", "last_name", "film_count"
     )
 
@@ -135,7 +130,7 @@ def top_actor_names(spark: SparkSession, source: Source, k: int = 10) -> DataFra
     links = src["film_actor"].select("actor_id", "film_id")
     counts = actors.join(links, "actor_id", "left").groupBy("name").agg(F.count_distinct("film_id").alias("film_count"))
     order = [F.desc("film_count"), F.asc("name")]
-    return _small_sorted(top_k(counts, order, k), *order)
+    return in_report_order(top_k(counts, order, k), *order)
 
 
 # -- 4d ---------------------------------------------------------------------------------
@@ -213,13 +208,13 @@ def _renter_counts(src: Tables, count_nulls: bool) -> DataFrame:
 def top_renters(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
     """4e: the k customer ids with most rentals; NULL customers form one group, ranked after ids on ties."""
     order = [F.desc("rental_count"), F.asc_nulls_last("customer_id")]
-    return _small_sorted(top_k(_renter_counts(tables(spark, source), True), order, k), *order)
+    return in_report_order(top_k(_renter_counts(tables(spark, source), True), order, k), *order)
 
 
 def top_renters_source(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
     """4e, source twin: counts non-NULL customer ids, so the NULL group scores 0."""
     order = [F.desc("rental_count"), F.asc_nulls_last("customer_id")]
-    return _small_sorted(top_k(_renter_counts(tables(spark, source), False), order, k), *order)
+    return in_report_order(top_k(_renter_counts(tables(spark, source), False), order, k), *order)
 
 
 # -- 4f ---------------------------------------------------------------------------------
@@ -250,7 +245,7 @@ def top_spenders(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
     """4f: the k patrons who paid the most, with full name and home store."""
     order = [F.desc("total"), F.asc("customer_id")]
     top = top_k(customer_revenue(tables(spark, source)), order, k)
-    return _small_sorted(top, *order).select("customer_id", "name", "store_id", money("total").alias("revenue"))
+    return in_report_order(top, *order).select("customer_id", "name", "store_id", money("total").alias("revenue"))
 
 
 TOP_SPENDER_NAMES_SQL = f"""
@@ -274,7 +269,7 @@ def top_spender_names(spark: SparkSession, source: Source, k: int = 10) -> DataF
     groups = patrons.join(totals, "customer_id", "left").groupBy("store_id", "name").agg(F.sum("total").alias("total"))
     order = [F.desc_nulls_first("total"), F.asc("store_id"), F.asc("name")]
     top = top_k(groups, order, k)
-    return _small_sorted(top, *order).select("name", "store_id", money("total").alias("revenue"))
+    return in_report_order(top, *order).select("name", "store_id", money("total").alias("revenue"))
 
 
 # -- 4g / 4h ----------------------------------------------------------------------------
@@ -323,14 +318,14 @@ def top_categories(spark: SparkSession, source: Source, k: int = 3, store: Table
 def top_titles_live(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
     """4g computed live from the current rental, inventory and film tables."""
     order = [F.desc("rental_count"), F.asc("title")]
-    return _small_sorted(top_k(title_rental_counts_frame(tables(spark, source)), order, k), *order)
+    return in_report_order(top_k(title_rental_counts_frame(tables(spark, source)), order, k), *order)
 
 
 def top_categories_live(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
     """4h computed live from the current rental, inventory and film_category tables."""
     counts = category_rental_counts_frame(tables(spark, source)).withColumnRenamed("category_name", "name")
     order = [F.desc("rental_count"), F.asc("name")]
-    return _small_sorted(top_k(counts, order, k), *order)
+    return in_report_order(top_k(counts, order, k), *order)
 
 
 # -- 4i ---------------------------------------------------------------------------------
@@ -352,7 +347,7 @@ def customer_list_preview(
 ) -> DataFrame:
     """4i: the first n rows of the customer list in id order."""
     rows = _stored_or_built(spark, source, store, "customer_list", customer_list_frame)
-    return _small_sorted(top_k(rows, [F.asc("id")], n), F.asc("id"))
+    return in_report_order(top_k(rows, [F.asc("id")], n), F.asc("id"))
 
 
 def customer_status_view(spark: SparkSession, source: Source) -> DataFrame:

@@ -35,25 +35,26 @@ from pyspark.sql.types import StructType
 from reelshift.session import fresh_folder
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop FileSystem of ``path`` and the path itself, from the session's configuration."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file; fails if it exists, so two writers cannot both win."""
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_path(spark, path)
     out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -62,7 +63,7 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_path(spark, path)
     jvm = spark.sparkContext._jvm
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
     try:
@@ -102,7 +103,7 @@ def write_scratch(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_path(spark, path)
     if not fs.exists(p):
         return []
     return [st.getPath().getName() for st in fs.listStatus(p)]

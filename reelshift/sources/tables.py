@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelshift.schema import SOURCES
+from reelshift.sources.store import hadoop_path, path_exists
 
 Source = str | Mapping[str, DataFrame]
 
@@ -61,9 +62,7 @@ _SCHEMAS: dict[tuple[str, int, int], StructType] = {}
 
 
 def _stamp(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = hadoop_path(spark, path)
     if not fs.exists(p):
         return None
     st = fs.getFileStatus(p)
@@ -100,8 +99,6 @@ class Tables:
     def has(self, name: str) -> bool:
         if isinstance(self.source, Mapping):
             return name in self.source
-        from reelshift.sources.store import path_exists
-
         return path_exists(self.spark, f"{self.source.rstrip('/')}/{name}.parquet")
 
     def __getitem__(self, name: str) -> DataFrame:
