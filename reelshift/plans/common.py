@@ -12,15 +12,18 @@ from reelshift.schema import SOURCES
 from reelshift.sources.tables import Tables
 
 
-def keyed(src: Tables, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+def keyed(src: Tables, name: str, columns: Sequence[str] | None = None, strict: bool = False) -> DataFrame:
     """A source table with one row per key: each key's newest version.
 
     With ``columns``, only the key, those columns and the order column are read, so the
     Parquet scan prunes the rest; the order column is dropped again unless asked for.
+    Tables the extract holds with one row per key are read as they are, without a
+    shuffle, unless ``strict`` (or a strict view) asks for the collapse anyway, as jobs
+    that write keyed tables do.
     """
     spec = SOURCES[name]
     df = src[name]
-    if src.is_keyed(name):
+    if src.is_keyed(name) or (spec.unique and not (strict or src.strict)):
         return df if columns is None else df.select(*dict.fromkeys([*spec.key, *columns]))
     if columns is not None:
         wanted = list(dict.fromkeys([*spec.key, *columns, *([spec.order] if spec.order else [])]))

@@ -130,7 +130,7 @@ def derived_builders(spark: SparkSession, src: Tables, store: TableStore) -> dic
 def _build_and_write(spark: SparkSession, source: Source, name: str, store: TableStore | None) -> DataFrame:
     store = store or TableStore.fresh(spark, name)
     _, key = DERIVED[name]
-    return store.write(name, BUILDERS[name](tables(spark, source)), key)
+    return store.write(name, BUILDERS[name](tables(spark, source, strict=True)), key)
 
 
 def build_customer_list(spark: SparkSession, source: Source, store: TableStore | None = None) -> DataFrame:
@@ -188,6 +188,6 @@ def refresh_derived_tables(spark: SparkSession, source: Source, store: TableStor
     from reelshift.sources.tables import KeyedTargets
 
     store = store or TableStore.fresh(spark, "derived")
-    current = KeyedTargets(spark, source, store, CURRENT_TARGETS)
+    current = KeyedTargets(spark, source, store, CURRENT_TARGETS, strict=True)
     names = write_derived(spark, current, store, replace=True)
     return row_counts(store, names)

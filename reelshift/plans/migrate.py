@@ -185,14 +185,14 @@ def converted(src: Tables, target: str) -> DataFrame:
     t = TARGETS[target]
     spec = SOURCES[t.source]
     reads = [c for c in t.source_columns if c not in spec.key]
-    return keyed(src, t.source, reads).select(*t.columns())
+    return keyed(src, t.source, reads, strict=True).select(*t.columns())
 
 
 def migrate_table(spark: SparkSession, source: Source, target: str, store: TableStore | None = None) -> DataFrame:
     """Migrate one table into ``store`` (a fresh one if not given); returns the stored target."""
     store = store or TableStore.fresh(spark, f"migrate-{target}")
     t = TARGETS[target]
-    return store.write(t.name, converted(tables(spark, source), target), t.key)
+    return store.write(t.name, converted(tables(spark, source, strict=True), target), t.key)
 
 
 def create_tables(store: TableStore, names: Iterable[str] | None = None) -> list[str]:
@@ -232,7 +232,7 @@ def migrate_all(
     if mode not in ("upsert", "replace"):
         raise ValueError("mode is 'upsert' or 'replace'")
     store = store or TableStore.fresh(spark, "migration")
-    src = tables(spark, source)
+    src = tables(spark, source, strict=True)
     run_id = run_id or uuid.uuid4().hex
     create_tables(store)
     done = set(store.completed(run_id))

@@ -306,7 +306,7 @@ def cascade_delete_edges(
     ones are written as ``<table>_kept`` and never replace migrated targets in ``store``.
     """
     store = store or TableStore.fresh(spark, "cascade-edges")
-    src = tables(spark, source)
+    src = tables(spark, source, strict=True)
     names = list(dict.fromkeys(["film", "inventory", "rental", "payment", *[e.child for e in edges]]))
     frames = {n: keyed(src, n) for n in names}
     keys = {n: list(SOURCES[n].key) for n in names}

@@ -1,8 +1,10 @@
 """Declared tables of the rental database.
 
 ``SOURCES`` lists each source table with its columns and Spark types, its primary key
-and the column that orders versions of one key (the newest version wins). The store
-table is optional: some extracts carry store ids without a table of their own.
+and the column that orders versions of one key (the newest version wins). The extract
+holds one row per key for every table except rental (re-sent versions) and payment
+(repeated copies); the store table is optional, since some extracts carry store ids
+without a table of their own.
 
 ``EDGES`` lists every parent-child reference. Nothing enforces them in the source, so
 any of them may dangle; the checks in ``plans.checks`` count where they do.
@@ -24,6 +26,9 @@ class TableSpec:
     # True when rows that agree on the key and the order column are identical copies,
     # so the newest version of a key can be found by aggregation instead of a sort.
     identical_ties: bool = False
+    # True when the extract holds one row per key (what key_check verifies), so reads
+    # need no collapse; writes to keyed targets collapse regardless.
+    unique: bool = False
 
     @property
     def names(self) -> list[str]:
@@ -37,10 +42,10 @@ class TableSpec:
         return dict(self.columns)[column]
 
 
-def _spec(name, columns, key, order="last_update", optional=False, identical_ties=False) -> TableSpec:
+def _spec(name, columns, key, order="last_update", optional=False, identical_ties=False, unique=True) -> TableSpec:
     parts = re.split(r",(?![^()]*\))", columns)
     cols = tuple(tuple(part.strip().split(" ", 1)) for part in parts)
-    return TableSpec(name, cols, tuple(key), order, optional, identical_ties)
+    return TableSpec(name, cols, tuple(key), order, optional, identical_ties, unique)
 
 
 SOURCES: dict[str, TableSpec] = {
@@ -65,6 +70,7 @@ SOURCES: dict[str, TableSpec] = {
             " return_date timestamp, staff_id bigint, last_update timestamp",
             ["rental_id"],
             identical_ties=True,
+            unique=False,
         ),
         _spec(
             "payment",
@@ -73,6 +79,7 @@ SOURCES: dict[str, TableSpec] = {
             ["payment_id"],
             order="payment_date",
             identical_ties=True,
+            unique=False,
         ),
         _spec(
             "patron",
@@ -101,6 +108,7 @@ SOURCES: dict[str, TableSpec] = {
             "store_id bigint, manager_staff_id bigint, address_id bigint, last_update timestamp",
             ["store_id"],
             optional=True,
+            unique=False,
         ),
     ]
 }

@@ -85,11 +85,17 @@ def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame
 
 
 class Tables:
-    """Source tables by name, each read lazily and conformed to its declared schema."""
+    """Source tables by name, each read lazily and conformed to its declared schema.
 
-    def __init__(self, spark: SparkSession, source: Source):
+    ``strict`` views are for jobs that write keyed tables: they collapse every table to
+    one row per key even where the extract promises it, so a broken promise can never
+    put two rows under one key of a target.
+    """
+
+    def __init__(self, spark: SparkSession, source: Source, strict: bool = False):
         self.spark = spark
         self.source = source
+        self.strict = strict
         self._cache: dict[str, DataFrame] = {}
 
     def is_keyed(self, name: str) -> bool:
@@ -123,8 +129,8 @@ class KeyedTargets(Tables):
     decimal, which is exact). Tables without a target come from ``source`` as usual.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, store, targets: Mapping[str, str]):
-        super().__init__(spark, source)
+    def __init__(self, spark: SparkSession, source: Source, store, targets: Mapping[str, str], strict: bool = False):
+        super().__init__(spark, source, strict)
         self.store = store
         self.targets = {s: t for s, t in targets.items() if store.has(t) and not store.is_empty_table(t)}
 
@@ -152,8 +158,9 @@ class KeyedTargets(Tables):
         return self._cache[name]
 
 
-def tables(spark: SparkSession, source: Source | Tables) -> Tables:
-    return source if isinstance(source, Tables) else Tables(spark, source)
+def tables(spark: SparkSession, source: Source | Tables, strict: bool = False) -> Tables:
+    """A view of ``source``; a view passed in is used as it is."""
+    return source if isinstance(source, Tables) else Tables(spark, source, strict)
 
 
 def extract(

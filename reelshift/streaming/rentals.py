@@ -96,7 +96,7 @@ def title_rental_counts_stream(
     0 disappear. Returns the counts (title, rental_count).
     """
     store = store or TableStore.fresh(spark, "title-stream")
-    src = tables(spark, source if source is not None else folder)
+    src = tables(spark, source if source is not None else folder, strict=True)
     copy_titles = (
         keyed(src, "inventory", ["film_id"])
         .filter(F.col("film_id").isNotNull())

@@ -335,3 +335,17 @@ def test_revenue_per_store_keeps_unknown_customers_apart(spark):
     )
     got = {r["store_id"]: (r["payments"], r["revenue"]) for r in reports.revenue_per_store(spark, src).collect()}
     assert got == {2: (1, 2.0), None: (2, 7.0)}
+
+
+def test_migration_collapses_keys_even_where_the_extract_promises_one_row(spark):
+    film = {"title": "T", "language_id": 1, "rental_duration": 3, "rental_rate": 1, "replacement_cost": 1, "fulltext": ""}
+    src = source(
+        spark,
+        film=[
+            {**film, "film_id": 1, "title": "OLD", "last_update": ts(1)},
+            {**film, "film_id": 1, "title": "NEW", "last_update": ts(2)},
+            {**film, "film_id": 2, "last_update": ts(1)},
+        ],
+    )
+    migrated = migrate.migrate_film(spark, src)
+    assert rows(migrated, "film_id", "title") == [(1, "NEW"), (2, "T")]
