@@ -349,3 +349,21 @@ def test_migration_collapses_keys_even_where_the_extract_promises_one_row(spark)
     )
     migrated = migrate.migrate_film(spark, src)
     assert rows(migrated, "film_id", "title") == [(1, "NEW"), (2, "T")]
+
+
+def test_extract_runs_a_source_query_with_declared_columns(spark, sf0001):
+    from reelshift.sources.tables import extract
+
+    df = extract(
+        spark,
+        "rental_id bigint, customer_id bigint",
+        query="SELECT rental_id, customer_id, staff_id FROM rental WHERE customer_id IS NULL",
+        source=sf0001,
+    )
+    assert df.columns == ["rental_id", "customer_id"]
+    got = df.collect()
+    assert got and all(r["customer_id"] is None for r in got)
+    with pytest.raises(ValueError, match="exactly one"):
+        extract(spark, "rental_id bigint", source=sf0001)
+    with pytest.raises(Exception):
+        extract(spark, "rental_id bigint", table="no_such_table", source=sf0001).collect()
