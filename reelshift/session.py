@@ -14,16 +14,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(app_name: str = "reelshift", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
+def local_session(
+    app_name: str = "reelshift", cores: str = "*", shuffle_partitions: int = 8, memory: str = "8g"
+) -> SparkSession:
     """A local-mode session with the settings the package is tuned for.
 
     On a cluster, build the session with the cluster's own launcher instead and keep
     AQE on: it coalesces small shuffle partitions, splits skewed ones and turns a
-    sort-merge join into a broadcast join when a side proves small at run time.
+    sort-merge join into a broadcast join when a side proves small at run time. In local
+    mode the driver JVM runs every task, so ``memory`` sizes the whole engine.
     """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
+        .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
