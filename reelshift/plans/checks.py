@@ -8,6 +8,7 @@ referenced by a large share of all rows (a house account) reaches the join as on
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -160,9 +161,8 @@ def key_check(spark: SparkSession, source: Source, store: TableStore | None = No
     store = store or TableStore.fresh(spark, "key-check")
     src = tables(spark, source)
     names = [n for n in SOURCES if src.has(n)]
-    stats = run_concurrently(
-        spark, {n: (lambda n=n: _key_stats(src, n, f"{store.root}/_work/keys")) for n in names}
-    )
+    scratch = f"{store.root}/_work/keys-{uuid.uuid4().hex}"
+    stats = run_concurrently(spark, {n: (lambda n=n: _key_stats(src, n, scratch)) for n in names})
     store.write_together({f"{n}_quarantine": (stats[n][1], []) for n in names})
     long = reduce(DataFrame.unionByName, [stats[n][0] for n in names])
     wide = long.groupBy("table_name").pivot("m", KEY_CHECK_METRICS).agg(F.sum("v"))

@@ -7,6 +7,8 @@ as an empty field and numbers as plain digits.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,12 +51,13 @@ def format_export(
 ) -> DataFrame:
     """Write the first ``n`` customer-list rows as fixed-width text; returns (line_no, line).
 
-    The text file goes to ``<store root>/customer_list_preview.txt`` with the lines in order.
+    The text goes to a new folder ``<store root>/customer_list_preview-<run id>.txt``, as
+    one file with the lines in order.
     """
     store = store or TableStore.fresh(spark, "export")
     lines = fixed_width_lines(customer_list_preview(spark, source, n, store=store if store.has("customer_list") else None))
     lines.coalesce(1).sortWithinPartitions("line_no").select("line").write.mode("errorifexists").text(
-        f"{store.root}/customer_list_preview.txt"
+        f"{store.root}/customer_list_preview-{uuid.uuid4().hex}.txt"
     )
     return lines
 

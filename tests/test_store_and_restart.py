@@ -101,3 +101,14 @@ def test_purging_twice_deletes_nothing_more(spark, sf0001):
     edges = mutations.cascade_delete_edges(spark, sf0001, store=store).collect()
     assert {r["table_name"] for r in edges} == {"film", "inventory", "rental", "payment"}
     assert store.read("film").count() == first["film"]["kept_rows"]
+
+
+def test_checks_and_export_run_twice_on_one_store(spark, sf0001):
+    from reelshift.plans import checks, export
+
+    store = TableStore.fresh(spark, "test-twice-checks")
+    first = sorted(map(tuple, checks.key_check(spark, sf0001, store).collect()))
+    assert sorted(map(tuple, checks.key_check(spark, sf0001, store).collect())) == first
+    lines = sorted(map(tuple, export.format_export(spark, sf0001, store).collect()))
+    assert sorted(map(tuple, export.format_export(spark, sf0001, store).collect())) == lines
+    assert len(lines) == 12 and lines[1][1] == "-" * 144
