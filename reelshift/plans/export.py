@@ -47,18 +47,23 @@ def fixed_width_lines(rows: DataFrame) -> DataFrame:
 
 
 def format_export(
-    spark: SparkSession, source: Source, store: TableStore | None = None, n: int = 10
+    spark: SparkSession,
+    source: Source,
+    store: TableStore | None = None,
+    n: int = 10,
+    path: str | None = None,
 ) -> DataFrame:
     """Write the first ``n`` customer-list rows as fixed-width text; returns (line_no, line).
 
-    The text goes to a new folder ``<store root>/customer_list_preview-<run id>.txt``, as
-    one file with the lines in order.
+    The text goes to ``path`` (a new folder), by default
+    ``<store root>/customer_list_preview-<run id>.txt``, as one file with the lines in order.
+    The list is read from ``store`` when it holds one, else built from ``source``.
     """
     store = store or TableStore.fresh(spark, "export")
-    lines = fixed_width_lines(customer_list_preview(spark, source, n, store=store if store.has("customer_list") else None))
-    lines.coalesce(1).sortWithinPartitions("line_no").select("line").write.mode("errorifexists").text(
-        f"{store.root}/customer_list_preview-{uuid.uuid4().hex}.txt"
-    )
+    stored = store if store.has("customer_list") else None
+    lines = fixed_width_lines(customer_list_preview(spark, source, n, store=stored))
+    path = path or f"{store.root}/customer_list_preview-{uuid.uuid4().hex}.txt"
+    lines.coalesce(1).sortWithinPartitions("line_no").select("line").write.mode("errorifexists").text(path)
     return lines
 
 

@@ -367,3 +367,27 @@ def test_extract_runs_a_source_query_with_declared_columns(spark, sf0001):
         extract(spark, "rental_id bigint", source=sf0001)
     with pytest.raises(Exception):
         extract(spark, "rental_id bigint", table="no_such_table", source=sf0001).collect()
+
+
+def test_export_file_holds_the_lines_in_order_and_never_cuts(spark, tmp_path):
+    from reelshift.plans import export
+
+    long_address = "9" * 60 + " Very Long Avenue"
+    src = source(
+        spark,
+        patron=[
+            {"customer_id": 2, "store_id": 1, "first_name": "A", "last_name": "B", "address_id": 1, "activebool": True},
+            {"customer_id": 1, "store_id": 12, "first_name": "C", "last_name": None, "address_id": 1, "activebool": False},
+        ],
+        address=[{"address_id": 1, "address": long_address, "city_id": 1, "postal_code": "00123", "phone": None}],
+        city=[{"city_id": 1, "city": "c", "country_id": 1}],
+        country=[{"country_id": 1, "country": "k"}],
+    )
+    out = str(tmp_path / "preview.txt")
+    lines = [r["line"] for r in export.format_export(spark, src, path=out).orderBy("line_no").collect()]
+    assert [r["value"] for r in spark.read.text(out).collect()] == lines
+    assert lines[0].startswith("id   name                  address")
+    assert lines[1] == "-" * 144
+    assert lines[2].startswith("1    ") and long_address in lines[2] and "00123" in lines[2]
+    assert lines[2].endswith("12")
+    assert lines[3].startswith("2    A B")
