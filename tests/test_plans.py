@@ -60,3 +60,27 @@ def test_title_counts_read_only_the_columns_they_need(spark, sf001):
 def test_top_k_is_a_bounded_sort(spark, sf001):
     text = plan(reports.top_renters(spark, sf001))
     assert "TakeOrderedAndProject" in text
+
+
+SKEWED_GROUPINGS = [
+    (reports.top_renters, "partial_count"),
+    (reports.top_spenders, "partial_sum"),
+    (basics.agg_count, "partial_count"),
+    (checks.orphan_scan, "partial_count"),
+    (reports.top_titles_live, "partial_count"),
+]
+
+
+@pytest.mark.parametrize("job,partial", SKEWED_GROUPINGS, ids=lambda x: getattr(x, "__name__", str(x)))
+def test_hot_keys_are_pre_aggregated_before_the_shuffle(spark, sf001, job, partial):
+    # A customer holding a large share of all rentals reaches its reducer as partial results.
+    assert partial in plan(job(spark, sf001))
+
+
+def test_rental_versions_collapse_without_a_sort(spark, sf001):
+    from reelshift.plans.common import latest_rentals
+    from reelshift.sources.tables import tables
+
+    text = plan(latest_rentals(tables(spark, sf001), ["customer_id"]))
+    assert "partial_max_by" in text
+    assert "Window" not in text

@@ -391,3 +391,21 @@ def test_export_file_holds_the_lines_in_order_and_never_cuts(spark, tmp_path):
     assert lines[2].startswith("1    ") and long_address in lines[2] and "00123" in lines[2]
     assert lines[2].endswith("12")
     assert lines[3].startswith("2    A B")
+
+
+def test_a_customer_with_a_third_of_all_rentals_is_counted_exactly(spark):
+    import random
+    from collections import Counter
+
+    rng = random.Random(5)
+    rentals = []
+    for i in range(3000):
+        customer = 1 if rng.random() < 1 / 3 else rng.choice([None, *range(2, 60)])
+        rentals.append({"rental_id": i, "inventory_id": rng.randrange(40), "customer_id": customer, "rental_date": ts(0)})
+    resent = [dict(r, last_update=ts(9)) for r in rentals[:300]]
+    src = source(spark, rental=rentals + resent)
+    expected = Counter(r["customer_id"] for r in rentals)
+    want = sorted(expected.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or 0))[:10]
+    got = [(r["customer_id"], r["rental_count"]) for r in reports.top_renters(spark, src).collect()]
+    assert got == want
+    assert got[0][0] == 1
