@@ -1,0 +1 @@
+"""Column expressions: UUID re-keying, type conversion, names and status labels."""

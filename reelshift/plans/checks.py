@@ -189,7 +189,8 @@ KEY_CHECK_SQL = " UNION ALL ".join(
 
 def _edge_counts(src: Tables, child: DataFrame, e: Edge) -> DataFrame:
     per_ref = child.groupBy(e.column).agg(F.count(F.lit(1)).alias("_n"))
-    parents = src[e.parent].select(F.col(e.parent_key).alias(e.column)).distinct().withColumn("_found", F.lit(True))
+    parent_keys = keyed(src, e.parent, []).select(F.col(e.parent_key).alias(e.column))
+    parents = parent_keys.withColumn("_found", F.lit(True))
     flagged = per_ref.join(parents, e.column, "left")
     ref = F.col(e.column)
     return flagged.agg(

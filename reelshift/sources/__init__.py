@@ -1,0 +1 @@
+"""Reading source tables, the snapshot table store and scratch results."""
