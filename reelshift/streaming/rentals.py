@@ -5,6 +5,9 @@ Rental rows arrive in any order and batch sizes, with exact repeats and re-sent
 file stream source, apply each micro-batch with ``foreachBatch`` to keyed tables in a
 ``TableStore`` and stop when the available input is processed (``availableNow``).
 
+Per batch, only the stored rows whose key the batch names are merged; the others pass
+through a broadcast anti-join, so the stored table is rewritten but never shuffled.
+
 Exactly-once: Spark's checkpoint records which input a batch covered, and the store's
 manifest records the last batch id each job published, in the same atomic step as the
 batch's tables. A batch replayed after a crash finds its id already recorded and is
@@ -36,6 +39,20 @@ def rental_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
     return reader.option("pathGlobFilter", "rental.parquet").parquet(folder)
 
 
+def merge_versions(current: DataFrame, incoming: DataFrame, key: list[str], order: str) -> DataFrame:
+    """The keyed table after a batch: per key the newer of the stored and the incoming version.
+
+    Only the stored rows whose key the batch names take part in the merge (a left-semi
+    join); all other rows pass through untouched (a left-anti join). Both joins build on
+    the batch's key set, which AQE broadcasts when it is small, so the stored table is
+    scanned and rewritten but not shuffled.
+    """
+    keys = incoming.select(*key)
+    touched = current.join(keys, key, "left_semi")
+    newest = latest_by_aggregate(touched.unionByName(incoming), key, order)
+    return current.join(keys, key, "left_anti").unionByName(newest)
+
+
 def _run(stream: DataFrame, apply, checkpoint: str) -> None:
     query = (
         stream.writeStream.foreachBatch(apply)
@@ -70,7 +87,7 @@ def keyed_load_stream(
         incoming = latest_by_aggregate(batch, key, RENTAL.order, "rental row")
         merged = incoming
         if store.has(name):
-            merged = latest_by_aggregate(store.read(name).unionByName(incoming), key, RENTAL.order, "rental row")
+            merged = merge_versions(store.read(name), incoming, key, RENTAL.order)
         store.publish({name: store.stage(name, merged, key)}, stream=(name, batch_id))
 
     _run(rental_stream(spark, folder, max_files_per_trigger), apply, f"{store.root}/_streams/{name}")
@@ -111,12 +128,13 @@ def title_rental_counts_stream(
         incoming = latest_by_aggregate(batch.select("rental_id", "inventory_id", "last_update"), key, "last_update")
         if store.has(versions):
             current = store.read(versions)
-            old = current.select(
+            touched = current.join(incoming.select(*key), key, "left_semi")
+            old = touched.select(
                 "rental_id", F.col("inventory_id").alias("old_inventory_id"), F.col("last_update").alias("old_update")
             )
             joined = incoming.join(old, "rental_id", "left")
             changed = joined.filter(F.col("old_update").isNull() | (F.col("last_update") > F.col("old_update")))
-            state = latest_by_aggregate(current.unionByName(incoming), key, "last_update")
+            state = merge_versions(current, incoming, key, "last_update")
         else:
             changed = incoming.select("*", F.lit(None).cast("bigint").alias("old_inventory_id"), F.lit(None).alias("old_update"))
             state = incoming
