@@ -47,3 +47,13 @@ def test_end_to_end_run_hides_passwords(spark, sf0001):
     assert sorted((d["staff_id"], d["reset"]) for d in resets) == [(1, True), (2, True)]
     purge = {json.loads(r["detail"])["table_name"]: json.loads(r["detail"]) for r in out if r["step"] == "6 short_film_purge"}
     assert purge["film"]["residual_rows"] == 0
+
+
+def test_command_line_writes_the_job_result(spark, sf0001, tmp_path):
+    from reelshift.__main__ import main
+    from reelshift.plans import checks
+
+    out = str(tmp_path / "orphans")
+    assert main(["orphan-scan", "--source", sf0001, "--output", out]) == 0
+    written = sorted(map(tuple, spark.read.parquet(out).collect()))
+    assert written == sorted(map(tuple, checks.orphan_scan(spark, sf0001).collect()))
