@@ -63,3 +63,15 @@ def test_title_counts_stream_counts_each_rental_once(spark, sf0001):
         shutil.copy(f, stream_dir / f.name)
     result = rentals.title_rental_counts_stream(spark, folder, store=store, max_files_per_trigger=1)
     assert_matches_sql(result, sf0001, derived.TITLE_COUNTS_SQL)
+
+
+def test_merge_keeps_newer_versions_and_passes_other_rows_through(spark):
+    from frames import ts
+
+    ddl = "rental_id bigint, inventory_id bigint, last_update timestamp"
+    current = spark.createDataFrame([(1, 10, ts(5)), (2, 20, ts(5)), (3, 30, ts(5))], ddl)
+    # A late older version of 1, a newer version of 2, an exact repeat of 3 and a new rental 4.
+    incoming = spark.createDataFrame([(1, 11, ts(1)), (2, 21, ts(9)), (3, 30, ts(5)), (4, 40, ts(2))], ddl)
+    merged = rentals.merge_versions(current, incoming, ["rental_id"], "last_update")
+    got = sorted((r["rental_id"], r["inventory_id"]) for r in merged.collect())
+    assert got == [(1, 10), (2, 21), (3, 30), (4, 40)]
