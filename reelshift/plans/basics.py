@@ -26,7 +26,7 @@ from reelshift.functions.columns import (
 from reelshift.operators.delete import matches
 from reelshift.operators.keyed import keyed_load
 from reelshift.operators.topk import in_report_order, ranked_top_k, top_k
-from reelshift.plans.common import LATEST, keyed, latest_rentals, payment_totals
+from reelshift.plans.common import LATEST, key_count, keyed, latest_rentals, payment_totals
 from reelshift.plans.reports import actor_film_counts, customer_revenue
 from reelshift.schema import SOURCES
 from reelshift.sources.store import TableStore
@@ -234,8 +234,9 @@ GROUP BY film_id ORDER BY copies DESC, film_id LIMIT 10
 
 def top_k_films_by_copies(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
     """The k films with the most copies, ties to the smaller film id."""
-    inv = tables(spark, source)["inventory"].filter(F.col("film_id").isNotNull())
-    counts = inv.groupBy("film_id").agg(F.count_distinct("inventory_id").alias("copies"))
+    src = tables(spark, source)
+    inv = src["inventory"].filter(F.col("film_id").isNotNull())
+    counts = inv.groupBy("film_id").agg(key_count(src, "inventory", "inventory_id").alias("copies"))
     order = [F.desc("copies"), F.asc("film_id")]
     return in_report_order(top_k(counts, order, k), *order)
 
@@ -249,8 +250,8 @@ FROM c ORDER BY copies DESC, store_id LIMIT 5
 
 def rank_stores_by_copies(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
     """The k stores holding the most copies, numbered 1..k; tied stores get different ranks."""
-    inv = tables(spark, source)["inventory"]
-    counts = inv.groupBy("store_id").agg(F.count_distinct("inventory_id").alias("copies"))
+    src = tables(spark, source)
+    counts = src["inventory"].groupBy("store_id").agg(key_count(src, "inventory", "inventory_id").alias("copies"))
     return ranked_top_k(counts, [F.desc("copies"), F.asc("store_id")], k)
 
 

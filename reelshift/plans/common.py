@@ -37,6 +37,18 @@ def keyed(src: Tables, name: str, columns: Sequence[str] | None = None, strict:
     return out
 
 
+def key_count(src: Tables, name: str, column: str):
+    """An exact count of distinct values of a table's single-column key.
+
+    Where the extract holds one row per key this is a plain count, aggregated map-side
+    with no shuffle of the key values; otherwise a distinct count.
+    """
+    spec = SOURCES[name]
+    if spec.unique and not src.strict and list(spec.key) == [column]:
+        return F.count(column)
+    return F.count_distinct(column)
+
+
 def latest_rentals(src: Tables, columns: Sequence[str]) -> DataFrame:
     """Each rental once, with the given columns from its newest version."""
     return keyed(src, "rental", columns)

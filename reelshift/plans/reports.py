@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from reelshift.functions.columns import full_name, money, status_label, uuid_from_id
 from reelshift.operators.topk import in_report_order, ranked_top_k, top_k
-from reelshift.plans.common import LATEST, keyed, latest_rentals, payment_totals
+from reelshift.plans.common import LATEST, key_count, keyed, latest_rentals, payment_totals
 from reelshift.plans.derived import (
     CATEGORY_COUNTS_SQL,
     CUSTOMER_LIST_SQL,
@@ -42,8 +42,8 @@ INVENTORY_COUNT_SQL = "SELECT count(DISTINCT inventory_id) AS copies FROM invent
 
 def inventory_count(spark: SparkSession, source: Source) -> DataFrame:
     """4a: the number of physical copies (distinct inventory ids), films and rentals aside."""
-    inv = tables(spark, source)["inventory"]
-    return inv.agg(F.count_distinct("inventory_id").alias("copies"))
+    src = tables(spark, source)
+    return src["inventory"].agg(key_count(src, "inventory", "inventory_id").alias("copies"))
 
 
 INVENTORY_FILM_COUNT_SQL = f"SELECT count(film_id) AS copies FROM {LATEST['inventory']}"
