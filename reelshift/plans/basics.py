@@ -27,7 +27,7 @@ from reelshift.operators.delete import matches
 from reelshift.operators.keyed import keyed_load
 from reelshift.operators.topk import in_report_order, ranked_top_k, top_k
 from reelshift.plans.common import LATEST, key_count, keyed, latest_rentals, payment_totals
-from reelshift.plans.reports import actor_film_counts, customer_revenue
+from reelshift.plans.reports import customer_revenue
 from reelshift.schema import SOURCES
 from reelshift.sources.store import TableStore
 from reelshift.sources.tables import Source, extract, tables
@@ -201,8 +201,13 @@ AGG_COUNT_DISTINCT_SQL = "SELECT actor_id, count(DISTINCT film_id) AS film_count
 
 
 def agg_count_distinct(spark: SparkSession, source: Source) -> DataFrame:
-    """Exact number of distinct films linked to each actor id."""
-    return actor_film_counts(tables(spark, source))
+    """Exact number of distinct films linked to each actor id, whatever repeats the links hold.
+
+    Spark plans it as two aggregations: (actor, film) pairs collapse map-side and are
+    shuffled by the pair, then counted per actor.
+    """
+    links = tables(spark, source)["film_actor"]
+    return links.groupBy("actor_id").agg(F.count_distinct("film_id").alias("film_count"))
 
 
 AGG_SUM_SQL = f"""

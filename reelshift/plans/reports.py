@@ -32,6 +32,7 @@ from reelshift.plans.derived import (
     customer_list_frame,
     title_rental_counts_frame,
 )
+from reelshift.schema import SOURCES
 from reelshift.sources.store import TableStore
 from reelshift.sources.tables import Source, Tables, tables
 
@@ -85,8 +86,17 @@ def approx_distinct_films_per_store(spark: SparkSession, source: Source, rsd: fl
 
 
 def actor_film_counts(src: Tables) -> DataFrame:
-    """Distinct films per actor id present in film_actor."""
-    return src["film_actor"].groupBy("actor_id").agg(F.count_distinct("film_id").alias("film_count"))
+    """Distinct films per actor id present in film_actor.
+
+    The link table holds each (actor, film) pair once, so where the extract promises it
+    a plain count per actor is exact and needs no shuffle of the pairs.
+    """
+    links = src["film_actor"]
+    if SOURCES["film_actor"].unique and not src.strict:
+        films = F.count("film_id")
+    else:
+        films = F.count_distinct("film_id")
+    return links.groupBy("actor_id").agg(films.alias("film_count"))
 
 
 def top_actors(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
