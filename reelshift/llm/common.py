@@ -32,6 +32,15 @@ def fold(key: str | Column, parts: int) -> Column:
     return F.crc32(F.col(key).cast("string") if isinstance(key, str) else key.cast("string")) % parts
 
 
+def hash_sample(df: DataFrame, column: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``df`` (all, if fewer), chosen by a hash of ``column`` where they lie.
+
+    The same table always gives the same sample; nothing is sorted or shuffled.
+    """
+    share = min(1.0, rows / max(df.count(), 1))
+    return df.filter(F.pmod(F.xxhash64(column, F.lit("draw")), F.lit(1 << 40)) < int(share * (1 << 40)))
+
+
 def map_batches(
     df: DataFrame, function: Callable[[Iterator[dict[str, list]]], Iterator[dict[str, list]]], schema: str
 ) -> DataFrame:

@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelshift.llm.common import fold, map_batches, read_table, saved
+from reelshift.llm.common import fold, hash_sample, map_batches, read_table, saved
 
 FREQUENT, PER_CLASS, ENDINGS = 4096, 64, 64
 CLASSES = FREQUENT // PER_CLASS + ENDINGS
@@ -202,7 +202,7 @@ def count_words(texts: DataFrame, flush: int = 300_000) -> DataFrame:
 def score_texts(docs: DataFrame, training: DataFrame, size: int = 16, sample: int = 4000, trainers: int = 8, known: int = 100_000) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every whole text.
 
-    Counts cover all of ``training``. The network learns from at most ``sample`` of its
+    Counts cover all of ``training``. The network learns from about ``sample`` of its
     documents, drawn by hash, in ``trainers`` tasks whose weights are averaged. The ``known``
     most frequent words are sent to all tasks; the counts of rarer ones are joined. Scores
     are log10 probabilities; ``base_score`` is that of add-one word frequencies. Null texts
@@ -238,8 +238,8 @@ def score_texts(docs: DataFrame, training: DataFrame, size: int = 16, sample: in
             train(net, texts)
             yield {"texts": [len(texts)], "weights": [[a.tobytes() for a in net.arrays()]]}
 
-    drawn = training.select("text", F.xxhash64("text").alias("draw")).orderBy("draw", "text").limit(sample)
-    drawn = saved(drawn, "lm-sample").repartition(trainers, "draw").sortWithinPartitions("draw").select("text")
+    drawn = saved(hash_sample(training.select("doc_id", "text"), "doc_id", sample).withColumn("draw", F.xxhash64("text")), "lm-sample")
+    drawn = drawn.repartition(trainers, "draw").sortWithinPartitions("draw").select("text")
     trained = map_batches(drawn, learn, "texts long, weights array<binary>").collect()  # at most one model per trainer
     weights = start.arrays()
     if trained:

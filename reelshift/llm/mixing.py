@@ -14,7 +14,7 @@ from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelshift.llm.common import read_table, saved
+from reelshift.llm.common import hash_sample, read_table, saved
 
 DIMENSIONS = ("source", "lang", "topic")
 
@@ -22,7 +22,7 @@ DIMENSIONS = ("source", "lang", "topic")
 def with_topics(docs: DataFrame, topics: int = 8, features: int = 256, sample: int = 4000) -> DataFrame:
     """Add ``topic`` and ``tokens`` to documents: k-means clusters of their hashed word counts.
 
-    The clusters are fitted on a bounded, hash-ordered sample of ``sample`` documents and
+    The clusters are fitted on a sample of about ``sample`` documents and
     assign every whole text. ``tokens`` counts words, at least 1. A null text counts as empty.
     """
     counted = HashingTF(numFeatures=features, inputCol="__words", outputCol="__counts")
@@ -32,7 +32,7 @@ def with_topics(docs: DataFrame, topics: int = 8, features: int = 256, sample: i
         words = df.withColumn("__words", F.split(F.lower(F.trim(F.coalesce("text", F.lit("")))), r"\s+"))
         return scaled.transform(counted.transform(words))
 
-    drawn = saved(featured(docs.select("text").orderBy(F.xxhash64("text"), "text").limit(sample)).select("__features"), "topic-sample")
+    drawn = saved(featured(hash_sample(docs.select("doc_id", "text"), "doc_id", sample)).select("__features"), "topic-sample")
     if drawn.isEmpty():
         return docs.withColumns({"topic": F.lit(0), "tokens": F.lit(1).cast("long")})
     model = KMeans(k=topics, seed=7, maxIter=10, featuresCol="__features", predictionCol="__topic").fit(drawn)

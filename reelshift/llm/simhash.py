@@ -61,18 +61,23 @@ def close_pairs(prints: DataFrame, distance: int = 4) -> DataFrame:
     """
     segments = distance // 2 + 1  # distance // segments <= 1
     edges = [round(i * BITS / segments) for i in range(segments + 1)]
-    keys = []
+    signed = lambda mask: F.lit(mask - ((mask >> 63) << 64))
+    different = F.col("a.simhash").bitwiseXOR(F.col("b.simhash"))
+    # A pair may share many keys; only the first of them counts: no earlier segment would have
+    # done, and the bit left out is the one that differs or, in equal segments, the lowest.
+    keys, first_key, earlier = [], F.lit(False), F.lit(True)
     for low, high in zip(edges, edges[1:]):
         mask = (1 << high) - (1 << low)
+        inside = F.col("a.bit").between(low, high - 1)
+        first_key |= inside & earlier & ((F.col("a.bit") == low) | (different.bitwiseAND(signed(mask)) != 0))
+        earlier &= F.bit_count(different.bitwiseAND(signed(mask))) > 1
         for bit in range(low, high):
-            left = mask & ~(1 << bit)
-            left -= (left >> 63) << 64  # as a signed long
-            keys.append(F.struct(F.lit(bit).cast("byte").alias("bit"), F.col("simhash").bitwiseAND(F.lit(left)).alias("rest")))
+            keys.append(F.struct(F.lit(bit).cast("byte").alias("bit"), F.col("simhash").bitwiseAND(signed(mask & ~(1 << bit))).alias("rest")))
     index = prints.select("simhash", F.explode(F.array(*keys)).alias("key")).select("simhash", "key.bit", "key.rest")
     a, b = index.alias("a"), index.alias("b")
-    near = F.bit_count(F.col("a.simhash").bitwiseXOR(F.col("b.simhash"))) <= distance
+    near = (F.bit_count(different) <= distance) & first_key
     joined = a.join(b, (F.col("a.bit") == F.col("b.bit")) & (F.col("a.rest") == F.col("b.rest")) & (F.col("a.simhash") < F.col("b.simhash")) & near)
-    return joined.select(F.col("a.simhash").alias("a"), F.col("b.simhash").alias("b")).distinct()
+    return joined.select(F.col("a.simhash").alias("a"), F.col("b.simhash").alias("b"))
 
 
 def group_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
