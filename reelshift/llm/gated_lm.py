@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -199,6 +200,18 @@ def count_words(texts: DataFrame, flush: int = 300_000) -> DataFrame:
     return map_batches(texts.select("text"), run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, most: int) -> list[tuple[str, int]]:
+    """The most frequent words, at most ``most``: all that occur more often than some number, which is never split."""
+    left, least = most, None
+    for row in counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).limit(most).collect():
+        left -= row.words
+        if left < 0:
+            break
+        least = row.n
+    found = [] if least is None else counts.filter(F.col("n") >= least).collect()
+    return sorted(((r.word, r.n) for r in found), key=lambda r: (-r[1], r[0]))
+
+
 def score_texts(docs: DataFrame, training: DataFrame, size: int = 16, sample: int = 4000, trainers: int = 8, known: int = 100_000) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every whole text.
 
@@ -209,7 +222,7 @@ def score_texts(docs: DataFrame, training: DataFrame, size: int = 16, sample: in
     count as empty; with no training documents every word is unseen.
     """
     counts = saved(count_words(training), "word-counts")
-    top = [(r.word, r.n) for r in counts.orderBy(F.desc("n"), "word").limit(known).collect()]
+    top = most_frequent(counts, known)
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = {w: i for i, (w, _) in enumerate(top[:FREQUENT])}
 
@@ -231,16 +244,15 @@ def score_texts(docs: DataFrame, training: DataFrame, size: int = 16, sample: in
     def tokens(text: str | None) -> np.ndarray:
         return np.array([frequent_id if (frequent_id := shared.value[0].get(w)) is not None else FREQUENT + ending(w) for w in words(text)], np.int32)
 
-    def learn(batches: Iterator[dict]) -> Iterator[dict]:
+    def learn(drawn: pd.DataFrame) -> pd.DataFrame:
         net = GatedNetwork(*[a.copy() for a in shared.value[2]])
-        texts = [tokens(text) for batch in batches for text in batch["text"]]
-        if texts:
-            train(net, texts)
-            yield {"texts": [len(texts)], "weights": [[a.tobytes() for a in net.arrays()]]}
-
-    drawn = saved(hash_sample(training.select("doc_id", "text"), "doc_id", sample).withColumn("draw", F.xxhash64("text")), "lm-sample")
-    drawn = drawn.repartition(trainers, "draw").sortWithinPartitions("draw").select("text")
-    trained = map_batches(drawn, learn, "texts long, weights array<binary>").collect()  # at most one model per trainer
+        texts = [tokens(text) for text in drawn.sort_values("draw")["text"]]
+        train(net, texts)
+        return pd.DataFrame({"texts": [len(texts)], "weights": [[a.tobytes() for a in net.arrays()]]})
+
+    drawn = saved(hash_sample(training.select("doc_id", "text"), "doc_id", sample).withColumn("draw", F.xxhash64("doc_id", "text")), "lm-sample")
+    dealt = drawn.groupBy(F.pmod("draw", F.lit(trainers)).alias("trainer"))
+    trained = dealt.applyInPandas(learn, "texts long, weights array<binary>").collect()  # one model per trainer
     weights = start.arrays()
     if trained:
         shares = np.array([r.texts for r in trained], np.float32) / sum(r.texts for r in trained)
