@@ -14,6 +14,7 @@ import argparse
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from reelshift.plans import checks, derived, migrate, mutations, runs
 from reelshift.session import local_session
@@ -38,7 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--source", required=True, help="folder holding one <table>.parquet per source table")
     parser.add_argument("--store", help="root folder of the keyed target tables (default: a new folder)")
     parser.add_argument("--output", help="write the job's result as Parquet to this new folder")
-    parser.add_argument("--show", type=int, default=50, help="rows of the result to print (default 50)")
+    parser.add_argument("--show", type=int, help="print only so many rows, as a table (default: every row, as JSON lines)")
     parser.add_argument("--local", action="store_true", help="run on a local session with the package defaults")
     args = parser.parse_args(argv)
 
@@ -47,8 +48,12 @@ def main(argv: list[str] | None = None) -> int:
     result = JOBS[args.job](spark, args.source, store)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
-    else:
+    elif args.show is not None:
         result.show(args.show, truncate=False)
+    else:
+        lines = result.select(F.to_json(F.struct(*result.columns), {"ignoreNullFields": "false"}).alias("line"))
+        for row in lines.toLocalIterator():
+            print(row.line)
     print(f"store: {store.root}", file=sys.stderr)
     return 0
 

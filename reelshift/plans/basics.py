@@ -346,7 +346,7 @@ def keyed_load_rentals(spark: SparkSession, source: Source, store: TableStore |
     store = store or TableStore.fresh(spark, "keyed-load")
     incoming = extract(spark, RENTAL_COLUMNS, table="rental", source=source)
     rows = keyed_load(None, incoming, ["rental_id"], "last_update", SOURCES["rental"].identical_ties)
-    return store.write("rental", rows, ["rental_id"])
+    return store.write("rental_load", rows, ["rental_id"])
 
 
 TABLE_SCAN_SQL = f"SELECT inventory_id, store_id FROM {LATEST['inventory']}"

@@ -277,10 +277,11 @@ def migration_reconcile(spark: SparkSession, source: Source, store: TableStore |
     parts = []
     for name in MIGRATION_ORDER:
         t = TARGETS[name]
-        if not src.has(t.source) or not store.has(name):
+        if not src.has(t.source):
             continue
         source_side = converted(src, name)
-        target_side = store.read(name).select(*source_side.columns)
+        # A target the store has lost counts as empty: all its rows are missing.
+        target_side = store.read(name).select(*source_side.columns) if store.has(name) else source_side.limit(0)
         parts.append(one_sided_counts(source_side, target_side).select(F.lit(name).alias("table_name"), "*"))
     return reduce(DataFrame.unionByName, parts)
 

@@ -173,15 +173,27 @@ UNION ALL SELECT 'category_rental_count', count(*) FROM ({CATEGORY_COUNTS_SQL})
 
 # Tables that mutations change and the derived tables read; a refresh takes them from the
 # store's targets when it has them, and everything else from the source.
-CURRENT_TARGETS = {"film": "film", "inventory": "inventory", "rental": "rental"}
+CURRENT_TARGETS = {
+    "film": "film", "inventory": "inventory", "rental": "rental",
+    "patron": "customer", "address": "address", "city": "city", "country": "country",
+}
+
+
+def with_phones(src: Tables, source: Source, spark: SparkSession) -> dict[str, DataFrame]:
+    """``src`` as a mapping of tables; phones, which the address target drops, come from ``source``."""
+    current = {name: src[name] for name in [*CURRENT_TARGETS, "film_category"] if src.has(name)}
+    if src.is_keyed("address"):
+        phones = keyed(tables(spark, source), "address", ["phone"])
+        current["address"] = src["address"].drop("phone").join(phones, "address_id", "left")
+    return current
 
 
 def refresh_derived_tables(spark: SparkSession, source: Source, store: TableStore | None = None) -> DataFrame:
     """Rebuild the derived tables from the current tables, replacing their old contents.
 
-    With a ``store`` holding migrated film, inventory and rental targets (for instance
-    after a purge or a store opening), those targets are the current tables; the other
-    inputs come from ``source``. Returns (table_name, row_count) per derived table after
+    With a ``store`` holding migrated targets (for instance after a purge or a store
+    opening), those targets are the current tables; film categories and phones, which no
+    target keeps, come from ``source``. Returns (table_name, row_count) per derived table after
     the rebuild. Rebuilding twice gives the same tables.
     """
     from reelshift.plans.migrate import row_counts
@@ -189,5 +201,5 @@ def refresh_derived_tables(spark: SparkSession, source: Source, store: TableStor
 
     store = store or TableStore.fresh(spark, "derived")
     current = KeyedTargets(spark, source, store, CURRENT_TARGETS, strict=True)
-    names = write_derived(spark, current, store, replace=True)
+    names = write_derived(spark, tables(spark, with_phones(current, source, spark), strict=True), store, replace=True)
     return row_counts(store, names)

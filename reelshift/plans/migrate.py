@@ -206,8 +206,23 @@ def create_tables(store: TableStore, names: Iterable[str] | None = None) -> list
     return store.create_many(specs)
 
 
+def create_target_tables(spark: SparkSession, source: Source, store: TableStore | None = None) -> DataFrame:
+    """Create every target table; returns (table_name, key_columns, columns, row_count) of each.
+
+    Tables that ``store`` already holds keep their rows. Nothing is read from ``source``.
+    """
+    store = store or TableStore.fresh(spark, "create-tables")
+    create_tables(store)
+    names = [*MIGRATION_ORDER, *DERIVED]
+    rows = [(n, store.key(n), [f"{f.name} {f.dataType.simpleString()}" for f in store.read(n).schema]) for n in names]
+    specs = spark.createDataFrame(rows, "table_name string, key_columns array<string>, columns array<string>")
+    return specs.join(row_counts(store, names), "table_name")
+
+
 def row_counts(store: TableStore, names: Sequence[str]) -> DataFrame:
     """(table_name, row_count) for the named tables, in one job over the stored snapshots."""
+    if not names:
+        return store.spark.createDataFrame([], "table_name string, row_count bigint")
     parts = [
         store.read(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
         for n in names
@@ -226,7 +241,7 @@ def migrate_all(
     """Migrate every source table and build the derived tables; returns (table_name, row_count).
 
     Targets without a source table (the store table in extracts that carry store ids only)
-    are created empty and not reported. ``only`` limits the run to some targets, which is
+    are created empty and not reported, nor are targets that this run has yet to write. ``only`` limits the run to some targets, which is
     how a run is split into stages.
     """
     if mode not in ("upsert", "replace"):
@@ -263,7 +278,8 @@ def migrate_all(
         if name not in done and (wanted is None or name in wanted)
     }
     run_concurrently(spark, todo)
-    return row_counts(store, written)
+    finished = store.completed(run_id)
+    return row_counts(store, [name for name in written if name in finished])
 
 
 def migrate_restart(

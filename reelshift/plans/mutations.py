@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reelshift.operators.delete import cascade_doomed, matches, remove_keys
 from reelshift.operators.keyed import apply_changes
 from reelshift.plans.common import LATEST, keyed
-from reelshift.plans.migrate import TARGETS, create_tables, migrate_table
+from reelshift.plans.migrate import TARGETS, converted, create_tables, migrate_table
 from reelshift.schema import PURGE_EDGES, PURGE_EDGES_WITH_PAYMENTS, SOURCES, Edge
 from reelshift.sources.store import TableStore, run_concurrently
 from reelshift.sources.tables import Source, tables
@@ -27,7 +27,7 @@ from reelshift.sources.tables import Source, tables
 
 def _migrated(spark: SparkSession, source: Source, store: TableStore, name: str) -> DataFrame:
     """The stored target ``name``, migrating it from ``source`` first if the store lacks it."""
-    if store.has(name):
+    if store.is_filled(name):
         return store.read(name)
     if name not in TARGETS or not tables(spark, source).has(TARGETS[name].source):
         create_tables(store, [name])
@@ -35,9 +35,14 @@ def _migrated(spark: SparkSession, source: Source, store: TableStore, name: str)
     return migrate_table(spark, source, name, store)
 
 
+def _current(spark: SparkSession, source: Source, store: TableStore, name: str) -> DataFrame:
+    """The stored target ``name``, or what migrating it would store; writes nothing."""
+    return store.read(name) if store.is_filled(name) else converted(tables(spark, source, strict=True), name)
+
+
 def _migrated_many(spark: SparkSession, source: Source, store: TableStore, names: Sequence[str]) -> dict[str, DataFrame]:
     """Several stored targets; those the store lacks are migrated as concurrent jobs."""
-    missing = [n for n in names if not store.has(n)]
+    missing = [n for n in names if not store.is_filled(n)]
     run_concurrently(spark, {n: (lambda n=n: _migrated(spark, source, store, n)) for n in missing})
     return {n: store.read(n) for n in names}
 
@@ -118,8 +123,8 @@ def open_store(
     and city.
     """
     store = store or TableStore.fresh(spark, "open-store")
+    country_id = country_id_for(_current(spark, source, store, "country"), country)
     current = _migrated_many(spark, source, store, ["country", "city", "address", "store"])
-    country_id = country_id_for(current["country"], country)
     cities, addresses, stores = current["city"], current["address"], current["store"]
     new_city = spark.createDataFrame([(city_id, city, country_id)], "city_id bigint, city string, country_id bigint")
     new_address = spark.createDataFrame(
@@ -182,6 +187,7 @@ def store_opening(
     (phase, store_id): the distinct store ids of inventory before and after the move.
     """
     store = store or TableStore.fresh(spark, "store-opening")
+    country_id_for(_current(spark, source, store, "country"), country)  # an unknown country stops here, before any write
     before = _migrated_many(spark, source, store, ["inventory", "country", "city", "address", "store"])["inventory"]
     open_store(
         spark,

@@ -441,3 +441,40 @@ def overdue_rentals(spark: SparkSession, source: Source) -> DataFrame:
         F.count(F.when(F.col("return_date") > due, True)).alias("returned_late"),
         F.count(F.when(F.col("return_date").isNull(), True)).alias("still_out"),
     )
+
+
+OVERDUE_AS_OF_SQL = f"""
+SELECT i.store_id, r.rental_id, f.title, r.rental_date + f.rental_duration * INTERVAL 24 HOUR AS due_at,
+  floor(epoch(TIMESTAMP '2025-07-01 00:00:00' - (r.rental_date + f.rental_duration * INTERVAL 24 HOUR)) / 86400)::BIGINT AS days_overdue,
+  r.customer_id, CASE WHEN p.customer_id IS NOT NULL THEN coalesce(p.first_name, '') || ' ' || coalesce(p.last_name, '') END AS name,
+  p.email, a.phone
+FROM {LATEST['rental']} r JOIN {LATEST['inventory']} i USING (inventory_id) JOIN {LATEST['film']} f USING (film_id)
+LEFT JOIN {LATEST['patron']} p ON p.customer_id = r.customer_id LEFT JOIN {LATEST['address']} a ON a.address_id = p.address_id
+WHERE r.rental_date <= TIMESTAMP '2025-07-01 00:00:00'
+  AND r.rental_date + f.rental_duration * INTERVAL 24 HOUR < TIMESTAMP '2025-07-01 00:00:00'
+  AND (r.return_date IS NULL OR r.return_date > TIMESTAMP '2025-07-01 00:00:00')
+"""
+
+
+def overdue_rentals_as_of(spark: SparkSession, source: Source, as_of: str = "2025-07-01 00:00:00") -> DataFrame:
+    """The rentals out past their due time at ``as_of`` (UTC), each with its store and the patron to remind.
+
+    A rental is due after its film's loan period in days of 24 hours. Rentals that were not
+    out at that moment are dropped before any join, so only overdue candidates meet copies,
+    films and patrons. Rentals without a known patron stay, with no one to remind.
+    """
+    src = tables(spark, source)
+    moment = F.to_utc_timestamp(F.lit(as_of).cast("timestamp_ntz").cast("timestamp"), "UTC")
+    rentals = latest_rentals(src, ["inventory_id", "customer_id", "rental_date", "return_date"])
+    out = rentals.filter((F.col("rental_date") <= moment) & (F.col("return_date").isNull() | (F.col("return_date") > moment)))
+    copies = keyed(src, "inventory", ["store_id", "film_id"]).join(keyed(src, "film", ["title", "rental_duration"]), "film_id")
+    due = F.col("rental_date") + F.make_dt_interval(hours=F.col("rental_duration") * 24)
+    late = out.join(copies, "inventory_id").withColumn("due_at", due).filter(F.col("due_at") < moment)
+    phones = keyed(src, "address", ["phone"])
+    patrons = keyed(src, "patron", ["first_name", "last_name", "email", "address_id"]).join(phones, "address_id", "left")
+    name = F.concat(F.coalesce("first_name", F.lit("")), F.lit(" "), F.coalesce("last_name", F.lit("")))
+    seconds = F.unix_micros(moment) - F.unix_micros("due_at")
+    return late.join(patrons.select("customer_id", name.alias("name"), "email", "phone"), "customer_id", "left").select(
+        "store_id", "rental_id", "title", "due_at", F.floor(seconds / 86_400_000_000).cast("bigint").alias("days_overdue"),
+        "customer_id", "name", "email", "phone",
+    )

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelshift.plans.derived import DERIVED
 from reelshift.plans.migrate import migrate_all
 from reelshift.plans.mutations import short_film_purge, staff_password_reset, store_opening
 from reelshift.plans.reports import (
@@ -21,7 +22,7 @@ from reelshift.plans.reports import (
     top_titles,
 )
 from reelshift.sources.store import TableStore
-from reelshift.sources.tables import KeyedTargets, Source
+from reelshift.sources.tables import KeyedTargets, Source, tables
 
 # Source tables the suite reads from their migrated targets.
 MIGRATED_SOURCES = {
@@ -50,9 +51,12 @@ def rental_report_suite(spark: SparkSession, source: Source, store: TableStore |
     tables. A store without them is filled by a migration first. Actor ids are UUIDs in
     the targets, so 4c counts the source links.
     """
-    if store is None or not store.has("customer_list"):
-        store = store or TableStore.fresh(spark, "suite")
-        migrate_all(spark, source, store)
+    store = store or TableStore.fresh(spark, "suite")
+    given = tables(spark, source)
+    missing = [t for s, t in MIGRATED_SOURCES.items() if given.has(s) and not store.is_filled(t)]
+    missing += [t for t in DERIVED if not store.is_filled(t)]
+    if missing:
+        migrate_all(spark, source, store, only=missing)
     src = KeyedTargets(spark, source, store, MIGRATED_SOURCES)
     reports = [
         ("4a inventory_count", inventory_count(spark, src)),

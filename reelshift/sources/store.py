@@ -53,13 +53,21 @@ def is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file; fails if it exists, so two writers cannot both win."""
+    """Create a small file, whole or not at all; fails if it exists.
+
+    The text goes to a temporary name first, so a writer stopped half-way leaves no
+    part of it under the real one.
+    """
     fs, p = hadoop_path(spark, path)
-    out = fs.create(p, False)
+    draft = p.getParent().suffix(f"/.{p.getName()}-{uuid.uuid4().hex}.tmp")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(p) or not fs.rename(draft, p):
+        fs.delete(draft, False)
+        raise FileExistsError(f"{path} already exists")
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:
@@ -207,6 +215,10 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(entry["path"])
 
+    def is_filled(self, name: str) -> bool:
+        """True for a table that has been written, not just created."""
+        return self.has(name) and not self.is_empty_table(name)
+
     def is_empty_table(self, name: str) -> bool:
         """True for a table created empty and never written since."""
         return self._entry(name)["path"] is None

@@ -14,10 +14,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reelshift.schema import SOURCES
-from reelshift.sources.store import hadoop_path, path_exists
+from reelshift.sources.store import path_exists
 
 Source = str | Mapping[str, DataFrame]
 
@@ -56,32 +55,8 @@ def conform(df: DataFrame, columns: Sequence[tuple[str, str]], what: str = "sour
     )
 
 
-# Footer schemas of Parquet datasets already read, by (path, modification time, size):
-# inferring a schema launches a Spark job, so a dataset read again skips it.
-_SCHEMAS: dict[tuple[str, int, int], StructType] = {}
-
-
-def _stamp(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
-    fs, p = hadoop_path(spark, path)
-    if not fs.exists(p):
-        return None
-    st = fs.getFileStatus(p)
-    return (path, int(st.getModificationTime()), int(st.getLen()))
-
-
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet dataset, with its footer schema inferred once per version of the files."""
-    stamp = _stamp(spark, path)
-    if stamp is not None and stamp in _SCHEMAS:
-        return spark.read.schema(_SCHEMAS[stamp]).parquet(path)
-    df = spark.read.parquet(path)
-    if stamp is not None:
-        _SCHEMAS[stamp] = df.schema
-    return df
-
-
 def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_parquet(spark, f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 class Tables:
@@ -195,6 +170,8 @@ def extract(
         if partition_column:
             if table is None:
                 raise ValueError("a partitioned JDBC read needs a table, not a query")
+            if lower_bound is None or upper_bound is None:
+                raise ValueError("a partitioned JDBC read needs lower_bound and upper_bound")
             reader = (
                 reader.option("partitionColumn", partition_column)
                 .option("lowerBound", str(lower_bound))

@@ -79,7 +79,7 @@ def keyed_load_stream(
     resumes where the last run stopped. Returns the keyed table.
     """
     store = store or TableStore.fresh(spark, "rental-stream")
-    name, key = "rental", list(RENTAL.key)
+    name, key = "rental_stream", list(RENTAL.key)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.stream_batch(name):
@@ -91,8 +91,7 @@ def keyed_load_stream(
         store.publish({name: store.stage(name, merged, key)}, stream=(name, batch_id))
 
     _run(rental_stream(spark, folder, max_files_per_trigger), apply, f"{store.root}/_streams/{name}")
-    if not store.has(name):
-        store.create(name, RENTAL.ddl, key)
+    store.create(name, RENTAL.ddl, key)
     return store.read(name)
 
 
@@ -126,7 +125,8 @@ def title_rental_counts_stream(
         if batch_id <= store.stream_batch(counts):
             return
         incoming = latest_by_aggregate(batch.select("rental_id", "inventory_id", "last_update"), key, "last_update")
-        if store.has(versions):
+        ours = store.stream_batch(counts) >= 0  # counts that a migration stored are not this stream's
+        if ours:
             current = store.read(versions)
             touched = current.join(incoming.select(*key), key, "left_semi")
             old = touched.select(
@@ -144,7 +144,7 @@ def title_rental_counts_stream(
         )
         per_copy = plus.unionByName(minus).groupBy("inventory_id").agg(F.sum("d").alias("d"))
         delta = per_copy.join(copy_titles, "inventory_id").groupBy("title").agg(F.sum("d").alias("d"))
-        if store.has(counts):
+        if ours:
             merged = store.read(counts).join(delta, "title", "full")
             new_counts = merged.select(
                 "title", (F.coalesce(F.col("rental_count"), F.lit(0)) + F.coalesce(F.col("d"), F.lit(0))).alias("rental_count")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_matches_sql
+from sql_results import assert_matches_sql
 from reelshift.plans import basics, checks, derived, export, migrate, mutations, reports
 from reelshift.streaming import rentals
 

@@ -216,15 +216,15 @@ def test_cascade_terminates_on_a_cycle(spark):
 
 
 def test_unknown_country_fails_and_writes_nothing(spark):
-    src = source(spark, country=[{"country_id": 1, "country": "Xoru"}], city=[], address=[], inventory=[])
+    src = source(spark, country=[{"country_id": 1, "country": "Xoru"}], city=[{"city_id": 1, "city": "b", "country_id": 1}],
+                 address=[{"address_id": 1, "city_id": 1}], inventory=[{"inventory_id": 1, "film_id": 1, "store_id": 1}])
     store = TableStore.fresh(spark, "test-open")
     with pytest.raises(LookupError):
         mutations.store_opening(
             spark, src, country="Nowhere", city_id=9, city="c", address_id=9, address="a", store_id=3,
             manager_staff_id=1, store=store,
         )
-    assert not store.has("store") or store.read("store").count() == 0
-    assert not store.has("city") or store.read("city").count() == 0
+    assert store.names() == []
 
 
 def test_store_opening_moves_every_copy(spark):

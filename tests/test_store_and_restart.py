@@ -69,7 +69,7 @@ def test_create_keeps_existing_data(spark):
 
 
 def test_refresh_after_purge_reflects_the_deletes(spark, sf001):
-    from conftest import assert_matches_sql
+    from sql_results import assert_matches_sql
     from reelshift.plans import derived, mutations
     from reelshift.plans.common import LATEST
 

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from conftest import assert_matches_sql
+from sql_results import assert_matches_sql
 from reelshift.plans import basics, derived
 from reelshift.sources.store import TableStore
 from reelshift.streaming import rentals
