@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelshift.functions.columns import notes_label, strict_full_name
 from reelshift.plans.common import LATEST, keyed, latest_rentals
 from reelshift.sources.store import TableStore, run_concurrently, write_scratch
-from reelshift.sources.tables import Source, Tables, tables
+from reelshift.sources.tables import KeyedTargets, Source, Tables, tables
 
 CUSTOMER_LIST_DDL = (
     "id bigint, name string, address string, postal_code string, phone string, city string,"
@@ -179,13 +179,14 @@ CURRENT_TARGETS = {
 }
 
 
-def with_phones(src: Tables, source: Source, spark: SparkSession) -> dict[str, DataFrame]:
-    """``src`` as a mapping of tables; phones, which the address target drops, come from ``source``."""
-    current = {name: src[name] for name in [*CURRENT_TARGETS, "film_category"] if src.has(name)}
-    if src.is_keyed("address"):
-        phones = keyed(tables(spark, source), "address", ["phone"])
-        current["address"] = src["address"].drop("phone").join(phones, "address_id", "left")
-    return current
+class CurrentTables(KeyedTargets):
+    """Migrated targets, with phones, which the address target drops, from the source."""
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name != "address" or name not in self.targets:
+            return super().__getitem__(name)
+        phones = keyed(tables(self.spark, self.source), "address", ["phone"])
+        return super().__getitem__(name).drop("phone").join(phones, "address_id", "left")
 
 
 def refresh_derived_tables(spark: SparkSession, source: Source, store: TableStore | None = None) -> DataFrame:
@@ -197,9 +198,8 @@ def refresh_derived_tables(spark: SparkSession, source: Source, store: TableStor
     the rebuild. Rebuilding twice gives the same tables.
     """
     from reelshift.plans.migrate import row_counts
-    from reelshift.sources.tables import KeyedTargets
 
     store = store or TableStore.fresh(spark, "derived")
-    current = KeyedTargets(spark, source, store, CURRENT_TARGETS, strict=True)
-    names = write_derived(spark, tables(spark, with_phones(current, source, spark), strict=True), store, replace=True)
+    current = CurrentTables(spark, source, store, CURRENT_TARGETS, strict=True)
+    names = write_derived(spark, current, store, replace=True)
     return row_counts(store, names)
