@@ -159,6 +159,9 @@ def apply_changes(
     with unnamed columns NULL, when ``insert_missing`` is true, and is ignored otherwise
     (the behaviour of a SQL UPDATE). Identical repeated changes count once; two different
     changes for one key, or a NULL key, fail the job.
+
+    The target is only ever the probed side of a join with the changes, so a change set
+    small enough to broadcast leaves it unshuffled.
     """
     key = list(key)
     unknown = [c for c in changes.columns if c not in target.columns]
@@ -169,13 +172,17 @@ def apply_changes(
     ch = changes.select(*[F.col(c).cast(types[c]).alias(c) for c in changes.columns])
     ch = distinct_per_key(reject_null_keys(ch, key, "change"), key, "change")
     ch = ch.select(*key, *[F.col(c).alias(f"_new_{c}") for c in named], F.lit(True).alias("_matched"))
-    joined = target.join(ch, key, "full" if insert_missing else "left")
+    joined = target.join(ch, key, "left")
     out: list[Column] = []
     for c in target.columns:
-        if c in key:
-            out.append(F.col(c))
-        elif c in named:
+        if c in named:
             out.append(F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
         else:
             out.append(F.col(c))
-    return joined.select(*out)
+    changed = joined.select(*out)
+    if not insert_missing:
+        return changed
+    held = target.select(*key).join(ch.select(*key), key, "left_semi")
+    values = [F.col(c) if c in key else F.col(f"_new_{c}") if c in named else F.lit(None).cast(types[c]) for c in target.columns]
+    added = ch.join(held, key, "left_anti").select(*[v.alias(c) for v, c in zip(values, target.columns)])
+    return changed.unionByName(added)

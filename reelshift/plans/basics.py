@@ -90,9 +90,9 @@ def join_inner(spark: SparkSession, source: Source) -> DataFrame:
     rentals = latest_rentals(src, ["inventory_id"])
     copies = keyed(src, "inventory", ["film_id"])
     films = keyed(src, "film", ["title"])
-    return rentals.join(copies, "inventory_id").join(films, "film_id").select(
-        "rental_id", "inventory_id", "film_id", "title"
-    )
+    # Copies meet films first, so a popular film gathers its copies in one task, not all its rentals.
+    titled = copies.join(films, "film_id")
+    return rentals.join(titled, "inventory_id").select("rental_id", "inventory_id", "film_id", "title")
 
 
 JOIN_LEFT_SQL = f"""

@@ -21,6 +21,7 @@ from reelshift.plans.migrate import MIGRATE_SQL, MIGRATION_ORDER, TARGETS, conve
 from reelshift.plans.mutations import relocate_inventory, store_ids
 from reelshift.plans.reports import top_renters, top_renters_source
 from reelshift.schema import EDGES, SOURCES, Edge
+from reelshift.session import fresh_folder
 from reelshift.sources.store import TableStore, run_concurrently, write_scratch
 from reelshift.sources.tables import Source, Tables, tables
 
@@ -95,63 +96,67 @@ def orphan_rentals(spark: SparkSession, source: Source) -> DataFrame:
 # -- key validation -----------------------------------------------------------------------
 
 
-def _key_stats(src: Tables, name: str, scratch: str) -> tuple[DataFrame, DataFrame]:
-    """(counts rows, quarantined rows) for one source table.
+def _rows_by_key(src: Tables, name: str, scratch: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(rows per key, different rows of repeated keys, different rows with a NULL in the key).
 
-    The one heavy step is grouping by every column (exact repeats); its result is then
-    narrowed to one row per non-NULL key with its number of distinct rows, written to
-    ``scratch``, and both the counts and the conflicting keys are read from that narrow
-    table. The raw table is scanned again only for cheap counts and the quarantine.
+    Rows are first counted per key, which shuffles key columns only. Whole rows are
+    compared just for the keys that occur more than once and for those with a NULL;
+    ``_copies`` says how often each occurs.
     """
-    spec = SOURCES[name]
-    df = src[name]
-    key = list(spec.key)
+    df, key = src[name], list(SOURCES[name].key)
     null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = write_scratch(
-        src.spark,
-        distinct_rows.filter(~null_key).groupBy(*key).agg(F.count(F.lit(1)).alias("_versions")),
-        f"{scratch}/{name}",
-    )
-    raw = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(null_key, True)).alias("null_key_rows"),
-    )
-    null_key_distinct = df.filter(null_key).distinct().agg(F.count(F.lit(1)).alias("n"))
+    count = F.count(F.lit(1))
+    per_key = df.filter(~null_key).groupBy(*key).agg(count.alias("_rows"))
+    per_key = write_scratch(src.spark, per_key, f"{scratch}/{name}-keys")
+    repeated = per_key.filter(F.col("_rows") > 1).select(*key)
+    variants = df.join(repeated, key, "left_semi").groupBy(*df.columns).agg(count.alias("_copies"))
+    variants = write_scratch(src.spark, variants, f"{scratch}/{name}-variants")
+    return per_key, variants, df.filter(null_key).groupBy(*df.columns).agg(count.alias("_copies"))
+
+
+def _conflicting(name: str, variants: DataFrame) -> DataFrame:
+    """The rows of keys with two or more different rows; none in rental, where the newest version counts."""
+    key = list(SOURCES[name].key)
+    if name == "rental":
+        return variants.limit(0)
+    clashes = variants.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(*key)
+    return variants.join(clashes, key, "left_semi")
+
+
+def _key_stats(src: Tables, name: str, scratch: str) -> tuple[DataFrame, DataFrame]:
+    """(counts rows, quarantined rows) for one source table."""
+    key = list(SOURCES[name].key)
+    per_key, variants, unnamed = _rows_by_key(src, name, scratch)
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
     keys = per_key.agg(
         F.count(F.lit(1)).alias("distinct_keys"),
-        F.count(F.when(F.col("_versions") > 1, True)).alias("conflict_keys"),
-        F.coalesce(F.sum("_versions"), F.lit(0)).alias("distinct_rows"),
+        total("_rows").alias("rows"),
+        total(F.when(F.col("_rows") > 1, F.col("_rows"))).alias("compared"),
+    )
+    nulls = unnamed.agg(total("_copies").alias("rows"), F.count(F.lit(1)).alias("different"))
+    clashes = variants.groupBy(*key).agg(F.count(F.lit(1)).alias("_versions")).agg(
+        F.count(F.when(F.col("_versions") > 1, True)).alias("conflict_keys"), total("_versions").alias("different")
     )
     metrics = [
-        (raw, "rows", F.col("rows")),
-        (raw, "null_key_rows", F.col("null_key_rows")),
-        (raw, "repeated_rows", F.col("rows")),
-        (keys, "repeated_rows", -F.col("distinct_rows")),
-        (null_key_distinct, "repeated_rows", -F.col("n")),
-        (keys, "distinct_keys", F.col("distinct_keys")),
-        (keys, "conflict_keys", F.col("conflict_keys")),
+        (keys, {"rows": F.col("rows"), "distinct_keys": F.col("distinct_keys"), "repeated_rows": F.col("compared")}),
+        (nulls, {"rows": F.col("rows"), "null_key_rows": F.col("rows"), "repeated_rows": F.col("rows") - F.col("different")}),
+        (clashes, {"conflict_keys": F.col("conflict_keys"), "repeated_rows": -F.col("different")}),
     ]
     row = reduce(
         DataFrame.unionByName,
         [
-            frame.select(F.lit(name).alias("table_name"), value.cast("bigint").alias("v"), F.lit(m).alias("m"))
-            for frame, m, value in metrics
+            frame.select(F.lit(name).alias("table_name"), *[values.get(m, F.lit(0)).cast("bigint").alias(m) for m in KEY_CHECK_METRICS])
+            for frame, values in metrics
         ],
     )
-    # Quarantine: NULL-key rows always; other conflicting keys unless versions resolve them.
-    quarantine = df.filter(null_key)
-    if name != "rental":
-        conflicting = per_key.filter(F.col("_versions") > 1).select(*key)
-        quarantine = quarantine.unionByName(df.join(conflicting, key, "left_semi"))
-    return row, quarantine.dropDuplicates()
+    return row, unnamed.unionByName(_conflicting(name, variants)).drop("_copies")
 
 
 KEY_CHECK_METRICS = ["rows", "distinct_keys", "null_key_rows", "repeated_rows", "conflict_keys"]
 
 
 def key_check(spark: SparkSession, source: Source, store: TableStore | None = None) -> DataFrame:
-    """Validate every source table's primary key before loading.
+    """Validate the primary key of every table of the migration before loading.
 
     Per table: input rows, distinct non-NULL keys, rows with a NULL key, exact repeats
     (rows minus distinct rows) and keys carrying two or more different rows. Rows with a
@@ -160,13 +165,12 @@ def key_check(spark: SparkSession, source: Source, store: TableStore | None = No
     """
     store = store or TableStore.fresh(spark, "key-check")
     src = tables(spark, source)
-    names = [n for n in SOURCES if src.has(n)]
+    names = [n for n in SOURCES if src.has(n) and not SOURCES[n].optional]
     scratch = f"{store.root}/_work/keys-{uuid.uuid4().hex}"
     stats = run_concurrently(spark, {n: (lambda n=n: _key_stats(src, n, scratch)) for n in names})
     store.write_together({f"{n}_quarantine": (stats[n][1], []) for n in names})
-    long = reduce(DataFrame.unionByName, [stats[n][0] for n in names])
-    wide = long.groupBy("table_name").pivot("m", KEY_CHECK_METRICS).agg(F.sum("v"))
-    return wide.select("table_name", *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in KEY_CHECK_METRICS])
+    parts = reduce(DataFrame.unionByName, [stats[n][0] for n in names])
+    return parts.groupBy("table_name").agg(*[F.sum(m).alias(m) for m in KEY_CHECK_METRICS])
 
 
 KEY_CHECK_SQL = " UNION ALL ".join(
@@ -184,13 +188,42 @@ KEY_CHECK_SQL = " UNION ALL ".join(
 )
 
 
+def key_check_quarantine(spark: SparkSession, source: Source, store: TableStore | None = None) -> DataFrame:
+    """Set aside every row whose key is unusable, of all tables the source has, for repair.
+
+    Returns and writes one row per different quarantined row: its table, key, reason
+    (``null_key`` or ``conflicting_rows``), how often it occurs, and its content as JSON.
+    """
+    store = store or TableStore.fresh(spark, "quarantine")
+    src = tables(spark, source)
+    scratch = f"{store.root}/_work/quarantine-{uuid.uuid4().hex}"
+
+    def rows(name: str) -> DataFrame:
+        _, variants, unnamed = _rows_by_key(src, name, scratch)
+        key_value = F.concat_ws(",", *[F.coalesce(F.col(k).cast("string"), F.lit("NULL")) for k in SOURCES[name].key])
+        content = F.to_json(F.struct(*src[name].columns), {"ignoreNullFields": "false"})
+        found = [(unnamed, "null_key"), (_conflicting(name, variants), "conflicting_rows")]
+        return reduce(
+            DataFrame.unionByName,
+            [
+                df.select(
+                    F.lit(name).alias("table_name"), key_value.alias("key_value"), F.lit(reason).alias("reason"),
+                    F.col("_copies").alias("copies"), content.alias("row_data"),
+                )
+                for df, reason in found
+            ],
+        )
+
+    parts = run_concurrently(spark, {n: (lambda n=n: rows(n)) for n in SOURCES if src.has(n)})
+    return store.write("quarantined_rows", reduce(DataFrame.unionByName, parts.values()), [])
+
+
 # -- orphan scan --------------------------------------------------------------------------
 
 
-def _edge_counts(src: Tables, child: DataFrame, e: Edge) -> DataFrame:
+def _edge_counts(child: DataFrame, parent: DataFrame, e: Edge) -> DataFrame:
     per_ref = child.groupBy(e.column).agg(F.count(F.lit(1)).alias("_n"))
-    parent_keys = keyed(src, e.parent, []).select(F.col(e.parent_key).alias(e.column))
-    parents = parent_keys.withColumn("_found", F.lit(True))
+    parents = parent.select(F.col(e.parent_key).alias(e.column), F.lit(True).alias("_found"))
     flagged = per_ref.join(parents, e.column, "left")
     ref = F.col(e.column)
     return flagged.agg(
@@ -205,21 +238,21 @@ def _edge_counts(src: Tables, child: DataFrame, e: Edge) -> DataFrame:
 def orphan_scan(spark: SparkSession, source: Source) -> DataFrame:
     """Per parent-child edge: child keys with a reference, those naming no parent, and NULL references.
 
-    Each child table is collapsed to one row per key once, with all of its reference
-    columns, and every edge of that child reads the same collapsed rows, so within the
-    one query Spark shuffles each child table once however many edges leave it. Child
-    rows are then counted per referenced value before meeting the parent keys.
+    Rental and payment, which hold several rows per key, are collapsed once with all of
+    their reference columns and written as narrow tables, which every edge then reads.
+    Child rows are counted per referenced value before meeting the parent keys.
     """
     src = tables(spark, source)
     edges = [e for e in EDGES if src.has(e.child) and src.has(e.parent)]
     refs: dict[str, list[str]] = {}
     for e in edges:
-        if e.column not in SOURCES[e.child].key:
-            refs.setdefault(e.child, []).append(e.column)
-        else:
-            refs.setdefault(e.child, [])
-    children = {c: keyed(src, c, cols) for c, cols in refs.items()}
-    return reduce(DataFrame.unionByName, [_edge_counts(src, children[e.child], e) for e in edges])
+        refs.setdefault(e.parent, [])
+        refs.setdefault(e.child, []).append(e.column)
+    once = {n: keyed(src, n, columns) for n, columns in refs.items()}
+    scratch = fresh_folder(spark, "orphan-scan")
+    repeated = [n for n in once if not SOURCES[n].unique]
+    once |= run_concurrently(spark, {n: (lambda n=n: write_scratch(spark, once[n], f"{scratch}/{n}")) for n in repeated})
+    return reduce(DataFrame.unionByName, [_edge_counts(once[e.child], once[e.parent], e) for e in edges])
 
 
 def _orphan_scan_sql() -> str:

@@ -163,7 +163,7 @@ TARGETS: dict[str, Target] = {
     ]
 }
 
-# Migration order; the store table is optional in the source.
+# The tables a full migration writes. The store table, which some extracts lack, has a migration of its own.
 MIGRATION_ORDER = [
     "film",
     "inventory",
@@ -176,7 +176,6 @@ MIGRATION_ORDER = [
     "city",
     "country",
     "address",
-    "store",
 ]
 
 
@@ -201,7 +200,7 @@ def create_tables(store: TableStore, names: Iterable[str] | None = None) -> list
     Returns the tables that were created now.
     """
     specs = {}
-    for name in names or [*MIGRATION_ORDER, *DERIVED]:
+    for name in names or [*TARGETS, *DERIVED]:
         specs[name] = (TARGETS[name].ddl, TARGETS[name].key) if name in TARGETS else DERIVED[name]
     return store.create_many(specs)
 
@@ -213,7 +212,7 @@ def create_target_tables(spark: SparkSession, source: Source, store: TableStore
     """
     store = store or TableStore.fresh(spark, "create-tables")
     create_tables(store)
-    names = [*MIGRATION_ORDER, *DERIVED]
+    names = [*TARGETS, *DERIVED]
     rows = [(n, store.key(n), [f"{f.name} {f.dataType.simpleString()}" for f in store.read(n).schema]) for n in names]
     specs = spark.createDataFrame(rows, "table_name string, key_columns array<string>, columns array<string>")
     return specs.join(row_counts(store, names), "table_name")
@@ -240,9 +239,8 @@ def migrate_all(
 ) -> DataFrame:
     """Migrate every source table and build the derived tables; returns (table_name, row_count).
 
-    Targets without a source table (the store table in extracts that carry store ids only)
-    are created empty and not reported, nor are targets that this run has yet to write. ``only`` limits the run to some targets, which is
-    how a run is split into stages.
+    The store table is created empty and not reported, nor are targets that this run has
+    yet to write. ``only`` limits the run to some targets, which is how a run is split into stages.
     """
     if mode not in ("upsert", "replace"):
         raise ValueError("mode is 'upsert' or 'replace'")
@@ -314,6 +312,7 @@ migrate_customer = _one("customer")
 migrate_city = _one("city")
 migrate_country = _one("country")
 migrate_address = _one("address")
+migrate_store = _one("store")
 
 
 def uuid_sql(column: str) -> str:
@@ -339,6 +338,11 @@ MIGRATE_SQL = {
     "address": f"SELECT address_id, address, district, city_id, postal_code FROM {LATEST['address']}",
 }
 
+MIGRATE_STORE_SQL = """
+SELECT store_id, manager_staff_id, address_id FROM store
+QUALIFY row_number() OVER (PARTITION BY store_id ORDER BY last_update DESC, manager_staff_id DESC, address_id DESC) = 1
+"""
+
 DERIVED_SQL = {
     "customer_list": CUSTOMER_LIST_SQL,
     "film_rental_count_by_title": TITLE_COUNTS_SQL,

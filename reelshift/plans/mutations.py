@@ -21,7 +21,7 @@ from reelshift.operators.keyed import apply_changes
 from reelshift.plans.common import LATEST, keyed
 from reelshift.plans.migrate import TARGETS, converted, create_tables, migrate_table
 from reelshift.schema import PURGE_EDGES, PURGE_EDGES_WITH_PAYMENTS, SOURCES, Edge
-from reelshift.sources.store import TableStore, run_concurrently
+from reelshift.sources.store import TableStore, run_concurrently, write_scratch
 from reelshift.sources.tables import Source, tables
 
 
@@ -314,7 +314,10 @@ def cascade_delete_edges(
     store = store or TableStore.fresh(spark, "cascade-edges")
     src = tables(spark, source, strict=True)
     names = list(dict.fromkeys(["film", "inventory", "rental", "payment", *[e.child for e in edges]]))
-    frames = {n: keyed(src, n) for n in names}
+    scratch = f"{store.root}/_work/once-{uuid.uuid4().hex}"
+    # Finding the doomed keys and writing the kept rows both read these, each collapsed once.
+    once = {n: (lambda n=n: write_scratch(spark, keyed(src, n), f"{scratch}/{n}")) for n in names}
+    frames = run_concurrently(spark, once)
     keys = {n: list(SOURCES[n].key) for n in names}
     doomed, kept = _purge(spark, frames, keys, bound, edges, store, suffix="_kept")
     counts = []

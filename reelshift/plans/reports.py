@@ -478,3 +478,27 @@ def overdue_rentals_as_of(spark: SparkSession, source: Source, as_of: str = "202
         "store_id", "rental_id", "title", "due_at", F.floor(seconds / 86_400_000_000).cast("bigint").alias("days_overdue"),
         "customer_id", "name", "email", "phone",
     )
+
+
+UNDERPAID_RENTALS_SQL = f"""
+SELECT r.rental_id, r.customer_id, i.store_id, f.rental_rate AS rate, coalesce(p.paid, 0) AS paid, f.rental_rate - coalesce(p.paid, 0) AS owed
+FROM {LATEST['rental']} r JOIN {LATEST['inventory']} i USING (inventory_id) JOIN {LATEST['film']} f USING (film_id)
+LEFT JOIN (SELECT rental_id, sum(amount) AS paid FROM {LATEST['payment']} GROUP BY rental_id) p ON p.rental_id = r.rental_id
+WHERE coalesce(p.paid, 0) < f.rental_rate
+"""
+
+
+def underpaid_rentals(spark: SparkSession, source: Source) -> DataFrame:
+    """Rentals whose payments don't cover the film's rental rate, with the amount still owed.
+
+    Each rental and payment counts once. Rentals without a known copy and film have no rate
+    and are left out. Migrated payments no longer name their rental, so this reads the source.
+    """
+    src = tables(spark, source)
+    money = "decimal(18,2)"
+    rates = keyed(src, "inventory", ["store_id", "film_id"]).join(keyed(src, "film", ["rental_rate"]), "film_id")
+    rates = rates.select("inventory_id", "store_id", F.col("rental_rate").cast(money).alias("rate"))
+    paid = payment_totals(src, "rental_id").select("rental_id", F.col("total").cast(money).alias("total"))
+    rentals = latest_rentals(src, ["inventory_id", "customer_id"]).join(rates, "inventory_id").join(paid, "rental_id", "left")
+    rows = rentals.withColumn("paid", F.coalesce("total", F.lit(0).cast(money))).filter("paid < rate")
+    return rows.select("rental_id", "customer_id", "store_id", "rate", "paid", (F.col("rate") - F.col("paid")).cast(money).alias("owed"))

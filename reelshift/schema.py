@@ -110,6 +110,16 @@ SOURCES: dict[str, TableSpec] = {
             optional=True,
             unique=False,
         ),
+        # Payment lines as the tills sent them, not yet checked.
+        _spec(
+            "till_payment",
+            "store_id bigint, payment_id bigint, customer_id bigint, staff_id bigint, rental_id bigint,"
+            " amount decimal(5,2), payment_date timestamp",
+            ["payment_id"],
+            order=None,
+            optional=True,
+            unique=False,
+        ),
     ]
 }
 

@@ -22,6 +22,7 @@ TABLES = [
     "staff",
     "actor",
     "film_actor",
+    "store",
 ]
 
 

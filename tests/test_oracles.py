@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from sql_results import assert_matches_sql
-from reelshift.plans import basics, checks, derived, export, migrate, mutations, reports
+from reelshift.plans import basics, checks, derived, export, migrate, mutations, reports, search
 from reelshift.streaming import rentals
 
 CASES = {
@@ -75,6 +75,10 @@ CASES = {
     "orphan_scan": (checks.orphan_scan, checks.ORPHAN_SCAN_SQL),
     "migration_reconcile": (checks.migration_reconcile, checks.MIGRATION_RECONCILE_SQL),
     "reconcile": (checks.reconcile_top_renters, checks.RECONCILE_SQL),
+    "migrate_store": (migrate.migrate_store, migrate.MIGRATE_STORE_SQL),
+    "underpaid_rentals": (reports.underpaid_rentals, reports.UNDERPAID_RENTALS_SQL),
+    "overdue_rentals_as_of": (reports.overdue_rentals_as_of, reports.OVERDUE_AS_OF_SQL),
+    "film_search_index": (search.film_search_index, search.FILM_SEARCH_INDEX_SQL),
     "format_export": (export.format_export, export.FORMAT_EXPORT_SQL),
     "keyed_load_stream": (rentals.keyed_load_stream, basics.KEYED_LOAD_SQL),
     "title_rental_counts_stream": (rentals.title_rental_counts_stream, derived.TITLE_COUNTS_SQL),
