@@ -37,6 +37,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+#: The most changes that are broadcast to the table they change.
+BROADCAST_ROWS = 10_000
+
 _FIXED = (
     BooleanType,
     ByteType,
@@ -160,8 +163,8 @@ def apply_changes(
     (the behaviour of a SQL UPDATE). Identical repeated changes count once; two different
     changes for one key, or a NULL key, fail the job.
 
-    The target is only ever the probed side of a join with the changes, so a change set
-    small enough to broadcast leaves it unshuffled.
+    Up to ``BROADCAST_ROWS`` changes, which are counted first, travel to the target's rows,
+    so a small change set leaves the target unshuffled. More are joined as Spark sees fit.
     """
     key = list(key)
     unknown = [c for c in changes.columns if c not in target.columns]
@@ -172,7 +175,9 @@ def apply_changes(
     ch = changes.select(*[F.col(c).cast(types[c]).alias(c) for c in changes.columns])
     ch = distinct_per_key(reject_null_keys(ch, key, "change"), key, "change")
     ch = ch.select(*key, *[F.col(c).alias(f"_new_{c}") for c in named], F.lit(True).alias("_matched"))
-    joined = target.join(ch, key, "left")
+    few = changes.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    sent = F.broadcast if few else lambda df: df
+    joined = target.join(sent(ch), key, "left")
     out: list[Column] = []
     for c in target.columns:
         if c in named:
@@ -182,7 +187,7 @@ def apply_changes(
     changed = joined.select(*out)
     if not insert_missing:
         return changed
-    held = target.select(*key).join(ch.select(*key), key, "left_semi")
+    held = target.select(*key).join(sent(ch.select(*key)), key, "left_semi")
     values = [F.col(c) if c in key else F.col(f"_new_{c}") if c in named else F.lit(None).cast(types[c]) for c in target.columns]
-    added = ch.join(held, key, "left_anti").select(*[v.alias(c) for v, c in zip(values, target.columns)])
+    added = ch.join(sent(held), key, "left_anti").select(*[v.alias(c) for v, c in zip(values, target.columns)])
     return changed.unionByName(added)
