@@ -43,12 +43,12 @@ def test_keyed_stream_equals_batch_load_after_a_restart(spark, sf0001):
     for f in files[:3]:
         shutil.copy(f, stream_dir / f.name)
     rentals.keyed_load_stream(spark, folder, store, max_files_per_trigger=1)
-    first_batch = store.stream_batch("rental")
+    first_batch = store.stream_batch("rental_stream")
     assert first_batch >= 0
     for f in files[3:]:
         shutil.copy(f, stream_dir / f.name)
     result = rentals.keyed_load_stream(spark, folder, store, max_files_per_trigger=2)
-    assert store.stream_batch("rental") > first_batch
+    assert store.stream_batch("rental_stream") > first_batch
     assert_matches_sql(result, sf0001, basics.KEYED_LOAD_SQL)
 
 
