@@ -33,16 +33,20 @@ def learn_dictionaries(
     The sample is bounded: ``snippets`` random stretches of ``snippet_chars`` characters per
     language, from random documents with a language and a text. Random by a hash of the
     row, so the same table always gives the same dictionaries. The row limit per language
-    applies before the shuffle, so a language with most of the rows costs no more.
+    applies before the shuffle and again in parts of a language, so a language with most of the
+    rows is no burden to one task.
     """
     pick = F.xxhash64("text", F.lit("sample"))
     start = F.pmod(F.xxhash64("text", F.lit("start")), F.greatest(F.length("text") - snippet_chars, F.lit(1)))
     drawn = (
         labelled.filter("lang IS NOT NULL AND text IS NOT NULL")
         .select("lang", pick.alias("pick"), F.col("text").substr(start.cast("int") + 1, F.lit(snippet_chars)).alias("snippet"))
-        .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("pick", "snippet")))
-        .filter(F.col("n") <= snippets)
+        .withColumn("part", F.pmod("pick", F.lit(64)))
     )
+    # Ranked in 64 parts first: a language's final ranking then meets at most 64 * snippets rows.
+    for groups in (["lang", "part"], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*groups).orderBy("pick", "snippet"))
+        drawn = drawn.withColumn("n", rank).filter(F.col("n") <= snippets)
     found: dict[str, list[bytes]] = {}
     for row in drawn.orderBy("lang", "n").collect():
         if sample := letters(row.snippet):
