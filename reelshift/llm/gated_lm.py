@@ -3,13 +3,14 @@
 A word's probability has two factors: that of its class, and that of the word within the
 class. The most frequent words have classes of their own, in which the network also predicts
 the word. All other words fall into classes by their ending, in which corpus counts decide,
-with one share left for words never seen. So every text has a proper probability, and the
-counts cover the whole corpus although the network learns from a bounded sample.
+with one share left for words never seen. So every text has a proper probability. Both the
+counts and the network learn from the whole corpus.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -20,12 +21,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelshift.llm.common import fold, hash_sample, map_batches, read_table, saved
+from reelshift.llm.common import fold, map_batches, read_table, saved
 
 FREQUENT, PER_CLASS, ENDINGS = 4096, 64, 64
 CLASSES = FREQUENT // PER_CLASS + ENDINGS
 START = FREQUENT + ENDINGS  # what precedes a text
 END = ""  # the token that ends a text; no word is empty
+ROUNDS = 4  # how often the weights of all training tasks are averaged
 
 
 def words(text: str | None) -> list[str]:
@@ -145,10 +147,18 @@ def windows(net: GatedNetwork, tokens: np.ndarray, owner: np.ndarray, length: in
         yield at, running[at : at + length], states, details
 
 
-def train(net: GatedNetwork, texts: list[np.ndarray], lanes: int = 48, length: int = 24, rate: float = 0.08) -> None:
-    """Truncated backpropagation through windows of ``length`` tokens, with Adagrad."""
+def no_past(net: GatedNetwork) -> list[np.ndarray]:
+    """Adagrad's squared gradients before any training."""
+    return [np.full_like(a, 1e-3) for a in net.arrays()]
+
+
+def train(net: GatedNetwork, texts: list[np.ndarray], lanes: int = 48, length: int = 24, rate: float = 0.08, past: list[np.ndarray] | None = None) -> None:
+    """Truncated backpropagation through windows of ``length`` tokens, with Adagrad.
+
+    ``past`` holds the squared gradients of earlier training and is added to.
+    """
     tokens, owner = lay_out(texts, lanes)
-    past = [np.full_like(a, 1e-3) for a in net.arrays()]
+    past = past or no_past(net)
     for at, running, states, details in windows(net, tokens, owner, length):
         targets = np.concatenate([tokens[at + i, :n] for i, n in enumerate(running)])
         _, (to_state, *out) = net.predict(np.concatenate(states), targets, learn=True)
@@ -212,11 +222,57 @@ def most_frequent(counts: DataFrame, most: int) -> list[tuple[str, int]]:
     return sorted(((r.word, r.n) for r in found), key=lambda r: (-r[1], r[0]))
 
 
-def score_texts(docs: DataFrame, training: DataFrame, size: int = 16, sample: int = 4000, trainers: int = 8, known: int = 100_000) -> DataFrame:
+def train_on_all(net: GatedNetwork, lines: DataFrame, trainers: int, rounds: int = ROUNDS, pieces: int = 64, at_once: int = 256) -> tuple[GatedNetwork, int]:
+    """The network after learning from every row of ``lines`` (draw, tokens) once, and the number of tokens learned.
+
+    Each round deals its share of the texts to ``trainers`` tasks, which all start from the
+    same weights; the next round starts from their average. Models are averaged piece by
+    piece, at most about ``at_once`` of them in a task, so the driver receives one model.
+    """
+    context, learned = lines.sparkSession.sparkContext, 0
+    state = net.arrays() + no_past(net)
+    ends = np.cumsum([a.size for a in state])[:-1]
+    fields = "piece int, trainer int, tokens long, weights binary"
+
+    def average(models: pd.DataFrame) -> pd.DataFrame:
+        tokens = int(models["tokens"].sum())
+        mean = sum(np.frombuffer(w, np.float32) * np.float32(n / tokens) for w, n in zip(models["weights"], models["tokens"]))
+        return pd.DataFrame({"piece": models["piece"][:1], "trainer": models["trainer"][:1], "tokens": tokens, "weights": [mean.tobytes()]})
+
+    for number in range(rounds):
+        shared = context.broadcast(state)
+
+        def learn(dealt: pd.DataFrame) -> pd.DataFrame:
+            texts = [np.frombuffer(line, np.uint16).astype(np.int32) for line in dealt.sort_values("draw")["tokens"]]
+            arrays = [a.copy() for a in shared.value]
+            half = len(arrays) // 2
+            train(GatedNetwork(*arrays[:half]), texts, past=arrays[half:])
+            parts = np.array_split(np.concatenate([a.ravel() for a in arrays]), pieces)
+            return pd.DataFrame({
+                "piece": range(pieces), "trainer": dealt["trainer"].iloc[0], "tokens": sum(map(len, texts)), "weights": [part.tobytes() for part in parts],
+            })
+
+        own = F.pmod(F.xxhash64("draw"), F.lit(trainers)).cast("int")
+        dealt = lines.filter(F.pmod("draw", F.lit(rounds)) == number).withColumn("trainer", own)
+        dealt = dealt.repartitionByRange(trainers, "trainer")  # by range, so that each task has one trainer
+        models, left = dealt.groupBy("trainer").applyInPandas(learn, fields), trainers
+        while True:
+            left = math.ceil(left / at_once)
+            models = models.withColumn("trainer", F.pmod("trainer", F.lit(left))).groupBy("piece", "trainer").applyInPandas(average, fields)
+            if left == 1:
+                break
+        if found := sorted(models.collect(), key=lambda r: r.piece):
+            flat = np.concatenate([np.frombuffer(r.weights, np.float32) for r in found])
+            state = [part.reshape(a.shape) for part, a in zip(np.split(flat, ends), state)]
+            learned += found[0].tokens
+    return GatedNetwork(*state[: len(state) // 2]), learned
+
+
+def score_texts(docs: DataFrame, training: DataFrame, size: int = 16, trainers: int = 8, share: int = 1_000_000, known: int = 100_000) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every whole text.
 
-    Counts cover all of ``training``. The network learns from about ``sample`` of its
-    documents, drawn by hash, in ``trainers`` tasks whose weights are averaged. The ``known``
+    Counts and network learn from all of ``training``, the network in at least ``trainers``
+    tasks at a time and in more where each would get over ``share`` tokens. The ``known``
     most frequent words are sent to all tasks; the counts of rarer ones are joined. Scores
     are log10 probabilities; ``base_score`` is that of add-one word frequencies. Null texts
     count as empty; with no training documents every word is unseen.
@@ -239,29 +295,22 @@ def score_texts(docs: DataFrame, training: DataFrame, size: int = 16, sample: in
         rare[row.ending] += row.mass
     word_counts = np.array([n + 1.0 for _, n in top[:FREQUENT]] + [1e-6] * (FREQUENT - len(frequent)))
     start = GatedNetwork.fresh(size, np.concatenate([word_counts.reshape(-1, PER_CLASS).sum(1), rare]), word_counts)
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, dict(top), start.arrays()))
-
-    def tokens(text: str | None) -> np.ndarray:
-        return np.array([frequent_id if (frequent_id := shared.value[0].get(w)) is not None else FREQUENT + ending(w) for w in words(text)], np.int32)
-
-    def learn(drawn: pd.DataFrame) -> pd.DataFrame:
-        net = GatedNetwork(*[a.copy() for a in shared.value[2]])
-        texts = [tokens(text) for text in drawn.sort_values("draw")["text"]]
-        train(net, texts)
-        return pd.DataFrame({"texts": [len(texts)], "weights": [[a.tobytes() for a in net.arrays()]]})
-
-    drawn = saved(hash_sample(training.select("doc_id", "text"), "doc_id", sample).withColumn("draw", F.xxhash64("doc_id", "text")), "lm-sample")
-    dealt = drawn.groupBy(F.pmod("draw", F.lit(trainers)).alias("trainer"))
-    trained = dealt.applyInPandas(learn, "texts long, weights array<binary>").collect()  # one model per trainer
-    weights = start.arrays()
-    if trained:
-        shares = np.array([r.texts for r in trained], np.float32) / sum(r.texts for r in trained)
-        weights = [sum(s * np.frombuffer(r.weights[i], np.float32) for s, r in zip(shares, trained)).reshape(a.shape) for i, a in enumerate(weights)]
-    model = docs.sparkSession.sparkContext.broadcast(weights)
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, dict(top)))
+
+    def number_words(batches: Iterator[dict]) -> Iterator[dict]:
+        own = shared.value[0]
+        for batch in batches:
+            lines = [np.array([own[w] if w in own else FREQUENT + ending(w) for w in words(text)], np.uint16) for text in batch["text"]]
+            yield {"draw": batch["draw"], "tokens": [line.tobytes() for line in lines]}
+
+    drawn = training.select(F.xxhash64("doc_id", "text").alias("draw"), "text")
+    lines = saved(map_batches(drawn, number_words, "draw long, tokens binary"), "lm-lines")
+    net, _ = train_on_all(start, lines, max(trainers, math.ceil(total / ROUNDS / share)))
+    model = docs.sparkSession.sparkContext.broadcast(net.arrays())
     log_rare = np.log10(rare)
 
     def score(batches: Iterator[dict]) -> Iterator[dict]:
-        net, (own, seen, _) = GatedNetwork(*model.value), shared.value
+        net, (own, seen) = GatedNetwork(*model.value), shared.value
         for batch in batches:
             ids, n_tokens, n_known, base, fixed, unsure = [], [], [], [], [], []
             for text in batch["text"]:

@@ -150,6 +150,17 @@ def test_language_model_is_a_distribution_and_its_gradient_is_right():
     assert gated_lm.log_likelihoods(net, texts).sum() > before.sum()
 
 
+def test_network_learns_from_every_document_once(spark):
+    draw = np.random.default_rng(7)
+    net = gated_lm.GatedNetwork.fresh(4, np.ones(gated_lm.CLASSES), np.ones(gated_lm.FREQUENT))
+    texts = [np.tile([7, 9, 11], draw.integers(1, 4)) for _ in range(9000)]
+    lines = spark.createDataFrame([(i, t.astype(np.uint16).tobytes()) for i, t in enumerate(texts)], "draw long, tokens binary")
+    trained, learned = gated_lm.train_on_all(net, lines, trainers=5, at_once=2)
+    assert learned == sum(map(len, texts))
+    assert gated_lm.log_likelihoods(trained, texts[:50]).sum() > gated_lm.log_likelihoods(net, texts[:50]).sum() / 2
+    assert gated_lm.train_on_all(net, lines.limit(0), trainers=2)[1] == 0
+
+
 def test_base_score_counts_every_word(spark):
     texts = {1: "The cat the", 2: None, 3: "dog cat rare", 4: "unseen The"}
     docs = spark.createDataFrame([(i, t) for i, t in texts.items()], "doc_id long, text string")
