@@ -4,7 +4,9 @@ Trust spreads forward along links from hosts with allowed pages: what a good sit
 probably good. Distrust spreads backward from hosts with blocked pages: who links to a bad
 site is probably bad. Both are personalised PageRank walks. A third and fourth walk start at
 all pages alike; the share of a host's visits that come from trusted or blocked pages, rather
-than the visits themselves, is compared with a threshold, so large hosts are not judged by size.
+than the visits themselves, counts, so large hosts are not judged by size. A host is judged by
+the share among the visits that its links bring: its own start says nothing about a host
+without rules, and would hide even links that all lead to blocked pages.
 """
 
 from __future__ import annotations
@@ -60,7 +62,10 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def rank_hosts(pages: DataFrame, damping: float = 0.85, rounds: int = 8) -> DataFrame:
-    """(host, trust, distrust), each 0 to 1, from pages with host and ruled columns."""
+    """(host, trust, distrust, leaning) from pages with host and ruled columns.
+
+    Trust and distrust are 0 to 1; ``leaning`` is the distrust less the trust that links alone bring.
+    """
     links = saved(host_links(pages), "host-links")
     share = lambda verdict: (F.sum(F.when(F.col("ruled") == verdict, 1).otherwise(0)) / F.count("*"))
     seeds = pages.filter("host != ''").groupBy("host").agg(share("allow").alias("good"), share("block").alias("bad"))
@@ -73,6 +78,7 @@ def rank_hosts(pages: DataFrame, damping: float = 0.85, rounds: int = 8) -> Data
     fixed = saved(start.join(sent, "host", "left").join(received, "host", "left"), "host-seeds")
     walks = {"trust": "good", "visits": "1.0D", "distrust": "bad", "origins": "1.0D"}
     ranks = fixed.select("*", *[F.expr(seed).alias(walk) for walk, seed in walks.items()])
+    brought = lambda part, whole: F.coalesce(F.try_divide(f"got_{part}", f"got_{whole}"), F.lit(0.0))
     for _ in range(rounds):
         onward = links.join(ranks, links.src == ranks.host).select(
             F.col("dst").alias("reached"), *[(F.col(w) * F.col("n") / F.col("n_out")).alias(w) for w in ("trust", "visits")],
@@ -87,23 +93,24 @@ def rank_hosts(pages: DataFrame, damping: float = 0.85, rounds: int = 8) -> Data
             fixed.join(got, fixed.host == got.reached, "left").select(
                 fixed["*"],
                 *[((1 - damping) * F.expr(seed) + damping * F.coalesce(f"got_{walk}", F.lit(0.0))).alias(walk) for walk, seed in walks.items()],
+                (brought("distrust", "origins") - brought("trust", "visits")).alias("leaning"),
             ),
             "host-ranks",
         )
-    return ranks.select("host", (F.col("trust") / F.col("visits")).alias("trust"), (F.col("distrust") / F.col("origins")).alias("distrust"))
+    return ranks.select("host", (F.col("trust") / F.col("visits")).alias("trust"), (F.col("distrust") / F.col("origins")).alias("distrust"), "leaning")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, threshold: float = 0.5) -> DataFrame:
     """(page_id, host, path, rule, verdict, trust, distrust) of every page.
 
-    A rule's verdict holds; otherwise the url is blocked if its host's distrust exceeds its
-    trust by more than ``threshold``. A null url or one without ``://`` has an empty host and
+    A rule's verdict holds; otherwise the url is blocked if its host's links bring more
+    distrust than trust, by over ``threshold`` of all they bring. A null url or one without ``://`` has an empty host and
     path and is allowed. Null html has no links; repeated rows are judged alike.
     """
     ruled = apply_rules(pages, rules)
     hosts = rank_hosts(ruled.select("host", "html", "ruled"))
     judged = ruled.select("page_id", "host", "path", "rule", "ruled").join(hosts, "host", "left")
-    blocked = F.coalesce(F.col("distrust") - F.col("trust") > threshold, F.lit(False))
+    blocked = F.coalesce(F.col("leaning") > threshold, F.lit(False))
     verdict = F.coalesce("ruled", F.when(blocked, "block").otherwise("allow"))
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")
 

@@ -125,6 +125,17 @@ def test_url_rules_and_odd_urls(spark):
     }
 
 
+def test_hosts_that_link_only_to_blocked_hosts_are_blocked(spark):
+    # Made-up hosts: one links to a blocked host, 20 to the same 20 blocked hosts, one mostly elsewhere.
+    link = lambda *hosts: "".join(f'<a href="http://{h}/">' for h in hosts)
+    bad = [f"bad{i}.net" for i in range(20)]
+    rows = [("alone.info", link("single.net")), ("single.net", None), *[(h, None) for h in bad], *[(f"farm{i}.info", link(*bad)) for i in range(20)]]
+    rows += [("mixed.info", link("bad0.net", "a.info", "b.info", "c.info")), ("a.info", None)]
+    pages = spark.createDataFrame([(i, f"http://{h}/", html) for i, (h, html) in enumerate(rows)], "page_id long, url string, html string")
+    verdicts = {r.host: r.verdict for r in url_trust.judge_urls(pages).collect()}
+    assert {h for h, v in verdicts.items() if v == "allow"} == {"mixed.info", "a.info"}
+
+
 def test_raking_meets_its_targets(spark):
     cells = [(s, lang, t, 100 + 400 * (s == "a")) for s in "abc" for lang in ("en", None) for t in (0, 1)]
     df = spark.createDataFrame(cells, "source string, lang string, topic int, tokens long")
