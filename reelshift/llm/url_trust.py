@@ -44,12 +44,18 @@ def apply_rules(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> D
     return pages.withColumns({"rule": rule, "ruled": ruled})
 
 
-def host_links(pages: DataFrame) -> DataFrame:
-    """(src, dst, n): links between hosts, from absolute links in pages and from each host to its parent domain and back."""
+def host_links(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
+    """(src, dst, n, named, good, bad): links between hosts, from absolute links in pages and from each host to its parent domain and back.
+
+    Of the ``named`` links, those in pages, ``good`` lead to urls that a rule allows and ``bad`` to blocked ones.
+    """
     hrefs = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(r"""(?i)href\s*=\s*["']?((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]+)"""), F.lit(1))
     outward = pages.select(F.col("host").alias("src"), F.explode(F.array_distinct(hrefs)).alias("href"))
-    outward = outward.select("src", host_of(F.when(F.col("href").startswith("//"), F.concat(F.lit("http:"), "href")).otherwise(F.col("href"))).alias("dst"))
-    linked = outward.filter("src != '' AND dst != '' AND src != dst").groupBy("src", "dst").agg(F.count("*").alias("n"))
+    url = F.when(F.col("href").startswith("//"), F.concat(F.lit("http:"), "href")).otherwise(F.col("href"))
+    outward = apply_rules(outward.select("src", url.alias("url")), rules).withColumnRenamed("host", "dst")
+    linked = outward.filter("src != '' AND dst != '' AND src != dst").groupBy("src", "dst").agg(
+        F.count("*").alias("n"), F.count("*").alias("named"), F.count_if(F.col("ruled") == "allow").alias("good"), F.count_if(F.col("ruled") == "block").alias("bad")
+    )
     hosts = pages.select("host").union(linked.select("dst")).filter("host != ''").distinct()
     labels = F.size(F.split("host", r"\."))
     above = F.explode(F.sequence(F.lit(2), labels))
@@ -58,20 +64,24 @@ def host_links(pages: DataFrame) -> DataFrame:
         F.expr("substring_index(host, '.', -(k + 1))").alias("src"),
     ).filter("src != dst").distinct()
     both = chain.select("src", "dst").union(chain.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return linked.union(both.withColumn("n", F.lit(1).cast("long"))).groupBy("src", "dst").agg(F.sum("n").alias("n"))
+    none = F.lit(0).cast("long")
+    both = both.select("src", "dst", F.lit(1).cast("long").alias("n"), none.alias("named"), none.alias("good"), none.alias("bad"))
+    return linked.union(both).groupBy("src", "dst").agg(*[F.sum(c).alias(c) for c in ("n", "named", "good", "bad")])
 
 
-def rank_hosts(pages: DataFrame, damping: float = 0.85, rounds: int = 8) -> DataFrame:
+def rank_hosts(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, damping: float = 0.85, rounds: int = 8) -> DataFrame:
     """(host, trust, distrust, leaning) from pages with host and ruled columns.
 
     Trust and distrust are 0 to 1; ``leaning`` is the distrust less the trust that links alone bring.
+    A host without pages starts from the rules' verdicts on the urls that link to it.
     """
-    links = saved(host_links(pages), "host-links")
+    links = saved(host_links(pages, rules), "host-links")
     share = lambda verdict: (F.sum(F.when(F.col("ruled") == verdict, 1).otherwise(0)) / F.count("*"))
     seeds = pages.filter("host != ''").groupBy("host").agg(share("allow").alias("good"), share("block").alias("bad"))
     every = links.select(F.col("src").alias("host")).union(links.select("dst")).union(seeds.select("host")).distinct()
-    start = every.join(seeds, "host", "left").select(
-        "host", F.coalesce("good", F.lit(0.0)).alias("good"), F.coalesce("bad", F.lit(0.0)).alias("bad")
+    named = links.groupBy(F.col("dst").alias("host")).agg(*[F.try_divide(F.sum(c), F.sum("named")).alias(f"named_{c}") for c in ("good", "bad")])
+    start = every.join(seeds, "host", "left").join(named, "host", "left").select(
+        "host", *[F.coalesce(c, f"named_{c}", F.lit(0.0)).alias(c) for c in ("good", "bad")]
     )
     sent = links.groupBy(F.col("src").alias("host")).agg(F.sum("n").alias("n_out"))
     received = links.groupBy(F.col("dst").alias("host")).agg(F.sum("n").alias("n_in"))
@@ -108,7 +118,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, thres
     path and is allowed. Null html has no links; repeated rows are judged alike.
     """
     ruled = apply_rules(pages, rules)
-    hosts = rank_hosts(ruled.select("host", "html", "ruled"))
+    hosts = rank_hosts(ruled.select("host", "html", "ruled"), rules)
     judged = ruled.select("page_id", "host", "path", "rule", "ruled").join(hosts, "host", "left")
     blocked = F.coalesce(F.col("leaning") > threshold, F.lit(False))
     verdict = F.coalesce("ruled", F.when(blocked, "block").otherwise("allow"))

@@ -136,6 +136,13 @@ def test_hosts_that_link_only_to_blocked_hosts_are_blocked(spark):
     assert {h for h, v in verdicts.items() if v == "allow"} == {"mixed.info", "a.info"}
 
 
+def test_links_to_blocked_hosts_without_pages_count(spark):
+    # Made-up pages; none of the linked hosts has a page of its own.
+    links = {"a.info": "http://unseen.net/x", "b.info": "//example.com/de/1", "c.info": "http://example.org/en/"}
+    pages = spark.createDataFrame([(i, f"http://{h}/", f'<a href="{u}">') for i, (h, u) in enumerate(links.items())], "page_id long, url string, html string")
+    assert {r.host: r.verdict for r in url_trust.judge_urls(pages).collect()} == {"a.info": "block", "b.info": "block", "c.info": "allow"}
+
+
 def test_raking_meets_its_targets(spark):
     cells = [(s, lang, t, 100 + 400 * (s == "a")) for s in "abc" for lang in ("en", None) for t in (0, 1)]
     df = spark.createDataFrame(cells, "source string, lang string, topic int, tokens long")
