@@ -24,6 +24,7 @@ from reelshift.llm.common import fold, map_batches, read_table, saved
 #: Insults that count even where no labelled document shows them.
 BASE_TERMS = ("asshole", "bastard", "bitch", "idiot", "imbecile", "moron", "scumbag", "stupid")
 END = "\n"  # marks a term that is a whole word; other terms are stems, which any ending may follow
+MISSPELT = 0.65  # a misspelt term's share of the weight: one alone marks a text, unless quoted
 WORDS = re.compile(r"[^\W_]+(?:[@$*!'’_-]+[^\W_]+)*")
 OPENED = re.compile(r'["“„«][^"“”„«»\n]*$')
 CLOSED = re.compile(r'^[^"“”„«»\n]*["“”»]')
@@ -47,12 +48,14 @@ class Lexicon:
             node[""] = term
         whole = [t[:-1] for t in self.weights if t[-1] == END and len(t) > 5]
         self.longest = max(map(len, whole), default=0)  # a term, its end mark, less one: one letter more than the term
+        stems = [t for t in self.weights if t[-1] != END and len(t) >= 5]
         self.heads = {t[:3] for t in self.weights}
+        self.middles = {t[3:5] for t in stems}
         self.tails = {t[-2:] for t in whole}
 
     def possible(self, word: str) -> bool:
-        """Quick test: one edit leaves a term's first three or last two characters as they are."""
-        return word[:3] in self.heads or word[-2:] in self.tails
+        """Quick test: one edit leaves a term's first three characters as they are, or a whole word's last two and a stem's next two."""
+        return word[:3] in self.heads or word[-2:] in self.tails or any(word[i : i + 2] in self.middles for i in (2, 3, 4))
 
     def find(self, word: str) -> tuple[str, int] | None:
         """The term that a word is, starts with, or misspells by one edit, and the number of edits."""
@@ -64,7 +67,7 @@ class Lexicon:
             stem = node.get("", stem)
         if stem:
             return stem, 0
-        if not 4 <= len(word) <= self.longest or word in self.innocent:
+        if len(word) < 4 or (len(word) > self.longest and not self.middles) or word in self.innocent:
             return None
         # Each state of the automaton holds the edits to reach every position of the word.
         states = [(self.trie, "", list(range(len(word) + 1)))]
@@ -72,6 +75,8 @@ class Lexicon:
             node, spelled, row = states.pop()
             if END in node and len(spelled) >= 5 and row[-1] <= 1:
                 return spelled + END, row[-1]
+            if "" in node and len(spelled) >= 5 and min(row) <= 1:  # a stem: any ending may follow
+                return spelled, 1
             for char, below in node.items():
                 if char in ("", END):
                     continue
@@ -175,7 +180,7 @@ def toxicity(text: str, lexicon: Lexicon, memo: dict, window: int = 60) -> tuple
         if not (hit := hits.get(match.group())):
             continue
         found += 1
-        weight = lexicon.weights[hit[0]] * (0.45 if hit[1] else 1)
+        weight = lexicon.weights[hit[0]] * (MISSPELT if hit[1] else 1)
         before, after = lower[max(0, match.start() - window) : match.start()], lower[match.end() : match.end() + window]
         if (OPENED.search(before) and CLOSED.search(after)) or REPORTED.search(before):
             weight *= 0.3

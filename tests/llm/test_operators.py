@@ -83,6 +83,14 @@ def test_toxic_words_misspelling_and_quotation(spark):
     assert lexicon.find("blorpan") == ("blorptan\n", 1) and lexicon.find("blorp") is None
 
 
+def test_one_misspelt_term_marks_a_text(spark):
+    # Made-up insults, for this test only.
+    lexicon = toxicity.Lexicon({"blorptan\n": 0.9, "grumfel": 0.8}, frozenset({"grumfol"}))
+    score = lambda text: toxicity.toxicity(text, lexicon, {})[0]
+    assert all(score(f"a {word} by the river") >= 0.5 for word in ("blorptam", "grumfelish", "grumfle", "gumfels", "grrumfels", "krumfelish"))
+    assert score('they wrote "blorptam" in the paper') < 0.5 and score("a grumfol by the river") < 0.5
+
+
 def test_top_k_is_exact_with_ties(spark):
     draw = np.random.default_rng(4)
     data = draw.integers(-6, 7, (300, 5)).astype(float) / 7
