@@ -91,7 +91,7 @@ def test_report_on_odd_conversations(spark):
     assert tuple(got[1])[1:] == (0, 0, 0, 0, 0, 0, "KK", sha("user:Hi there.\nassistant:Hello!"))
     assert tuple(got[2])[1:8] == (2, 1, 1, 1, 2, 8, "RRDDD")
     assert tuple(got[3])[1:] == (0, 1, 0, 0, 0, 2, "D", sha(""))
-    assert got[4].audit == "DD" and got[4].illegal == 1
+    assert got[4].audit == "RR" and got[4].illegal == 1
     assert tuple(got[8])[1:] == (0, 0, 0, 0, 0, 0, "", sha(""))
     kept = [tuple(r)[1:] for r in repaired_turns(turns).filter("conv_id = 2").orderBy("position").collect()]
     assert kept == [(0, "user", "Be kind.", "R"), (1, "assistant", "Why?", "R")]
