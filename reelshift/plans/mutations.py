@@ -25,7 +25,7 @@ from reelshift.sources.store import TableStore, run_concurrently, write_scratch
 from reelshift.sources.tables import Source, tables
 
 
-def _migrated(spark: SparkSession, source: Source, store: TableStore, name: str) -> DataFrame:
+def migrated(spark: SparkSession, source: Source, store: TableStore, name: str) -> DataFrame:
     """The stored target ``name``, migrating it from ``source`` first if the store lacks it."""
     if store.is_filled(name):
         return store.read(name)
@@ -43,7 +43,7 @@ def _current(spark: SparkSession, source: Source, store: TableStore, name: str)
 def _migrated_many(spark: SparkSession, source: Source, store: TableStore, names: Sequence[str]) -> dict[str, DataFrame]:
     """Several stored targets; those the store lacks are migrated as concurrent jobs."""
     missing = [n for n in names if not store.is_filled(n)]
-    run_concurrently(spark, {n: (lambda n=n: _migrated(spark, source, store, n)) for n in missing})
+    run_concurrently(spark, {n: (lambda n=n: migrated(spark, source, store, n)) for n in missing})
     return {n: store.read(n) for n in names}
 
 
@@ -63,7 +63,7 @@ def update_by_key(
     Returns the whole updated table as read back from storage.
     """
     store = store or TableStore.fresh(spark, f"update-{table}")
-    current = _migrated(spark, source, store, table)
+    current = migrated(spark, source, store, table)
     key = store.key(table)
     return store.write(table, apply_changes(current, changes, key, insert_missing), key)
 
@@ -159,7 +159,7 @@ def relocate_all_inventory(
 ) -> DataFrame:
     """Move every copy of the migrated inventory to ``store_id``, write it and read it back."""
     store = store or TableStore.fresh(spark, "relocate")
-    inventory = _migrated(spark, source, store, "inventory")
+    inventory = migrated(spark, source, store, "inventory")
     return store.write("inventory", relocate_inventory(inventory, store_id), ["inventory_id"])
 
 
@@ -219,7 +219,7 @@ def delete_where(spark: SparkSession, source: Source, bound: int = 60, store: Ta
     Returns (film_id, deleted) for every film; NULL length and exactly ``bound`` are kept.
     """
     store = store or TableStore.fresh(spark, "delete-where")
-    films = _migrated(spark, source, store, "film")
+    films = migrated(spark, source, store, "film")
     doomed = matches(short(bound))
     store.write_together(
         {

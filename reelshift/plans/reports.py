@@ -464,7 +464,7 @@ def overdue_rentals_as_of(spark: SparkSession, source: Source, as_of: str = "202
     films and patrons. Rentals without a known patron stay, with no one to remind.
     """
     src = tables(spark, source)
-    moment = F.to_utc_timestamp(F.lit(as_of).cast("timestamp_ntz").cast("timestamp"), "UTC")
+    moment = F.lit(f"{as_of}Z").cast("timestamp")
     rentals = latest_rentals(src, ["inventory_id", "customer_id", "rental_date", "return_date"])
     out = rentals.filter((F.col("rental_date") <= moment) & (F.col("return_date").isNull() | (F.col("return_date") > moment)))
     copies = keyed(src, "inventory", ["store_id", "film_id"]).join(keyed(src, "film", ["title", "rental_duration"]), "film_id")

@@ -60,13 +60,6 @@ def shared_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable, shared place to write to."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_root(spark))
-
-
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/reelshift/{purpose}-{uuid.uuid4().hex}"

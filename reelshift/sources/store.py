@@ -24,6 +24,7 @@ behind each other and a large one keeps the whole cluster busy.
 from __future__ import annotations
 
 import json
+import os
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -56,7 +57,9 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file, whole or not at all; fails if it exists.
 
     The text goes to a temporary name first, so a writer stopped half-way leaves no
-    part of it under the real one.
+    part of it under the real one. It then gets its name in one step that never replaces a
+    file, so of several writers only one succeeds (on object stores whose client cannot
+    rename in one step, that is up to the client).
     """
     fs, p = hadoop_path(spark, path)
     draft = p.getParent().suffix(f"/.{p.getName()}-{uuid.uuid4().hex}.tmp")
@@ -65,9 +68,21 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p) or not fs.rename(draft, p):
+    try:
+        if fs.getUri().getScheme() == "file":
+            os.link(draft.toUri().getPath(), p.toUri().getPath())
+        else:
+            jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+            options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+            jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(
+                fs.makeQualified(draft), fs.makeQualified(p), options
+            )
+    except Exception as err:
+        if isinstance(err, FileExistsError) or "AlreadyExists" in str(err):
+            raise FileExistsError(f"{path} already exists") from err
+        raise
+    finally:
         fs.delete(draft, False)
-        raise FileExistsError(f"{path} already exists")
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:
@@ -117,8 +132,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
+class ConcurrentChange(RuntimeError):
+    """Another writer changed a table after this one read it."""
+
+
 class TableStore:
-    """A namespace of keyed tables under one root folder."""
+    """A namespace of keyed tables under one root folder.
+
+    A new snapshot replaces the one that was current, for this object, when it was written. If
+    another writer has replaced that one since, publishing fails with ``ConcurrentChange``
+    instead of undoing the other's change; ``refresh`` and run the job again. Every job that
+    changes tables at the same time as others needs a store object of its own.
+    """
 
     MANIFESTS = "_manifest"
 
@@ -141,7 +166,7 @@ class TableStore:
     def _load(self) -> dict:
         names = self._manifest_names()
         if not names:
-            return {"version": 0, "tables": {}, "runs": {}, "streams": {}}
+            return {"version": 0, "tables": {}, "runs": {}, "streams": {}, "loaded": {}}
         return json.loads(read_small_file(self.spark, f"{self.root}/{self.MANIFESTS}/{names[-1]}"))
 
     def manifest(self) -> dict:
@@ -159,19 +184,33 @@ class TableStore:
         entries: Mapping[str, dict],
         run: tuple[str, Iterable[str]] | None = None,
         stream: tuple[str, int] | None = None,
+        loaded: Mapping[str, int] | None = None,
     ) -> int:
-        """Make the staged snapshots current together; optionally record run or stream progress."""
+        """Make the staged snapshots current together; optionally record progress with them.
+
+        ``loaded`` maps tables to the time, in microseconds since 1970, up to which they hold
+        their source's rows.
+        """
         with self._lock:
-            return self._publish(entries, run, stream)
+            return self._publish(entries, run, stream, loaded or {})
 
-    def _publish(self, entries, run, stream) -> int:
+    def _publish(self, staged, run, stream, loaded) -> int:
         for _ in range(20):
             current = self.manifest()
+            entries = {}
+            for name, entry in staged.items():
+                held = current["tables"].get(name)
+                if entry["path"] is None and held:
+                    continue  # another writer created the table first
+                if "replaces" in entry and entry["replaces"] != (held and held["path"]):
+                    raise ConcurrentChange(f"table {name!r} was changed by another writer since it was read")
+                entries[name] = {k: v for k, v in entry.items() if k != "replaces"}
             new = {
                 "version": current["version"] + 1,
                 "tables": {**current["tables"], **entries},
                 "runs": {k: list(v) for k, v in current.get("runs", {}).items()},
                 "streams": dict(current.get("streams", {})),
+                "loaded": {**current.get("loaded", {}), **loaded},
             }
             if run is not None:
                 run_id, names = run
@@ -184,9 +223,7 @@ class TableStore:
                 write_small_file(self.spark, path, json.dumps(new, sort_keys=True))
                 self._current = new
                 return new["version"]
-            except Exception as err:
-                if "FileAlreadyExists" not in str(err) and "already exists" not in str(err):
-                    raise
+            except FileExistsError:
                 self.refresh()
         raise RuntimeError(f"could not publish to {self.root}: too many concurrent writers")
 
@@ -225,10 +262,11 @@ class TableStore:
 
     def stage(self, name: str, df: DataFrame, key: Sequence[str]) -> dict:
         """Write a new snapshot of a table without making it current yet."""
+        held = self.manifest()["tables"].get(name)
         path = f"{self.root}/{name}/snap-{uuid.uuid4().hex}"
         out = df.sortWithinPartitions(*key) if key else df
         out.write.mode("errorifexists").parquet(path)
-        return {"path": path, "key": list(key), "schema": df.schema.json()}
+        return {"path": path, "key": list(key), "schema": df.schema.json(), "replaces": held and held["path"]}
 
     def write(self, name: str, df: DataFrame, key: Sequence[str]) -> DataFrame:
         """Stage and publish one table; returns the table as read back from storage."""
@@ -267,7 +305,6 @@ class TableStore:
         """The last micro-batch id applied for a stream, or -1."""
         return int(self.manifest().get("streams", {}).get(stream, -1))
 
-    def register_views(self) -> None:
-        """Expose every current table as a temporary view for SQL users."""
-        for name in self.names():
-            self.read(name).createOrReplaceTempView(name)
+    def loaded_until(self, name: str) -> int | None:
+        """The time up to which a table holds its source's rows (see ``publish``), if a load recorded it."""
+        return self.manifest().get("loaded", {}).get(name)
