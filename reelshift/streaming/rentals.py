@@ -5,8 +5,8 @@ Rental rows arrive in any order and batch sizes, with exact repeats and re-sent
 file stream source, apply each micro-batch with ``foreachBatch`` to keyed tables in a
 ``TableStore`` and stop when the available input is processed (``availableNow``).
 
-Per batch, only the stored rows whose key the batch names are merged; the others pass
-through a broadcast anti-join, so the stored table is rewritten but never shuffled.
+Rentals are stored in ranges of their ids (see ``streaming.ranges``). A batch rewrites only the
+ranges it names, and merges only the rows whose key it names.
 
 Exactly-once: Spark's checkpoint records which input a batch covered, and the store's
 manifest records the last batch id each job published, in the same atomic step as the
@@ -24,9 +24,13 @@ from reelshift.plans.common import keyed
 from reelshift.schema import SOURCES
 from reelshift.sources.store import TableStore, is_dir
 from reelshift.sources.tables import Source, tables
+from reelshift.streaming.ranges import RangedTable
 
 RENTAL = SOURCES["rental"]
 
+#: How many rental ids a stored range covers.
+RANGE = 1_000_000
+
 
 def rental_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Rental rows as a stream from ``<folder>/rental.parquet`` (a file or a folder of files)."""
@@ -53,7 +57,8 @@ def merge_versions(current: DataFrame, incoming: DataFrame, key: list[str], orde
     return current.join(keys, key, "left_anti").unionByName(newest)
 
 
-def _run(stream: DataFrame, apply, checkpoint: str) -> None:
+def run_stream(stream: DataFrame, apply, checkpoint: str) -> None:
+    """Apply every available micro-batch, from the progress saved under ``checkpoint``."""
     query = (
         stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
@@ -80,19 +85,17 @@ def keyed_load_stream(
     """
     store = store or TableStore.fresh(spark, "rental-stream")
     name, key = "rental_stream", list(RENTAL.key)
+    stored = RangedTable(store, name, RENTAL.ddl, key[0], RANGE)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.stream_batch(name):
             return
         incoming = latest_by_aggregate(batch, key, RENTAL.order, "rental row")
-        merged = incoming
-        if store.has(name):
-            merged = merge_versions(store.read(name), incoming, key, RENTAL.order)
-        store.publish({name: store.stage(name, merged, key)}, stream=(name, batch_id))
+        staged = stored.stage(incoming, lambda current: merge_versions(current, incoming, key, RENTAL.order))
+        store.publish(staged, stream=(name, batch_id))
 
-    _run(rental_stream(spark, folder, max_files_per_trigger), apply, f"{store.root}/_streams/{name}")
-    store.create(name, RENTAL.ddl, key)
-    return store.read(name)
+    run_stream(rental_stream(spark, folder, max_files_per_trigger), apply, f"{store.root}/_streams/{name}")
+    return stored.read()
 
 
 def title_rental_counts_stream(
@@ -119,25 +122,19 @@ def title_rental_counts_stream(
         .join(keyed(src, "film", ["title"]), "film_id")
         .select("inventory_id", "title")
     )
-    versions, counts, key = "rental_versions", "film_rental_count_by_title", ["rental_id"]
+    counts, key = "film_rental_count_by_title", ["rental_id"]
+    versions = RangedTable(store, "rental_versions", "rental_id bigint, inventory_id bigint, last_update timestamp", key[0], RANGE)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.stream_batch(counts):
             return
         incoming = latest_by_aggregate(batch.select("rental_id", "inventory_id", "last_update"), key, "last_update")
         ours = store.stream_batch(counts) >= 0  # counts that a migration stored are not this stream's
-        if ours:
-            current = store.read(versions)
-            touched = current.join(incoming.select(*key), key, "left_semi")
-            old = touched.select(
-                "rental_id", F.col("inventory_id").alias("old_inventory_id"), F.col("last_update").alias("old_update")
-            )
-            joined = incoming.join(old, "rental_id", "left")
-            changed = joined.filter(F.col("old_update").isNull() | (F.col("last_update") > F.col("old_update")))
-            state = merge_versions(current, incoming, key, "last_update")
-        else:
-            changed = incoming.select("*", F.lit(None).cast("bigint").alias("old_inventory_id"), F.lit(None).alias("old_update"))
-            state = incoming
+        old = versions.read(versions.ranges_in(incoming)).select(
+            "rental_id", F.col("inventory_id").alias("old_inventory_id"), F.col("last_update").alias("old_update")
+        )
+        joined = incoming.join(old, "rental_id", "left")
+        changed = joined.filter(F.col("old_update").isNull() | (F.col("last_update") > F.col("old_update")))
         plus = changed.select("inventory_id", F.lit(1).alias("d"))
         minus = changed.filter(F.col("old_update").isNotNull()).select(
             F.col("old_inventory_id").alias("inventory_id"), F.lit(-1).alias("d")
@@ -156,13 +153,13 @@ def title_rental_counts_stream(
         )
         store.publish(
             {
-                versions: store.stage(versions, state, key),
+                **versions.stage(incoming, lambda current: merge_versions(current, incoming, key, "last_update")),
                 counts: store.stage(counts, new_counts, ["title"]),
             },
             stream=(counts, batch_id),
         )
 
-    _run(rental_stream(spark, folder, max_files_per_trigger), apply, f"{store.root}/_streams/{counts}")
+    run_stream(rental_stream(spark, folder, max_files_per_trigger), apply, f"{store.root}/_streams/{counts}")
     if not store.has(counts):
         store.create(counts, "title string, rental_count bigint", ["title"])
     return store.read(counts)

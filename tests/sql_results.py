@@ -23,6 +23,7 @@ TABLES = [
     "actor",
     "film_actor",
     "store",
+    "till_payment",
 ]
 
 

@@ -6,15 +6,21 @@ import random
 
 import pytest
 from frames import source, ts
-from sql_results import assert_matches_sql
+from sql_results import assert_matches_sql, oracle_rows
 
 from reelshift.operators.groups import linked_groups
-from reelshift.plans import matching, reports, stock
+from reelshift.plans import customers, matching, migrate, network, reports, revenue, stock
+from reelshift.sources.store import TableStore
 
 CASES = {
     "copies_out_over_time": (stock.copies_out_over_time, stock.COPIES_OUT_SQL),
     "relocate_by_demand": (stock.relocate_by_demand, stock.RELOCATE_BY_DEMAND_SQL),
     "match_unlinked_payments": (matching.match_unlinked_payments, matching.MATCH_PAYMENTS_SQL),
+    "build_rentals_by_customer": (customers.build_rentals_by_customer, customers.RENTALS_BY_CUSTOMER_SQL),
+    "films_rented_together": (customers.films_rented_together, customers.FILMS_TOGETHER_SQL),
+    "actor_distance": (network.actor_distance, network.ACTOR_DISTANCE_SQL),
+    "revenue_by_region": (revenue.revenue_by_region, revenue.REVENUE_BY_REGION_SQL),
+    "post_till_payments": (revenue.post_till_payments, revenue.POST_TILL_PAYMENTS_SQL),
     "likely_same_patrons": (matching.likely_same_patrons, matching.SAME_PATRONS_SQL),
 }
 
@@ -87,3 +93,32 @@ def test_a_moment_is_the_same_in_every_time_zone(spark, sf0001):
         assert stock.copies_out_over_time(spark, sf0001).filter("copies_out > 0").count() == hours
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_customers_of_every_period_within_five_percent(spark, sf001):
+    exact = {r[:2]: r[2] for r in oracle_rows(sf001, customers.CUSTOMERS_BY_PERIOD_SQL)}
+    rows = customers.customers_in_any_period(spark, sf001).collect()
+    assert {(r.first_month, r.last_month) for r in rows} == set(exact) and len(rows) == len(exact)
+    assert all(abs(r.customers_estimate - exact[r.first_month, r.last_month]) <= 0.05 * exact[r.first_month, r.last_month] for r in rows)
+
+
+def test_a_month_without_known_customers_counts_none(spark):
+    rows = customers.customers_in_any_period(spark, source(spark, rental=[{"rental_id": 1, "rental_date": ts(0)}])).collect()
+    assert [r.customers_estimate for r in rows] == [0.0]
+
+
+def test_nothing_paid_still_has_a_total(spark):
+    rows = revenue.revenue_by_region(spark, source(spark)).collect()
+    assert [(r.level, r.payments, r.revenue) for r in rows] == [("total", 0, 0)]
+
+
+def test_posting_till_payments_twice_changes_nothing(spark, sf0001):
+    store = TableStore.fresh(spark, "test-tills")
+    first = revenue.post_till_payments(spark, sf0001, store).collect()
+    rows = lambda name: sorted(map(repr, store.read(name).collect()))
+    payments, rejected = rows("payment"), rows("rejected_till_payment")
+    posted = sum(r.posted_lines for r in first)
+    assert len(rejected) == sum(r.rejected_lines for r in first) > 0 and posted > 0
+    assert len(payments) <= migrate.migrate_payment(spark, sf0001).count() + posted
+    assert sorted(revenue.post_till_payments(spark, sf0001, store).collect()) == sorted(first)
+    assert rows("payment") == payments and rows("rejected_till_payment") == rejected

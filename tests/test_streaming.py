@@ -12,7 +12,8 @@ import pyarrow.parquet as pq
 from sql_results import assert_matches_sql
 from reelshift.plans import basics, derived
 from reelshift.sources.store import TableStore
-from reelshift.streaming import rentals
+from reelshift.streaming import charts, rentals
+from reelshift.streaming.ranges import RangedTable
 
 
 def split_rentals(src_dir: str, parts: int, seed: int = 7) -> tuple[str, list[Path]]:
@@ -75,3 +76,28 @@ def test_merge_keeps_newer_versions_and_passes_other_rows_through(spark):
     merged = rentals.merge_versions(current, incoming, ["rental_id"], "last_update")
     got = sorted((r["rental_id"], r["inventory_id"]) for r in merged.collect())
     assert got == [(1, 10), (2, 21), (3, 30), (4, 40)]
+
+
+def test_charts_follow_late_rentals_and_a_restart(spark, sf0001):
+    folder, files = split_rentals(sf0001, 3, seed=5)
+    stream_dir = Path(folder) / "rental.parquet"
+    store = TableStore.fresh(spark, "test-charts")
+    shutil.copy(files[0], stream_dir / files[0].name)
+    charts.recent_top_titles_stream(spark, folder, store=store)
+    for f in files[1:]:
+        shutil.copy(f, stream_dir / f.name)
+    result = charts.recent_top_titles_stream(spark, folder, store=store, max_files_per_trigger=1)
+    assert_matches_sql(result, sf0001, charts.RECENT_TOP_TITLES_SQL)
+
+
+def test_a_batch_rewrites_only_the_ranges_it_names(spark):
+    store = TableStore.fresh(spark, "test-ranges")
+    table = RangedTable(store, "t", "id bigint, v bigint", "id", 10)
+    load = lambda rows: store.publish(table.stage(rows, lambda old: old.join(rows, "id", "left_anti").unionByName(rows)))
+    load(spark.range(35).selectExpr("id", "0L AS v"))
+    before = {n: store.manifest()["tables"][n]["path"] for n in store.names()}
+    load(spark.createDataFrame([(12, 1), (40, 1)], "id bigint, v bigint"))
+    after = {n: store.manifest()["tables"][n]["path"] for n in store.names()}
+    assert {n for n in after if before.get(n) != after[n]} == {"t/1", "t/4"}
+    assert sorted(map(tuple, table.read().collect())) == [(i, int(i in (12, 40))) for i in [*range(35), 40]]
+    assert table.read([1]).count() == 10
