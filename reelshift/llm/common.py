@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,13 +32,14 @@ def fold(key: str | Column, parts: int) -> Column:
     return F.crc32(F.col(key).cast("string") if isinstance(key, str) else key.cast("string")) % parts
 
 
-def hash_sample(df: DataFrame, column: str, rows: int) -> DataFrame:
-    """About ``rows`` rows of ``df`` (all, if fewer), chosen by a hash of ``column`` where they lie.
+def filtered(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], added: Sequence[str]) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with their own columns unchanged.
 
-    The same table always gives the same sample; nothing is sorted or shuffled.
+    ``added`` names the columns that ``judge`` adds; columns of ``docs`` with these names are set
+    aside while it runs.
     """
-    share = min(1.0, rows / max(df.count(), 1))
-    return df.filter(F.pmod(F.xxhash64(column, F.lit("draw")), F.lit(1 << 40)) < int(share * (1 << 40)))
+    aside = {c: f"__own_{c}" for c in docs.columns if c in added}
+    return judge(docs.withColumnsRenamed(aside)).select(*[F.col(aside.get(c, c)).alias(c) for c in docs.columns])
 
 
 def map_batches(

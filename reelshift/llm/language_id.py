@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelshift.llm.common import fold, map_batches, read_table
+from reelshift.llm.common import filtered, fold, map_batches, read_table
 
 UNKNOWN = "und"
 NO_LETTERS = re.compile(r"[\W\d_]+")
@@ -83,10 +83,10 @@ def identify_language(
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                data = letters(text or "")
-                if not data or not compressors:
+                if not compressors or not any(c.isalpha() for c in text or ""):
                     rows.append((UNKNOWN, 0.0, True))
                     continue
+                data = letters(text)
                 parts = [data[i : i + block] for i in range(0, len(data), block)]
                 sizes = sorted((sum(len(compress(p)) for p in parts), lang) for lang, compress in compressors)
                 margin = 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
@@ -107,5 +107,5 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language stands out; the others go."""
-    found = identify_language(docs, learn_dictionaries(docs))
-    return found.filter("NOT rejected").select(*docs.columns)
+    dictionaries = learn_dictionaries(docs)
+    return filtered(docs, lambda d: identify_language(d, dictionaries).filter("NOT rejected"), ["lang_pred", "score", "rejected"])

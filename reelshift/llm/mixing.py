@@ -14,16 +14,17 @@ from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelshift.llm.common import hash_sample, read_table, saved
+from reelshift.llm.common import filtered, read_table, saved
 
 DIMENSIONS = ("source", "lang", "topic")
 
 
-def with_topics(docs: DataFrame, topics: int = 8, features: int = 256, sample: int = 4000) -> DataFrame:
+def with_topics(docs: DataFrame, topics: int = 8, features: int = 256) -> DataFrame:
     """Add ``topic`` and ``tokens`` to documents: k-means clusters of their hashed word counts.
 
-    The clusters are fitted on a sample of about ``sample`` documents and
-    assign every whole text. ``tokens`` counts words, at least 1. A null text counts as empty.
+    The clusters are fitted on all documents, as many as there are different texts up to
+    ``topics``, and assign every whole text. ``tokens`` counts words, at least 1. A null text
+    counts as empty.
     """
     counted = HashingTF(numFeatures=features, inputCol="__words", outputCol="__counts")
     scaled = Normalizer(inputCol="__counts", outputCol="__features")
@@ -32,12 +33,14 @@ def with_topics(docs: DataFrame, topics: int = 8, features: int = 256, sample: i
         words = df.withColumn("__words", F.split(F.lower(F.trim(F.coalesce("text", F.lit("")))), r"\s+"))
         return scaled.transform(counted.transform(words))
 
-    drawn = saved(featured(hash_sample(docs.select("doc_id", "text"), "doc_id", sample)).select("__features"), "topic-sample")
-    if drawn.isEmpty():
-        return docs.withColumns({"topic": F.lit(0), "tokens": F.lit(1).cast("long")})
-    model = KMeans(k=topics, seed=7, maxIter=10, featuresCol="__features", predictionCol="__topic").fit(drawn)
-    found = model.transform(featured(docs.drop("topic", "tokens")))
-    return found.withColumns({"topic": F.col("__topic"), "tokens": F.size("__words").cast("long")}).drop("__words", "__counts", "__features", "__topic")
+    points = saved(featured(docs.select("text")).select("__features", F.xxhash64("__words").alias("words")), "topic-points")
+    different = points.select("words").distinct().limit(topics).count()
+    found = featured(docs.drop("topic", "tokens"))
+    topic = F.lit(0)
+    if different > 1:
+        model = KMeans(k=different, seed=7, maxIter=10, featuresCol="__features", predictionCol="__topic").fit(points)
+        found, topic = model.transform(found), F.col("__topic")
+    return found.withColumns({"topic": topic, "tokens": F.size("__words").cast("long")}).drop("__words", "__counts", "__features", "__topic")
 
 
 def rake(cells: DataFrame, share: float, targets: Mapping[str, Mapping[str, float]], evenness: float, sweeps: int) -> DataFrame:
@@ -80,6 +83,8 @@ def mix_sources(
 ) -> DataFrame:
     """Sample documents so that their tokens meet the targets; adds topic, tokens and probability.
 
+    Columns of these names are replaced.
+
     A document stays if a uniform number drawn from its doc_id and text is below its cell's
     probability, so a rerun keeps the same documents and repeated rows share their fate.
     Null sources and languages are values of their own. An empty table stays empty.
@@ -101,4 +106,4 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents sampled to even out sources, languages and topics."""
-    return mix_sources(docs).select(*docs.columns)
+    return filtered(docs, mix_sources, ["topic", "tokens", "probability"])

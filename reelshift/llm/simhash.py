@@ -45,13 +45,14 @@ def simhash(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """(doc_id, simhash) of every whole text."""
+    """(doc_id, text_hash, simhash) of every whole text."""
 
     def run(batches: Iterator[dict]) -> Iterator[dict]:
         for batch in batches:
-            yield {"doc_id": batch["doc_id"], "simhash": [simhash(t, shingle) for t in batch["text"]]}
+            yield {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "simhash": [simhash(t, shingle) for t in batch["text"]]}
 
-    return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")), run, "doc_id long, simhash long")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string").alias("text"))
+    return map_batches(texts, run, "doc_id long, text_hash long, simhash long")
 
 
 def close_pairs(prints: DataFrame, distance: int = 4) -> DataFrame:
@@ -81,21 +82,26 @@ def close_pairs(prints: DataFrame, distance: int = 4) -> DataFrame:
 
 
 def group_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """(doc_id, simhash, component_id): documents linked, directly or through others, within ``distance`` bits.
-
-    ``component_id`` is the group's smallest doc_id (null only if all of the group's ids are).
-    Documents with equal fingerprints meet once, as one fingerprint with its smallest id, so
-    a group of exact copies of any size adds one row to the search. Texts that are null or
-    have no words share fingerprint 0 and form one group. Repeated rows stay repeated.
+    """(doc_id, text_hash, simhash, group, component_id): documents linked, directly or through others, within ``distance`` bits.
+
+    ``component_id`` is the group's smallest doc_id (null only if all of the group's ids are) and
+    ``group`` one of its fingerprints, which tells groups apart even where ids repeat.
+    Documents with equal fingerprints meet once, as one fingerprint named by its smallest id, so
+    a group of exact copies of any size adds one row to the search, and the smallest name in a
+    group holds its component_id. Texts that are null or have no words share fingerprint 0 and
+    form one group. Repeated rows stay repeated.
     """
     prints = saved(fingerprints(docs, shingle), "simhash")
-    first = prints.groupBy("simhash").agg(F.min("doc_id").alias("first"))
-    nodes = saved(first, "simhash-distinct")
-    roots = linked_groups(nodes.select(F.col("simhash").alias("node")), close_pairs(nodes.select("simhash"), distance), purpose="simhash-groups")
-    members = roots.join(nodes, roots.node == nodes.simhash)
-    least = members.groupBy("root").agg(F.min("first").alias("component_id"))
-    group = members.join(least, "root").select("simhash", "component_id")
-    return prints.join(group, "simhash").select("doc_id", "simhash", "component_id")
+    # Documents without an id come last; the fingerprint tells apart those that share one.
+    name = F.struct(F.col("first").isNull().alias("unnamed"), "first", "simhash").alias("node")
+    nodes = saved(prints.groupBy("simhash").agg(F.min("doc_id").alias("first")).select("simhash", name), "simhash-distinct")
+    pairs = saved(close_pairs(nodes.select("simhash"), distance), "simhash-pairs")
+    for end in ("a", "b"):
+        pairs = pairs.join(nodes.select(F.col("simhash").alias(end), F.col("node").alias(f"node_{end}")), end)
+    links = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+    groups = linked_groups(nodes.select("node"), links, purpose="simhash-groups")
+    named = groups.select("node.simhash", F.col("root.simhash").alias("group"), F.col("root.first").alias("component_id"))
+    return prints.join(named, "simhash").select("doc_id", "text_hash", "simhash", "group", "component_id")
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,12 +111,26 @@ def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-copy group, the one with the smallest doc_id.
+    """One row of each near-copy group: the one with the smallest doc_id, of several the first by text hash.
 
-    A doc_id that comes several times is kept once. Documents without a doc_id stay.
+    Rows are told apart by doc_id and text, so an id that comes with different texts loses none
+    of them, and a row that is repeated exactly is kept once. Rows without a doc_id come last.
     """
-    dropped = group_near_copies(docs).filter("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
-    if docs.groupBy("doc_id").count().filter("doc_id IS NOT NULL AND count > 1").isEmpty():
-        return kept
-    return kept.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(kept.filter("doc_id IS NULL"))
+    groups = saved(group_near_copies(docs), "near-copies")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    first = groups.groupBy("group").agg(F.min(order).alias("first")).select("first.doc_id", "first.text_hash")
+    rows = groups.groupBy("doc_id", "text_hash").agg(F.count("*").alias("n"))
+
+    def matched(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        return left.join(right, left.doc_id.eqNullSafe(right.doc_id) & (left.text_hash == right.text_hash), how)
+
+    # Few rows go, so their keys travel to the texts and not the texts to them.
+    hashed = docs.withColumnsRenamed({c: f"__{c}" for c in docs.columns}).select(
+        "*", F.col("__doc_id").cast("long").alias("doc_id"), F.xxhash64("__text").alias("text_hash")
+    )
+    kept = matched(hashed, saved(matched(rows, first, "left_anti"), "near-copies-dropped"), "left_anti")
+    repeated = saved(matched(rows.filter("n > 1"), first, "left_semi"), "near-copies-repeated")
+    if not repeated.isEmpty():
+        once = matched(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text_hash"])
+        kept = matched(kept, repeated, "left_anti").unionByName(once)
+    return kept.select(*[F.col(f"__{c}").alias(c) for c in docs.columns])

@@ -54,6 +54,7 @@ class TokenEncoder:
                 self.sizes = np.zeros(max([*ranks.values(), *special.values()]) + 1, np.int64)
                 self.sizes[list(ranks.values())] = [len(t) for t in ranks]
                 self.longest = int(self.sizes.max())
+                self.path = path
                 self.fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         if self.fast is None:
             raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
@@ -61,7 +62,12 @@ class TokenEncoder:
     def ids(self, text: str | None) -> np.ndarray:
         if not text:
             return np.zeros(0, np.uint32)
-        return self.fast.encode_to_numpy(text, allowed_special="all", disallowed_special=()).astype(np.uint32, copy=False)
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all", disallowed_special=()).astype(np.uint32, copy=False)
+        except ValueError:  # its splitting gives up on some very long runs, as of white space
+            from tokenizers import Tokenizer
+
+            return np.array(Tokenizer.from_file(self.path).encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 @lru_cache(maxsize=2)

@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelshift.llm.common import fold, map_batches, read_table, saved
+from reelshift.llm.common import filtered, fold, map_batches, read_table, saved
 
 #: Insults that count even where no labelled document shows them.
 BASE_TERMS = ("asshole", "bastard", "bitch", "idiot", "imbecile", "moron", "scumbag", "stupid")
@@ -89,8 +89,9 @@ class Lexicon:
 
 
 def stems(text: str, shortest: int = 4) -> set[str]:
-    """Every word of a text and every start of one from ``shortest`` characters on."""
-    return {(w + END)[:n] for w in set(WORDS.findall(text.lower())) for n in range(shortest, min(len(w), 40) + 2)}
+    """Every word of a text of ``shortest`` characters or more, less one, and every start of one up to 40."""
+    found = set(WORDS.findall(text.lower()))
+    return {w[:n] for w in found for n in range(shortest, min(len(w), 40) + 1)} | {w + END for w in found if len(w) + 1 >= shortest}
 
 
 def least_passage(text: str, words: int = 5) -> int:
@@ -101,7 +102,7 @@ def least_passage(text: str, words: int = 5) -> int:
 
 def learn_lexicon(
     docs: DataFrame, labels: DataFrame, toxic_sample: int = 3000, clean_sample: int = 6000,
-    precision: float = 0.9, chance: float = 1e-8, most_terms: int = 20_000,
+    precision: float = 0.9, chance: float = 1e-8,
 ) -> Lexicon:
     """Learn terms from a bounded, hash-ordered sample of labelled documents.
 
@@ -144,7 +145,7 @@ def learn_lexicon(
         counted = counted.groupBy("term").agg(toxic.alias("toxic"), clean.alias("clean"))
         marked = counted.filter((F.col("toxic") >= least) & (F.col("toxic") >= precision * (F.col("toxic") + F.col("clean"))))
         surplus = F.col("toxic") - 20 * F.col("clean")  # a start shared with innocent words loses to the word itself
-        for row in marked.filter(surplus > 0).orderBy(surplus.desc(), F.desc(F.length("term")), "term").limit(most_terms).collect():
+        for row in marked.filter(surplus > 0).orderBy(surplus.desc(), F.desc(F.length("term")), "term").collect():
             if not any(row.term.startswith(t) or t.startswith(row.term) for t in weights):
                 weights[row.term] = (row.toxic + 1) / (row.toxic + row.clean + 2)
     lexicon = Lexicon(weights)
@@ -219,4 +220,4 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def keep_clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are not toxic; the others go."""
     lexicon = learn_lexicon(docs, read_table(spark, folder, "labels"))
-    return score_toxicity(docs, lexicon).filter("predicted = 0").select(*docs.columns)
+    return filtered(docs, lambda d: score_toxicity(d, lexicon).filter("predicted = 0"), ["score", "predicted", "n_terms"])

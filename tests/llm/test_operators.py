@@ -52,20 +52,38 @@ def test_copies_nulls_and_empty_texts(spark):
     found = Counter((r.doc_id, r.component_id) for r in simhash.group_near_copies(docs).collect())
     assert found == Counter([(3, 1), (1, 1), (9, 8), (8, 8), (5, 5), (5, 5), (None, 1)])
     kept = simhash.keep_one_per_group(spark, docs, "").collect()
-    assert sorted((r.doc_id or 0) for r in kept) == [0, 1, 5, 8]
+    assert sorted(r.doc_id for r in kept) == [1, 5, 8]
     assert simhash.group_near_copies(docs.limit(0)).count() == 0
 
 
+def test_fingerprints_count_every_bit(spark):
+    from xxhash import xxh64_intdigest
+
+    text = "One two  three\nfour five two three four five É" + " six" * 9
+    words = text.translate({c: c + 32 for c in range(65, 91)}).split()
+    hashes = [xxh64_intdigest(" ".join(words[i : i + 4]), 42) for i in range(len(words) - 3)]
+    expected = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+    assert simhash.simhash(text, 4) % (1 << 64) == expected
+
+
+def test_one_row_of_each_group_stays_where_ids_repeat(spark):
+    a, b = (" ".join(f"{w}{i}" for i in range(50)) for w in "ab")
+    rows = [(5, a, 1), (3, a, 2), (5, b, 3), (5, b, 3), (None, "c", 4), (None, "c", 5)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, text_hash int")
+    kept = [tuple(r) for r in simhash.keep_one_per_group(spark, docs, "").collect()]
+    assert len(kept) == 3 and {r[:2] for r in kept} == {(3, a), (5, b), (None, "c")} and (3, a, 2) in kept
+
+
 def test_languages_are_told_apart(spark):
     draw = random.Random(1)
     parts = {"aa": ["ka", "lo", "mi", "ten"], "bb": ["sch", "ur", "gef", "ein"]}
     make = lambda lang, n: " ".join("".join(draw.choices(parts[lang], k=3)) for _ in range(n))
     learned = spark.createDataFrame([(i, make(lang, 60), lang, None) for i, lang in enumerate(["aa", "bb"] * 40)], DOCS)
     dictionaries = language_id.learn_dictionaries(learned)
-    tested = [(i, make(lang, 12), lang, None) for i, lang in enumerate(["aa", "bb"] * 20)] + [(90, None, "aa", None), (91, "12 34 !", None, None)]
+    tested = [(i, make(lang, 12), lang, None) for i, lang in enumerate(["aa", "bb"] * 20)] + [(90, None, "aa", None), (91, "12 34 !", None, None), (92, "½ ²", None, None)]
     rows = language_id.identify_language(spark.createDataFrame(tested, DOCS), dictionaries).collect()
     assert all(r.lang_pred == (r.lang if r.doc_id < 90 else "und") and 0 <= r.score <= 1 for r in rows)
-    assert [r.doc_id for r in rows if r.rejected] == [90, 91]
+    assert [r.doc_id for r in rows if r.rejected] == [90, 91, 92]
 
 
 def test_toxic_words_misspelling_and_quotation(spark):
@@ -83,6 +101,14 @@ def test_toxic_words_misspelling_and_quotation(spark):
     assert lexicon.find("blorpan") == ("blorptan\n", 1) and lexicon.find("blorp") is None
 
 
+def test_a_long_word_is_learned_whole(spark):
+    # A made-up insult, for this test only.
+    word = "z" * 30 + "blorptan" * 4
+    docs = spark.createDataFrame([(i, f"stone{i} {word if i % 4 == 0 else word[:45]} river{i} a b c", "en", None) for i in range(200)], DOCS)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    assert word + toxicity.END in toxicity.learn_lexicon(docs, labels).weights
+
+
 def test_one_misspelt_term_marks_a_text(spark):
     # Made-up insults, for this test only.
     lexicon = toxicity.Lexicon({"blorptan\n": 0.9, "grumfel": 0.8}, frozenset({"grumfol"}))
@@ -162,6 +188,30 @@ def test_raking_meets_its_targets(spark):
     assert all(v == pytest.approx(0.4 * 2800 / 3, rel=0.01) for v in kept.values())
 
 
+def test_raking_matches_plain_fitting(spark):
+    draw = random.Random(8)
+    cells = {(s, lang, t): draw.randrange(50, 900) for s in "abc" for lang in ("en", "de") for t in (0, 1)}
+    df = spark.createDataFrame([(*k, v) for k, v in cells.items()], "source string, lang string, topic int, tokens long")
+    targets = {"source": {"a": 2.0, "b": 1.0, "c": 1.0}, "lang": {"en": 1.0, "de": 3.0}}
+    found = {tuple(r)[:3]: r.probability for r in mixing.rake(df, 0.3, targets, 1.0, 3).collect()}
+    total, chance = sum(cells.values()), dict.fromkeys(cells, 0.3)
+    for _ in range(3):
+        for place, name in enumerate(mixing.DIMENSIONS):
+            share = lambda v: targets[name][v] if name in targets else sum(n for k, n in cells.items() if k[place] == v)
+            values = {k[place] for k in cells}
+            for v in values:
+                goal = 0.3 * total * share(v) / sum(map(share, values))
+                factor = goal / sum(n * chance[k] for k, n in cells.items() if k[place] == v)
+                chance.update({k: min(1.0, chance[k] * factor) for k in cells if k[place] == v})
+    assert found == pytest.approx(chance, rel=1e-6)
+
+
+def test_tiny_and_empty_tables_are_mixed(spark):
+    docs = spark.createDataFrame([(1, "a b", "en", "x"), (2, "a b", None, None), (3, None, "en", "x")], DOCS)
+    assert {r.doc_id for r in mixing.mix_sources(docs, share=1.0, evenness=1.0).collect()} == {1, 2, 3}
+    assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
 def test_language_model_is_a_distribution_and_its_gradient_is_right():
     draw = np.random.default_rng(0)
     net = gated_lm.GatedNetwork.fresh(4, np.ones(gated_lm.CLASSES), draw.integers(1, 9, gated_lm.FREQUENT))

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelshift.llm.packing import OpenWindows, pack_sequences
@@ -93,3 +94,12 @@ def test_packing_keeps_every_token_once(spark):
         assert at <= 64
     assert sum(r.length for r in rows) > 0.95 * 64 * len(sequences)
     assert pack_sequences(df.limit(0)).count() == 0
+
+
+def test_very_long_white_space_is_counted_and_packed(spark):
+    texts = {1: "a" + " " * 1_000_000 + "b", 2: "\n" * 1_000_000, 3: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    expected = {i: len(library(t or "")) for i, t in texts.items()}
+    assert {r.doc_id: r.n_tokens for r in count_tokens(docs).collect()} == expected
+    packed = {r.doc_id: r.n for r in pack_sequences(docs).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()}
+    assert packed == {i: n + 1 for i, n in expected.items()}
