@@ -24,23 +24,19 @@ def with_topics(docs: DataFrame, topics: int = 8, features: int = 256) -> DataFr
 
     The clusters are fitted on all documents, as many as there are different texts up to
     ``topics``, and assign every whole text. ``tokens`` counts words, at least 1. A null text
-    counts as empty.
+    counts as empty. The documents are written with their features, so texts are split once.
     """
     counted = HashingTF(numFeatures=features, inputCol="__words", outputCol="__counts")
     scaled = Normalizer(inputCol="__counts", outputCol="__features")
 
-    def featured(df: DataFrame) -> DataFrame:
-        words = df.withColumn("__words", F.split(F.lower(F.trim(F.coalesce("text", F.lit("")))), r"\s+"))
-        return scaled.transform(counted.transform(words))
-
-    points = saved(featured(docs.select("text")).select("__features", F.xxhash64("__words").alias("words")), "topic-points")
-    different = points.select("words").distinct().limit(topics).count()
-    found = featured(docs.drop("topic", "tokens"))
-    topic = F.lit(0)
-    if different > 1:
-        model = KMeans(k=different, seed=7, maxIter=10, featuresCol="__features", predictionCol="__topic").fit(points)
-        found, topic = model.transform(found), F.col("__topic")
-    return found.withColumns({"topic": topic, "tokens": F.size("__words").cast("long")}).drop("__words", "__counts", "__features", "__topic")
+    words = docs.drop("topic", "tokens").withColumn("__words", F.split(F.lower(F.trim(F.coalesce("text", F.lit("")))), r"\s+"))
+    measured = words.withColumns({"tokens": F.size("__words").cast("long"), "__same": F.xxhash64("__words")})
+    points = saved(scaled.transform(counted.transform(measured)).drop("__words", "__counts"), "mix-documents")
+    different = points.select("__same").distinct().limit(topics).count()
+    if different < 2:
+        return points.withColumn("topic", F.lit(0)).drop("__same", "__features")
+    model = KMeans(k=different, seed=7, maxIter=10, featuresCol="__features", predictionCol="topic").fit(points.select("__features"))
+    return model.transform(points).drop("__same", "__features")
 
 
 def rake(cells: DataFrame, share: float, targets: Mapping[str, Mapping[str, float]], evenness: float, sweeps: int) -> DataFrame:
@@ -89,7 +85,7 @@ def mix_sources(
     probability, so a rerun keeps the same documents and repeated rows share their fate.
     Null sources and languages are values of their own. An empty table stays empty.
     """
-    placed = saved(with_topics(docs), "mix-documents")
+    placed = with_topics(docs)
     cells = saved(placed.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), "mix-cells")
     raked = rake(cells, share, targets or {}, evenness, sweeps).select(*[F.col(c).alias(f"__{c}") for c in DIMENSIONS], "probability")
     same = [placed[c].eqNullSafe(raked[f"__{c}"]) for c in DIMENSIONS]
