@@ -80,12 +80,14 @@ class GatedNetwork:
     def predict(self, h: np.ndarray, y: np.ndarray, learn: bool = False):
         """Natural-log probability of each target class and frequent word; with ``learn`` also the gradients."""
         kind = np.where(y < FREQUENT, y // PER_CLASS, y - FREQUENT + FREQUENT // PER_CLASS)
-        logits = h @ self.to_class + self.class_bias
-        logits -= logits.max(1, keepdims=True)
-        chance = np.exp(logits)
-        total = chance.sum(1)
         rows = np.arange(len(y))
-        log_p = logits[rows, kind] - np.log(total)
+        chance = h @ self.to_class
+        chance += self.class_bias
+        chance -= chance.max(1, keepdims=True)
+        log_p = chance[rows, kind]
+        np.exp(chance, out=chance)
+        total = chance.sum(1)
+        log_p -= np.log(total)
         grads = None
         if learn:
             chance /= total[:, None]
@@ -97,16 +99,19 @@ class GatedNetwork:
             if low == high:
                 continue
             at, own = order[low:high], slice(c * PER_CLASS, (c + 1) * PER_CLASS)
-            logits = h[at] @ self.to_word[own].T + self.word_bias[own]
-            logits -= logits.max(1, keepdims=True)
-            chance = np.exp(logits)
-            total, rows = chance.sum(1), np.arange(len(at))
-            log_p[at] += logits[rows, y[at] % PER_CLASS] - np.log(total)
+            state, word, rows = h[at], y[at] % PER_CLASS, np.arange(len(at))
+            chance = state @ self.to_word[own].T
+            chance += self.word_bias[own]
+            chance -= chance.max(1, keepdims=True)
+            chosen = chance[rows, word]
+            np.exp(chance, out=chance)
+            total = chance.sum(1)
+            log_p[at] += chosen - np.log(total)
             if learn:
                 chance /= total[:, None]
-                chance[rows, y[at] % PER_CLASS] -= 1
+                chance[rows, word] -= 1
                 grads[0][at] += chance @ self.to_word[own]
-                grads[3][own], grads[4][own] = chance.T @ h[at], chance.sum(0)
+                grads[3][own], grads[4][own] = chance.T @ state, chance.sum(0)
         return log_p, grads
 
 
@@ -152,11 +157,19 @@ def no_past(net: GatedNetwork) -> list[np.ndarray]:
     return [np.full_like(a, 1e-3) for a in net.arrays()]
 
 
-def train(net: GatedNetwork, texts: list[np.ndarray], lanes: int = 48, length: int = 24, rate: float = 0.08, past: list[np.ndarray] | None = None) -> None:
+def train(
+    net: GatedNetwork, texts: list[np.ndarray], lanes: int | None = None, length: int = 24, rate: float = 0.08,
+    past: list[np.ndarray] | None = None, stretch: int = 480,
+) -> None:
     """Truncated backpropagation through windows of ``length`` tokens, with Adagrad.
 
-    ``past`` holds the squared gradients of earlier training and is added to.
+    Every token is learned. Texts are cut into stretches of ``stretch`` tokens, so that a very long
+    one does not run on alone. As many stretches run side by side as leave at least 200 updates
+    of the weights, 48 to 512, unless ``lanes`` says how many. ``past`` holds the squared
+    gradients of earlier training and is added to.
     """
+    texts = [text[at : at + stretch] for text in texts for at in range(0, len(text), stretch)]
+    lanes = lanes or min(512, max(48, sum(map(len, texts)) // (200 * length)))
     tokens, owner = lay_out(texts, lanes)
     past = past or no_past(net)
     for at, running, states, details in windows(net, tokens, owner, length):
@@ -164,7 +177,7 @@ def train(net: GatedNetwork, texts: list[np.ndarray], lanes: int = 48, length: i
         _, (to_state, *out) = net.predict(np.concatenate(states), targets, learn=True)
         parts = np.split(to_state, np.cumsum(running)[:-1])
         inputs, gates, candidate = (np.zeros_like(a) for a in net.arrays()[:3])
-        dh = np.zeros_like(states[-1])
+        dh, given, changes = np.zeros_like(states[-1]), [], []
         for part, (keep, x, h, update, reset, new) in zip(parts[::-1], details[::-1]):
             if len(dh) < len(part):
                 dh = np.pad(dh, ((0, len(part) - len(dh)), (0, 0)))
@@ -174,8 +187,13 @@ def train(net: GatedNetwork, texts: list[np.ndarray], lanes: int = 48, length: i
             d_gate = np.hstack([dh * (new - h) * update * (1 - update), back * h * reset * (1 - reset)])
             candidate += (reset * h).T @ d_new
             gates += h.T @ d_gate
-            np.add.at(inputs, x, np.hstack([d_gate, d_new]))
+            given.append(x)
+            changes.append(np.hstack([d_gate, d_new]))
             dh = (dh * (1 - update) + back * reset + d_gate @ net.gates.T) * keep[:, None]
+        given = np.concatenate(given)
+        order = np.argsort(given, kind="stable")
+        found, starts = np.unique(given[order], return_index=True)
+        inputs[found] = np.add.reduceat(np.concatenate(changes)[order], starts)
         for weight, seen, grad in zip(net.arrays(), past, [inputs, gates, candidate, *out]):
             grad = np.clip(grad / len(targets) * 20, -1, 1)
             seen += grad * grad

@@ -226,6 +226,40 @@ def test_language_model_is_a_distribution_and_its_gradient_is_right():
     assert gated_lm.log_likelihoods(net, texts).sum() > before.sum()
 
 
+def test_prediction_gradients_match_finite_differences():
+    draw = np.random.default_rng(3)
+    net = gated_lm.GatedNetwork.fresh(4, np.ones(gated_lm.CLASSES), np.ones(gated_lm.FREQUENT))
+    for name, value in vars(net).items():
+        setattr(net, name, value.astype(np.float64))
+    h, y = draw.standard_normal((6, 4)), np.array([0, 5, 70, 70, gated_lm.FREQUENT + 3, 4000])
+    _, grads = net.predict(h, y, learn=True)
+    for array, grad in zip([h, net.to_class, net.class_bias, net.to_word, net.word_bias], grads):
+        for at in [tuple(draw.integers(0, n) for n in array.shape) for _ in range(5)] + [tuple(int(i[0]) for i in np.nonzero(grad))]:
+            kept, losses = array[at], []
+            for by in (1e-5, -1e-5):
+                array[at] = kept + by
+                losses.append(-net.predict(h, y)[0].sum())
+            array[at] = kept
+            assert (losses[0] - losses[1]) / 2e-5 == pytest.approx(grad[at], abs=1e-6)
+
+
+def test_every_token_of_a_long_text_is_learned_once():
+    seen = []
+
+    class Watched(gated_lm.GatedNetwork):
+        def predict(self, h, y, learn=False):
+            seen.extend(y.tolist())
+            return super().predict(h, y, learn)
+
+    net = Watched.fresh(4, np.ones(gated_lm.CLASSES), np.ones(gated_lm.FREQUENT))
+    text = np.random.default_rng(5).integers(0, gated_lm.START, 9001)
+    before = gated_lm.log_likelihoods(net, [text])[0]
+    seen.clear()
+    gated_lm.train(net, [text, text[:3]], stretch=100)
+    assert Counter(seen) == Counter([*text.tolist(), *text[:3].tolist()])
+    assert gated_lm.log_likelihoods(net, [text])[0] > before
+
+
 def test_network_learns_from_every_document_once(spark):
     draw = np.random.default_rng(7)
     net = gated_lm.GatedNetwork.fresh(4, np.ones(gated_lm.CLASSES), np.ones(gated_lm.FREQUENT))
