@@ -2,9 +2,14 @@
 
 Cut into few enough segments, two fingerprints within the distance agree on one segment up
 to a single bit: with 3 segments, 4 or 5 differing bits leave a segment with at most one.
-Each fingerprint is therefore indexed under every segment with one bit left out (64 keys in
-all); such a pair shares the key that leaves out its differing bit. An equality join finds
-the candidates and the full distance verifies them.
+Each fingerprint is therefore indexed under every segment as it is and with one bit left out
+(67 keys in all); such a pair shares the key that leaves out its differing bit. An equality
+join finds the candidates and the full distance verifies them.
+
+These keys hold about 20 bits, so chance candidates grow with the square of the fingerprints.
+Where there are many, each key also takes a part of the remaining bits: with at most 4 bits
+differing there, one of 5 parts is equal. That makes four times as many keys of about 30 bits,
+a thousandth of the chance candidates, and the same links.
 """
 
 from __future__ import annotations
@@ -18,6 +23,7 @@ from pyspark.sql import functions as F
 from reelshift.llm.common import linked_groups, map_batches, read_table, saved
 
 BITS = 64
+MANY = 8_000_000  # fingerprints from which longer keys cost less than the candidates they save
 
 
 def simhash(text: str | None, shingle: int) -> int:
@@ -55,29 +61,45 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     return map_batches(texts, run, "doc_id long, text_hash long, simhash long")
 
 
-def close_pairs(prints: DataFrame, distance: int = 4) -> DataFrame:
+def cut(bits: list[int], parts: int) -> list[list[int]]:
+    """``bits`` in ``parts`` runs of nearly equal length."""
+    edges = [round(i * len(bits) / parts) for i in range(parts + 1)]
+    return [bits[low:high] for low, high in zip(edges, edges[1:])]
+
+
+def mask(bits: list[int]) -> int:
+    """The signed 64-bit number with these bits set."""
+    value = sum(1 << bit for bit in bits)
+    return value - (value >> 63 << 64)
+
+
+def close_pairs(prints: DataFrame, distance: int = 4, long_keys: bool | None = None) -> DataFrame:
     """Pairs (a, b), a < b, of different fingerprints that differ in at most ``distance`` bits.
 
-    ``prints`` has one column, simhash, without repeats.
+    ``prints`` has one column, simhash, without repeats. ``long_keys`` (by default, where there
+    are many fingerprints) changes the cost, never the pairs.
     """
-    segments = distance // 2 + 1  # distance // segments <= 1
-    edges = [round(i * BITS / segments) for i in range(segments + 1)]
-    signed = lambda mask: F.lit(mask - ((mask >> 63) << 64))
+    if long_keys is None:
+        long_keys = prints.count() > MANY
     different = F.col("a.simhash").bitwiseXOR(F.col("b.simhash"))
-    # A pair may share many keys; only the first of them counts: no earlier segment would have
-    # done, and the bit left out is the one that differs or, in equal segments, the lowest.
-    keys, first_key, earlier = [], F.lit(False), F.lit(True)
-    for low, high in zip(edges, edges[1:]):
-        mask = (1 << high) - (1 << low)
-        inside = F.col("a.bit").between(low, high - 1)
-        first_key |= inside & earlier & ((F.col("a.bit") == low) | (different.bitwiseAND(signed(mask)) != 0))
-        earlier &= F.bit_count(different.bitwiseAND(signed(mask))) > 1
-        for bit in range(low, high):
-            keys.append(F.struct(F.lit(bit).cast("byte").alias("bit"), F.col("simhash").bitwiseAND(signed(mask & ~(1 << bit))).alias("rest")))
-    index = prints.select("simhash", F.explode(F.array(*keys)).alias("key")).select("simhash", "key.bit", "key.rest")
+    differing = lambda bits: F.bit_count(different.bitwiseAND(F.lit(mask(bits))))
+    # A kind is a segment with 0 or 1 differing bits and an equal part of the rest. A pair may share
+    # keys of several kinds; it counts at the first kind that it fits, where it shares just one key.
+    keys, fits = [], []
+    for segment in cut(list(range(BITS)), distance // 2 + 1):  # distance // segments <= 1
+        rest = [bit for bit in range(BITS) if bit not in segment]
+        for n, left_out in enumerate(([None], segment)):
+            for part in cut(rest, max(1, distance + 1 - n)) if long_keys else [[]]:
+                kind = len(fits)
+                fits.append(F.when((differing(segment) == n) & (differing(part) == 0), F.lit(kind)))
+                for at, bit in enumerate(left_out):
+                    kept = F.lit(mask([b for b in segment if b != bit] + part))
+                    keys.append(F.struct(F.lit(kind * BITS + at).cast("short").alias("key"), kept.alias("mask")))
+    index = prints.select("simhash", F.explode(F.array(*keys)).alias("k"))
+    index = index.select("simhash", "k.key", F.col("simhash").bitwiseAND(F.col("k.mask")).alias("kept"))
     a, b = index.alias("a"), index.alias("b")
-    near = (F.bit_count(different) <= distance) & first_key
-    joined = a.join(b, (F.col("a.bit") == F.col("b.bit")) & (F.col("a.rest") == F.col("b.rest")) & (F.col("a.simhash") < F.col("b.simhash")) & near)
+    near = (F.bit_count(different) <= distance) & (F.floor(F.col("a.key") / BITS) == F.coalesce(*fits))
+    joined = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.kept") == F.col("b.kept")) & (F.col("a.simhash") < F.col("b.simhash")) & near)
     return joined.select(F.col("a.simhash").alias("a"), F.col("b.simhash").alias("b"))
 
 

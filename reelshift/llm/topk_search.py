@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelshift.llm.common import map_batches, read_table, saved
+from reelshift.session import fresh_folder
 
 
 def signed_digits(value: int) -> list[tuple[int, int]]:
@@ -105,15 +106,19 @@ def search_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, batch: int
     """(query_id, rank, vec_id, score): each query's k best rows by exact integer inner product.
 
     Both inputs have (vec_id, v) with vectors of one length. Queries travel to the rows in
-    batches of at most ``batch``, so what is broadcast never grows with the data; every row
-    is scored where it lies, and only k rows per query and block are shuffled. A query's own
-    id is left out. Repeated ids count as rows of their own.
+    batches of about ``batch``, one after the other: a batch's finds are written and its
+    broadcast is given up before the next one is read, so what is held never grows with the
+    data. Every row is scored where it lies, and only k rows per query and block are shuffled.
+    A query's own id is left out. Rows that repeat an id are found as rows of their own; queries
+    that repeat one share its k places. Without rows or queries the result is empty, and
+    further columns are ignored.
     """
     numbered = saved(queries.select("vec_id", "v"), "top-k-queries").withColumn("n", F.monotonically_increasing_id())
     numbered = saved(numbered, "top-k-queries")
     count = numbered.count()
     parts = -(-count // batch) or 1
-    best = None
+    path = fresh_folder(vectors.sparkSession, "top-k-found")
+    columns = "query_id long, vec_id long, score long"
     for part in range(parts):
         # Consecutive numbers within each partition, dealt in turn: no batch exceeds its size by more than the partitions.
         asked = numbered.filter(F.col("n") % parts == part).orderBy("vec_id").select("vec_id", "v").collect()
@@ -140,8 +145,9 @@ def search_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, batch: int
                     out["score"] += scores.tolist()
                 yield out
 
-        found = map_batches(vectors.select("vec_id", "v"), score, "query_id long, vec_id long, score long")
-        best = found if best is None else best.union(found)
+        map_batches(vectors.select("vec_id", "v"), score, columns).write.mode("append").parquet(path)
+        sent.destroy()
+    best = vectors.sparkSession.read.schema(columns).parquet(path)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -40,9 +40,11 @@ def test_close_fingerprints_are_all_found_once(spark):
                 value ^= 1 << bit
             prints.add(value)
     signed = [v - ((v >> 63) << 64) for v in prints]
-    found = simhash.close_pairs(spark.createDataFrame([(v,) for v in signed], "simhash long"), 4).collect()
-    expected = sorted((min(a, b), max(a, b)) for i, a in enumerate(signed) for b in signed[:i] if ((a ^ b) & (2**64 - 1)).bit_count() <= 4)
-    assert sorted(map(tuple, found)) == expected
+    table = spark.createDataFrame([(v,) for v in signed], "simhash long")
+    for distance, long_keys in ((4, None), (4, True), (3, True), (1, True)):
+        found = simhash.close_pairs(table, distance, long_keys).collect()
+        expected = sorted((min(a, b), max(a, b)) for i, a in enumerate(signed) for b in signed[:i] if ((a ^ b) & (2**64 - 1)).bit_count() <= distance)
+        assert sorted(map(tuple, found)) == expected
 
 
 def test_copies_nulls_and_empty_texts(spark):
@@ -132,6 +134,15 @@ def test_top_k_is_exact_with_ties(spark):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_top_k_of_repeated_ids_and_empty_tables(spark):
+    rows = [(0, [1.0, 0.0], 5), (0, [1.0, 0.0], 6), (1, [0.5, 0.0], 7), (1, [0.5, 0.0], 7), (2, [0.25, 0.5], 8)]
+    vectors = spark.createDataFrame(rows, "vec_id int, embedding array<float>, score int")
+    whole = topk_search.quantised(vectors)
+    found = topk_search.search_top_k(whole, whole.filter("vec_id = 2"), k=3)
+    assert sorted(map(tuple, found.collect())) == [(2, 1, 0, 262144), (2, 2, 0, 262144), (2, 3, 1, 131072)]
+    assert topk_search.search_top_k(whole, whole.limit(0)).isEmpty() and topk_search.search_top_k(whole.limit(0), whole).isEmpty()
+
+
 def test_embedding_links_match_brute_force(spark):
     draw = np.random.default_rng(6)
     centres = draw.standard_normal((6, 32))
