@@ -32,7 +32,8 @@ ROUNDS = 4  # how often the weights of all training tasks are averaged
 
 def words(text: str | None) -> list[str]:
     """Lower-cased (A-Z) words between white space, then the end."""
-    return [w.decode() for w in (text or "").encode().lower().split()] + [END]
+    found = b" ".join((text or "").encode().lower().split())
+    return found.decode().split(" ") + [END] if found else [END]
 
 
 def ending(word: str) -> int:
@@ -41,7 +42,21 @@ def ending(word: str) -> int:
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    """The logistic function; overwrites ``x``."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x += 1
+    x *= 0.5
+    return x
+
+
+def softmax_parts(logits: np.ndarray, picked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of each row's picked column, and the row sums by which ``logits``, now exponentials, must be divided."""
+    logits -= logits.max(1, keepdims=True)
+    log_p = logits[np.arange(len(picked)), picked]
+    np.exp(logits, out=logits)
+    total = logits @ np.ones(logits.shape[1], logits.dtype)
+    return log_p - np.log(total), total
 
 
 @dataclass
@@ -72,26 +87,25 @@ class GatedNetwork:
         """One token for every lane: the new state, and what its gradient needs."""
         size = h.shape[1]
         given = self.inputs[x]
-        gate = sigmoid(given[:, : 2 * size] + h @ self.gates)
+        gate = h @ self.gates
+        gate += given[:, : 2 * size]
+        sigmoid(gate)
         update, reset = gate[:, :size], gate[:, size:]
-        new = np.tanh(given[:, 2 * size :] + (reset * h) @ self.candidate)
+        new = (reset * h) @ self.candidate
+        new += given[:, 2 * size :]
+        np.tanh(new, out=new)
         return h + update * (new - h), (x, h, update, reset, new)
 
     def predict(self, h: np.ndarray, y: np.ndarray, learn: bool = False):
         """Natural-log probability of each target class and frequent word; with ``learn`` also the gradients."""
         kind = np.where(y < FREQUENT, y // PER_CLASS, y - FREQUENT + FREQUENT // PER_CLASS)
-        rows = np.arange(len(y))
         chance = h @ self.to_class
         chance += self.class_bias
-        chance -= chance.max(1, keepdims=True)
-        log_p = chance[rows, kind]
-        np.exp(chance, out=chance)
-        total = chance.sum(1)
-        log_p -= np.log(total)
+        log_p, total = softmax_parts(chance, kind)
         grads = None
         if learn:
             chance /= total[:, None]
-            chance[rows, kind] -= 1
+            chance[np.arange(len(y)), kind] -= 1
             grads = [chance @ self.to_class.T, h.T @ chance, chance.sum(0), np.zeros_like(self.to_word), np.zeros_like(self.word_bias)]
         order = np.argsort(kind, kind="stable")
         edges = np.searchsorted(kind[order], np.arange(FREQUENT // PER_CLASS + 1))
@@ -99,17 +113,14 @@ class GatedNetwork:
             if low == high:
                 continue
             at, own = order[low:high], slice(c * PER_CLASS, (c + 1) * PER_CLASS)
-            state, word, rows = h[at], y[at] % PER_CLASS, np.arange(len(at))
+            state, word = h[at], y[at] % PER_CLASS
             chance = state @ self.to_word[own].T
             chance += self.word_bias[own]
-            chance -= chance.max(1, keepdims=True)
-            chosen = chance[rows, word]
-            np.exp(chance, out=chance)
-            total = chance.sum(1)
-            log_p[at] += chosen - np.log(total)
+            within, total = softmax_parts(chance, word)
+            log_p[at] += within
             if learn:
                 chance /= total[:, None]
-                chance[rows, word] -= 1
+                chance[np.arange(len(at)), word] -= 1
                 grads[0][at] += chance @ self.to_word[own]
                 grads[3][own], grads[4][own] = chance.T @ state, chance.sum(0)
         return log_p, grads
@@ -133,23 +144,26 @@ def lay_out(texts: list[np.ndarray], lanes: int) -> tuple[np.ndarray, np.ndarray
     return tokens, owner
 
 
-def windows(net: GatedNetwork, tokens: np.ndarray, owner: np.ndarray, length: int):
+def windows(net: GatedNetwork, tokens: np.ndarray, owner: np.ndarray, length: int, rows: int = 0):
     """Run the network window by window, the state carried over, and reset where a text starts.
 
+    Windows have ``length`` steps, or more where so few lanes still run that these hold fewer than ``rows`` tokens.
     Yields per window its first step, the lanes still running, the targets, states and steps' details.
     """
     h = np.zeros((tokens.shape[1], net.candidate.shape[0]), np.float32)
     running = (tokens >= 0).sum(1)
-    for at in range(0, len(tokens), length):
-        states, details = [], []
-        for t in range(at, min(at + length, len(tokens))):
+    end = 0
+    while end < len(tokens):
+        at, states, details = end, [], []
+        end = min(at + max(length, rows // running[at]), len(tokens))
+        for t in range(at, end):
             n = running[t]
             keep = owner[t, :n] == owner[t - 1, :n] if t else np.zeros(n, bool)
             x = np.where(keep, tokens[t - 1, :n], START) if t else np.full(n, START)
             h, detail = net.step(x, h[:n] * keep[:, None])
             states.append(h)
             details.append((keep, *detail))
-        yield at, running[at : at + length], states, details
+        yield at, running[at:end], states, details
 
 
 def no_past(net: GatedNetwork) -> list[np.ndarray]:
@@ -176,7 +190,7 @@ def train(
         targets = np.concatenate([tokens[at + i, :n] for i, n in enumerate(running)])
         _, (to_state, *out) = net.predict(np.concatenate(states), targets, learn=True)
         parts = np.split(to_state, np.cumsum(running)[:-1])
-        inputs, gates, candidate = (np.zeros_like(a) for a in net.arrays()[:3])
+        gates, candidate = np.zeros_like(net.gates), np.zeros_like(net.candidate)
         dh, given, changes = np.zeros_like(states[-1]), [], []
         for part, (keep, x, h, update, reset, new) in zip(parts[::-1], details[::-1]):
             if len(dh) < len(part):
@@ -193,11 +207,12 @@ def train(
         given = np.concatenate(given)
         order = np.argsort(given, kind="stable")
         found, starts = np.unique(given[order], return_index=True)
-        inputs[found] = np.add.reduceat(np.concatenate(changes)[order], starts)
-        for weight, seen, grad in zip(net.arrays(), past, [inputs, gates, candidate, *out]):
+        inputs = np.add.reduceat(np.concatenate(changes)[order], starts)
+        touched = [found] + [slice(None)] * (len(past) - 1)  # only the tokens met have input gradients
+        for weight, seen, at, grad in zip(net.arrays(), past, touched, [inputs, gates, candidate, *out]):
             grad = np.clip(grad / len(targets) * 20, -1, 1)
-            seen += grad * grad
-            weight -= rate * grad / np.sqrt(seen)
+            seen[at] += grad * grad
+            weight[at] -= rate * grad / np.sqrt(seen[at])
 
 
 def log_likelihoods(net: GatedNetwork, texts: list[np.ndarray], lanes: int = 512, length: int = 32) -> np.ndarray:
@@ -205,7 +220,7 @@ def log_likelihoods(net: GatedNetwork, texts: list[np.ndarray], lanes: int = 512
     result = np.zeros(len(texts))
     if texts:
         tokens, owner = lay_out(texts, lanes)
-        for at, running, states, _ in windows(net, tokens, owner, length):
+        for at, running, states, _ in windows(net, tokens, owner, length, rows=16_384):
             pick = lambda a: np.concatenate([a[at + i, :n] for i, n in enumerate(running)])
             log_p, _ = net.predict(np.concatenate(states), pick(tokens))
             result += np.bincount(pick(owner), log_p, len(texts))
@@ -286,7 +301,7 @@ def train_on_all(net: GatedNetwork, lines: DataFrame, trainers: int, rounds: int
     return GatedNetwork(*state[: len(state) // 2]), learned
 
 
-def score_texts(docs: DataFrame, training: DataFrame, size: int = 16, trainers: int = 8, share: int = 1_000_000, known: int = 100_000) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, size: int = 16, trainers: int = 8, share: int = 4_000_000, known: int = 100_000) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every whole text.
 
     Counts and network learn from all of ``training``, the network in at least ``trainers``

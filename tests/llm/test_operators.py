@@ -292,3 +292,9 @@ def test_base_score_counts_every_word(spark):
         assert rows[i].base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (counts.total() + len(counts) + 1)) for w in found))
         assert (rows[i].n_tokens, rows[i].n_known) == (len(found), sum(w in counts for w in found))
         assert rows[i].score < 0
+
+
+def test_words_are_split_at_ascii_white_space_only():
+    text = "\tÀ B\x1cc D\x0b\x0ce\x85 \r\n"
+    assert gated_lm.words(text) == ["À", "b\x1cc d", "e\x85", gated_lm.END]
+    assert gated_lm.words(" \n") == gated_lm.words(None) == [gated_lm.END]
