@@ -308,7 +308,8 @@ def score_texts(docs: DataFrame, training: DataFrame, size: int = 16, trainers:
     tasks at a time and in more where each would get over ``share`` tokens. The ``known``
     most frequent words are sent to all tasks; the counts of rarer ones are joined. Scores
     are log10 probabilities; ``base_score`` is that of add-one word frequencies. Null texts
-    count as empty; with no training documents every word is unseen.
+    count as empty; with no training documents every word is unseen. Repeated rows are scored
+    and learned one by one, other columns are ignored, and no documents give no rows.
     """
     counts = saved(count_words(training), "word-counts")
     top = most_frequent(counts, known)

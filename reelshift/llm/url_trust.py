@@ -116,6 +116,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, thres
     A rule's verdict holds; otherwise the url is blocked if its host's links bring more
     distrust than trust, by over ``threshold`` of all they bring. A null url or one without ``://`` has an empty host and
     path and is allowed. Null html has no links; repeated rows are judged alike.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     ruled = apply_rules(pages, rules)
     hosts = rank_hosts(ruled.select("host", "html", "ruled"), rules)

@@ -298,3 +298,26 @@ def test_words_are_split_at_ascii_white_space_only():
     text = "\tÀ B\x1cc D\x0b\x0ce\x85 \r\n"
     assert gated_lm.words(text) == ["À", "b\x1cc d", "e\x85", gated_lm.END]
     assert gated_lm.words(" \n") == gated_lm.words(None) == [gated_lm.END]
+
+
+def test_urls_of_repeated_pages_and_empty_tables(spark):
+    # Made-up pages with a column named like one that the judge uses.
+    rows = [(1, "http://a.net/x", None, 7), (1, "http://a.net/x", None, 7), (2, "http://b.info/", '<a href="http://a.net/">', 8)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string, host int")
+    assert sorted((r.page_id, r.host, r.verdict) for r in url_trust.judge_urls(pages).collect()) == [(1, "a.net", "block"), (1, "a.net", "block"), (2, "b.info", "block")]
+    assert url_trust.judge_urls(pages.limit(0)).isEmpty()
+
+
+def test_embedding_links_of_extra_columns_and_empty_tables(spark):
+    rows = [(4, [1.0, 2.0], 1, 9), (2, [2.0, 4.0], 1, 9), (3, [1.0, -2.0], 1, 9)]
+    vectors = spark.createDataFrame(rows, "vec_id int, embedding array<float>, label int, component_id int")
+    found = embedding_dedup.link_embeddings(vectors).select("vec_id", "n_links", "component_id", "kept")
+    assert sorted(map(tuple, found.collect())) == [(2, 1, 2, True), (3, 0, 3, True), (4, 1, 2, False)]
+    assert embedding_dedup.link_embeddings(vectors.limit(0)).isEmpty()
+
+
+def test_language_model_without_training_or_with_repeated_documents(spark):
+    docs = spark.createDataFrame([(1, "a b", 5), (1, "a b", 5), (2, None, 6)], "doc_id int, text string, score int")
+    rows = gated_lm.score_texts(docs, docs.limit(0), trainers=1).collect()
+    assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in rows) == [(1, 3, 0, 0), (1, 3, 0, 0), (2, 1, 0, 0)]
+    assert all(r.base_score == 0 and math.isfinite(r.score) and r.score < 0 for r in rows)
