@@ -321,3 +321,30 @@ def test_language_model_without_training_or_with_repeated_documents(spark):
     rows = gated_lm.score_texts(docs, docs.limit(0), trainers=1).collect()
     assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in rows) == [(1, 3, 0, 0), (1, 3, 0, 0), (2, 1, 0, 0)]
     assert all(r.base_score == 0 and math.isfinite(r.score) and r.score < 0 for r in rows)
+
+
+def test_language_is_the_smallest_compressed_size(spark):
+    import zstandard
+
+    # Made-up words; dictionaries "aa" and "ab" are equal, so the first by name wins.
+    samples = {"ab": b"kalomi tenkalo milo " * 40, "aa": b"kalomi tenkalo milo " * 40, "bb": b"schur gefein urschge " * 40}
+    texts = ["kalomi tenkalo milo kalomi", "gefein urschge schur gefein", "", None]
+    docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id int, text string, score int")
+    rows = {r.doc_id: r for r in language_id.identify_language(docs, samples, min_margin=0.0).collect()}
+    for i, text in enumerate(texts[:2]):
+        size = {}
+        for lang, sample in samples.items():
+            known = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            size[lang] = len(zstandard.ZstdCompressor(level=19, dict_data=known).compress(language_id.letters(text)))
+        assert rows[i].lang_pred == min(size, key=lambda lang: (size[lang], lang)) == ("aa", "bb")[i]
+    assert rows[2].lang_pred == rows[3].lang_pred == "und"
+    assert {r.lang_pred for r in language_id.identify_language(docs, {}).collect()} == {"und"}
+    assert language_id.identify_language(docs.limit(0), samples).isEmpty()
+
+
+def test_toxicity_without_labels_and_with_null_texts(spark):
+    docs = spark.createDataFrame([(1, "a river", 5), (1, "a river", 5), (2, None, 6), (3, "", 7)], "doc_id int, text string, score int")
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    rows = toxicity.score_toxicity(docs, toxicity.learn_lexicon(docs, labels)).collect()
+    assert len(rows) == 4 and all(0 <= r.score < 0.5 and r.predicted == 0 for r in rows)
+    assert toxicity.score_toxicity(docs.limit(0), toxicity.Lexicon({}, frozenset())).isEmpty()
