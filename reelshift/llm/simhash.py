@@ -97,7 +97,8 @@ def close_pairs(prints: DataFrame, distance: int = 4, long_keys: bool | None = N
                     keys.append(F.struct(F.lit(kind * BITS + at).cast("short").alias("key"), kept.alias("mask")))
     index = prints.select("simhash", F.explode(F.array(*keys)).alias("k"))
     index = index.select("simhash", "k.key", F.col("simhash").bitwiseAND(F.col("k.mask")).alias("kept"))
-    a, b = index.alias("a"), index.alias("b")
+    # The keys are many times the table that Spark estimates them by; unless told to sort them, it may gather all in the driver.
+    a, b = index.alias("a").hint("merge"), index.alias("b")
     near = (F.bit_count(different) <= distance) & (F.floor(F.col("a.key") / BITS) == F.coalesce(*fits))
     joined = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.kept") == F.col("b.kept")) & (F.col("a.simhash") < F.col("b.simhash")) & near)
     return joined.select(F.col("a.simhash").alias("a"), F.col("b.simhash").alias("b"))

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelshift.llm import embedding_dedup, gated_lm, language_id, mixing, simhash, topk_search, toxicity, url_trust
 from reelshift.llm.common import linked_groups
@@ -47,6 +48,13 @@ def test_close_fingerprints_are_all_found_once(spark):
         assert sorted(map(tuple, found)) == expected
 
 
+def test_keys_of_fingerprints_are_never_broadcast(spark):
+    prints = spark.range(100).select(F.xxhash64("id").alias("simhash"))  # Spark knows how small this table is
+    for long_keys in (False, True):
+        plan = simhash.close_pairs(prints, long_keys=long_keys)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_copies_nulls_and_empty_texts(spark):
     text = " ".join(f"w{i}" for i in range(60))
     rows = [(3, text), (1, text.upper()), (9, None), (8, " \n"), (5, "other words entirely here now"), (5, "other words entirely here now"), (None, text)]
