@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelshift.llm.common import filtered, fold, map_batches, read_table
+from reelshift.llm.common import TEXT_BYTES, filtered, fold, map_batches, read_table
 
 UNKNOWN = "und"
 NO_LETTERS = re.compile(r"[\W\d_]+")
@@ -93,7 +93,7 @@ def identify_language(
                 rows.append((sizes[0][1], margin, margin < min_margin))
             yield batch | {name: [r[i] for r in rows] for i, name in enumerate(out)}
 
-    return map_batches(kept, identify, f"{fields}, lang_pred string, score double, rejected boolean")
+    return map_batches(kept, identify, f"{fields}, lang_pred string, score double, rejected boolean", TEXT_BYTES)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelshift.llm.common import map_batches, read_table
+from reelshift.llm.common import TEXT_BYTES, map_batches, read_table
 from reelshift.llm.tokens import encoder, tokenizer_file
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
@@ -78,7 +78,7 @@ def cut_documents(docs: DataFrame, window: int, tokenizer: str, end_id: int = 0)
             names = [c.split()[0] for c in PIECES.split(", ")]
             yield dict(zip(names, map(list, zip(*rows)))) if rows else {c: [] for c in names}
 
-    return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")), cut, PIECES)
+    return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")), cut, PIECES, TEXT_BYTES)
 
 
 def pack_sequences(docs: DataFrame, window: int = 1024, tokenizer: str | None = None, end_id: int = 0) -> DataFrame:

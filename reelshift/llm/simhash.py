@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelshift.llm.common import linked_groups, map_batches, read_table, saved
+from reelshift.llm.common import TEXT_BYTES, linked_groups, map_batches, read_table, saved
 
 BITS = 64
 MANY = 8_000_000  # fingerprints from which longer keys cost less than the candidates they save
@@ -58,7 +58,7 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
             yield {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "simhash": [simhash(t, shingle) for t in batch["text"]]}
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string").alias("text"))
-    return map_batches(texts, run, "doc_id long, text_hash long, simhash long")
+    return map_batches(texts, run, "doc_id long, text_hash long, simhash long", TEXT_BYTES)
 
 
 def cut(bits: list[int], parts: int) -> list[list[int]]:

@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelshift.llm.common import filtered, fold, map_batches, read_table, saved
+from reelshift.llm.common import TEXT_BYTES, filtered, fold, map_batches, read_table, saved
 
 #: Insults that count even where no labelled document shows them.
 BASE_TERMS = ("asshole", "bastard", "bitch", "idiot", "imbecile", "moron", "scumbag", "stupid")
@@ -206,7 +206,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.5) ->
             rows = [toxicity(text or "", lexicon, memo) for text in batch["text"]]
             yield batch | {"score": [r[0] for r in rows], "predicted": [int(r[0] >= threshold) for r in rows], "n_terms": [r[1] for r in rows]}
 
-    return map_batches(kept, score, f"{fields}, score double, predicted int, n_terms long")
+    return map_batches(kept, score, f"{fields}, score double, predicted int, n_terms long", TEXT_BYTES)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

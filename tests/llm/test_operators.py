@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelshift.llm import embedding_dedup, gated_lm, language_id, mixing, simhash, topk_search, toxicity, url_trust
-from reelshift.llm.common import linked_groups
+from reelshift.llm.common import linked_groups, map_batches
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -32,6 +32,20 @@ def test_linked_groups_match_union_find(spark):
     assert [r.root for r in found.orderBy("node").collect()] == groups(80, links)
 
 
+def test_workers_meet_long_texts_a_few_at_a_time(spark):
+    texts = [None, "", "x" * 3000] + ["y" * 400] * 40
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+
+    def measure(batches):
+        for batch in batches:
+            yield batch | {"together": [sum(len(t or "") for t in batch["text"])] * len(batch["text"])}
+
+    found = map_batches(docs, measure, "doc_id long, text string, together long", most_bytes=2000).collect()
+    assert [(r.doc_id, r.text) for r in found] == list(enumerate(texts))
+    assert max(r.together for r in found) < 6000 < sum(len(t or "") for t in texts)
+    assert map_batches(docs.limit(0), measure, "doc_id long, text string, together long", most_bytes=2000).count() == 0
+
+
 def test_close_fingerprints_are_all_found_once(spark):
     draw = random.Random(5)
     prints = {draw.getrandbits(64) for _ in range(150)} | {0}
