@@ -12,12 +12,13 @@ from __future__ import annotations
 import heapq
 import math
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,17 +29,40 @@ CLASSES = FREQUENT // PER_CLASS + ENDINGS
 START = FREQUENT + ENDINGS  # what precedes a text
 END = ""  # the token that ends a text; no word is empty
 ROUNDS = 4  # how often the weights of all training tasks are averaged
+AT_ONCE = 16 << 20  # bytes of text that a worker splits and scores at once
+BLOCK = 2048  # rows whose class probabilities stay in a processor's cache
+SAFE = 60.0  # exponentials of numbers up to this size neither overflow nor vanish in float32
+
+
+def split_words(texts: list[str | None]) -> pa.ListArray:
+    """Lower-cased (A-Z) words between white space, then the end, of each text."""
+    bare = pc.ascii_lower(pc.ascii_trim_whitespace(pc.fill_null(pa.array(texts, pa.string()), "")))
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(bare, ""), "", pc.binary_join_element_wise(bare, " ", "")))
 
 
 def words(text: str | None) -> list[str]:
-    """Lower-cased (A-Z) words between white space, then the end."""
-    found = b" ".join((text or "").encode().lower().split())
-    return found.decode().split(" ") + [END] if found else [END]
+    """The tokens of one text."""
+    return split_words([text])[0].as_py()
+
+
+def distinct_words(texts: list[str | None]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of some texts, every token's place among them, and the number of tokens of each text."""
+    found = split_words(texts)
+    coded = found.flatten().dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy(), np.diff(found.offsets.to_numpy())
+
 
+def endings(found: pa.Array) -> np.ndarray:
+    """The classes of rarer words: a hash of their last two characters."""
+    last = pc.utf8_slice_codeunits(found, start=-2).dictionary_encode()
+    kinds = [zlib.crc32(end.encode()) % ENDINGS for end in last.dictionary.to_pylist()]
+    return np.array(kinds, np.int64)[last.indices.to_numpy()]
 
-def ending(word: str) -> int:
-    """The class of a rarer word: a hash of its last two characters."""
-    return zlib.crc32(word[-2:].encode()) % ENDINGS
+
+def number(found: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's rank in ``known``, most frequent first (-1: not there), and its token: the rank if frequent, else its class."""
+    rank = pc.fill_null(pc.index_in(found, known), -1).to_numpy()
+    return rank, np.where((rank >= 0) & (rank < FREQUENT), rank, FREQUENT + endings(found))
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -50,13 +74,25 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def softmax_parts(logits: np.ndarray, picked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probability of each row's picked column, and the row sums by which ``logits``, now exponentials, must be divided."""
-    logits -= logits.max(1, keepdims=True)
-    log_p = logits[np.arange(len(picked)), picked]
-    np.exp(logits, out=logits)
-    total = logits @ np.ones(logits.shape[1], logits.dtype)
-    return log_p - np.log(total), total
+def choose(h: np.ndarray, weights: np.ndarray, bias: np.ndarray, picked: np.ndarray, learn: bool, small: bool):
+    """Log-probability of each row's picked column; with ``learn`` also the gradients of states, weights and bias.
+
+    ``small`` promises logits within ``SAFE``, which need no shift before the exponential.
+    """
+    chance = h @ weights
+    chance += bias
+    if not small:
+        chance -= chance.max(1, keepdims=True)
+    rows = np.arange(len(picked))
+    log_p = chance[rows, picked]
+    np.exp(chance, out=chance)
+    total = chance @ np.ones(chance.shape[1], chance.dtype)
+    log_p -= np.log(total)
+    if not learn:
+        return log_p, None
+    chance[rows, picked] -= total
+    share = 1 / total  # scales the narrow factors instead of the wide one
+    return log_p, (chance @ weights.T * share[:, None], (h * share[:, None]).T @ chance, share @ chance)
 
 
 @dataclass
@@ -86,7 +122,7 @@ class GatedNetwork:
     def step(self, x: np.ndarray, h: np.ndarray):
         """One token for every lane: the new state, and what its gradient needs."""
         size = h.shape[1]
-        given = self.inputs[x]
+        given = self.inputs.take(x, 0)
         gate = h @ self.gates
         gate += given[:, : 2 * size]
         sigmoid(gate)
@@ -94,36 +130,41 @@ class GatedNetwork:
         new = (reset * h) @ self.candidate
         new += given[:, 2 * size :]
         np.tanh(new, out=new)
-        return h + update * (new - h), (x, h, update, reset, new)
+        after = new - h
+        after *= update
+        after += h
+        return after, (x, h, update, reset, new)
 
     def predict(self, h: np.ndarray, y: np.ndarray, learn: bool = False):
         """Natural-log probability of each target class and frequent word; with ``learn`` also the gradients."""
         kind = np.where(y < FREQUENT, y // PER_CLASS, y - FREQUENT + FREQUENT // PER_CLASS)
-        chance = h @ self.to_class
-        chance += self.class_bias
-        log_p, total = softmax_parts(chance, kind)
-        grads = None
-        if learn:
-            chance /= total[:, None]
-            chance[np.arange(len(y)), kind] -= 1
-            grads = [chance @ self.to_class.T, h.T @ chance, chance.sum(0), np.zeros_like(self.to_word), np.zeros_like(self.word_bias)]
-        order = np.argsort(kind, kind="stable")
-        edges = np.searchsorted(kind[order], np.arange(FREQUENT // PER_CLASS + 1))
+        order = np.argsort(kind.astype(np.uint8), kind="stable")
+        h, y, kind = h.take(order, 0), y[order], kind[order]
+        reach = np.abs(h).max(initial=0)
+        small = reach * np.abs(self.to_class).sum(0).max() + np.abs(self.class_bias).max() < SAFE
+        log_p, to_state = np.empty(len(y), h.dtype), np.empty_like(h)
+        grads = [np.zeros_like(a) for a in (self.to_class, self.class_bias, self.to_word, self.word_bias)] if learn else []
+        for low in range(0, len(y), BLOCK):
+            part = slice(low, low + BLOCK)
+            log_p[part], found = choose(h[part], self.to_class, self.class_bias, kind[part], learn, small)
+            if learn:
+                to_state[part] = found[0]
+                grads[0] += found[1]
+                grads[1] += found[2]
+        small = reach * np.abs(self.to_word).sum(1).max() + np.abs(self.word_bias).max() < SAFE
+        edges = np.searchsorted(kind, np.arange(FREQUENT // PER_CLASS + 1)).tolist()
         for c, (low, high) in enumerate(zip(edges, edges[1:])):
             if low == high:
                 continue
-            at, own = order[low:high], slice(c * PER_CLASS, (c + 1) * PER_CLASS)
-            state, word = h[at], y[at] % PER_CLASS
-            chance = state @ self.to_word[own].T
-            chance += self.word_bias[own]
-            within, total = softmax_parts(chance, word)
-            log_p[at] += within
+            part, own = slice(low, high), slice(c * PER_CLASS, (c + 1) * PER_CLASS)
+            within, found = choose(h[part], self.to_word[own].T, self.word_bias[own], y[part] - own.start, learn, small)
+            log_p[part] += within
             if learn:
-                chance /= total[:, None]
-                chance[np.arange(len(at)), word] -= 1
-                grads[0][at] += chance @ self.to_word[own]
-                grads[3][own], grads[4][own] = chance.T @ state, chance.sum(0)
-        return log_p, grads
+                to_state[part] += found[0]
+                grads[2][own], grads[3][own] = found[1].T, found[2]
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        return log_p[back], [to_state.take(back, 0), *grads] if learn else None
 
 
 def lay_out(texts: list[np.ndarray], lanes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -156,13 +197,16 @@ def windows(net: GatedNetwork, tokens: np.ndarray, owner: np.ndarray, length: in
     while end < len(tokens):
         at, states, details = end, [], []
         end = min(at + max(length, rows // running[at]), len(tokens))
-        for t in range(at, end):
-            n = running[t]
-            keep = owner[t, :n] == owner[t - 1, :n] if t else np.zeros(n, bool)
-            x = np.where(keep, tokens[t - 1, :n], START) if t else np.full(n, START)
-            h, detail = net.step(x, h[:n] * keep[:, None])
+        same = np.zeros((end - at, len(h)), bool)  # whether a lane goes on with the text of the step before
+        given = np.full(same.shape, START)
+        first = 0 if at else 1
+        np.equal(owner[at + first : end, : len(h)], owner[at + first - 1 : end - 1, : len(h)], out=same[first:])
+        np.copyto(given[first:], tokens[at + first - 1 : end - 1, : len(h)], where=same[first:])
+        keep = same.astype(np.float32)
+        for t, n in enumerate(running[at:end]):
+            h, detail = net.step(given[t, :n], h[:n] * keep[t, :n, None])
             states.append(h)
-            details.append((keep, *detail))
+            details.append((keep[t, :n], *detail))
         yield at, running[at:end], states, details
 
 
@@ -189,25 +233,27 @@ def train(
     for at, running, states, details in windows(net, tokens, owner, length):
         targets = np.concatenate([tokens[at + i, :n] for i, n in enumerate(running)])
         _, (to_state, *out) = net.predict(np.concatenate(states), targets, learn=True)
-        parts = np.split(to_state, np.cumsum(running)[:-1])
-        gates, candidate = np.zeros_like(net.gates), np.zeros_like(net.candidate)
-        dh, given, changes = np.zeros_like(states[-1]), [], []
-        for part, (keep, x, h, update, reset, new) in zip(parts[::-1], details[::-1]):
-            if len(dh) < len(part):
-                dh = np.pad(dh, ((0, len(part) - len(dh)), (0, 0)))
-            dh = dh + part
-            d_new = dh * update * (1 - new * new)
-            back = d_new @ net.candidate.T
-            d_gate = np.hstack([dh * (new - h) * update * (1 - update), back * h * reset * (1 - reset)])
-            candidate += (reset * h).T @ d_new
-            gates += h.T @ d_gate
-            given.append(x)
-            changes.append(np.hstack([d_gate, d_new]))
-            dh = (dh * (1 - update) + back * reset + d_gate @ net.gates.T) * keep[:, None]
-        given = np.concatenate(given)
-        order = np.argsort(given, kind="stable")
+        keep, given, h, update, reset, new = map(np.concatenate, zip(*details))
+        size, stay = h.shape[1], 1 - update
+        by_new, by_update, by_reset = update * (1 - new * new), (new - h) * update * stay, h * reset * (1 - reset)
+        changes, dh, high = np.empty((len(h), 3 * size), new.dtype), to_state[:0], len(h)
+        for n in running[::-1]:
+            part, high = slice(high - n, high), high - n
+            to_state[part][: len(dh)] += dh
+            dh, own = to_state[part], changes[part]
+            np.multiply(dh, by_new[part], out=own[:, 2 * size :])
+            back = own[:, 2 * size :] @ net.candidate.T
+            np.multiply(dh, by_update[part], out=own[:, :size])
+            np.multiply(back, by_reset[part], out=own[:, size : 2 * size])
+            back *= reset[part]
+            back += dh * stay[part]
+            back += own[:, : 2 * size] @ net.gates.T
+            back *= keep[part, None]
+            dh = back
+        gates, candidate = h.T @ changes[:, : 2 * size], (reset * h).T @ changes[:, 2 * size :]
+        order = np.argsort(given.astype(np.uint16), kind="stable")  # short numbers sort faster
         found, starts = np.unique(given[order], return_index=True)
-        inputs = np.add.reduceat(np.concatenate(changes)[order], starts)
+        inputs = np.add.reduceat(changes.take(order, 0), starts)
         touched = [found] + [slice(None)] * (len(past) - 1)  # only the tokens met have input gradients
         for weight, seen, at, grad in zip(net.arrays(), past, touched, [inputs, gates, candidate, *out]):
             grad = np.clip(grad / len(targets) * 20, -1, 1)
@@ -227,20 +273,15 @@ def log_likelihoods(net: GatedNetwork, texts: list[np.ndarray], lanes: int = 512
     return result
 
 
-def count_words(texts: DataFrame, flush: int = 300_000) -> DataFrame:
+def count_words(texts: DataFrame) -> DataFrame:
     """(word, n) over whole texts, summed in each task before the shuffle."""
 
     def run(batches: Iterator[dict]) -> Iterator[dict]:
-        found: Counter = Counter()
         for batch in batches:
-            for text in batch["text"]:
-                found.update(words(text))
-                if len(found) > flush:
-                    yield {"word": list(found), "n": list(found.values())}
-                    found = Counter()
-        yield {"word": list(found), "n": list(found.values())}
+            found, place, _ = distinct_words(batch["text"])
+            yield {"word": found, "n": np.bincount(place, minlength=len(found))}
 
-    return map_batches(texts.select("text"), run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return map_batches(texts.select("text"), run, "word string, n long", AT_ONCE).groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def most_frequent(counts: DataFrame, most: int) -> list[tuple[str, int]]:
@@ -314,68 +355,58 @@ def score_texts(docs: DataFrame, training: DataFrame, size: int = 16, trainers:
     counts = saved(count_words(training), "word-counts")
     top = most_frequent(counts, known)
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = {w: i for i, (w, _) in enumerate(top[:FREQUENT])}
+    shared = docs.sparkSession.sparkContext.broadcast((pa.array([w for w, _ in top], pa.string()), np.log10([n + 1.0 for _, n in top] + [1.0])))
 
     def weigh(batches: Iterator[dict]) -> Iterator[dict]:
         mass = np.zeros(ENDINGS, np.int64)
         for batch in batches:
-            for word, n in zip(batch["word"], batch["n"]):
-                if word not in frequent:
-                    mass[ending(word)] += n + 1
+            _, token = number(pa.array(batch["word"], pa.string()), shared.value[0][:FREQUENT])
+            rarer = token >= FREQUENT
+            np.add.at(mass, token[rarer] - FREQUENT, np.array(batch["n"], np.int64)[rarer] + 1)
         yield {"ending": list(range(ENDINGS)), "mass": mass.tolist()}
 
     rare = np.ones(ENDINGS)  # each class keeps one share for words never seen
     for row in map_batches(counts, weigh, "ending int, mass long").groupBy("ending").agg(F.sum("mass").alias("mass")).collect():
         rare[row.ending] += row.mass
-    word_counts = np.array([n + 1.0 for _, n in top[:FREQUENT]] + [1e-6] * (FREQUENT - len(frequent)))
+    word_counts = np.array([n + 1.0 for _, n in top[:FREQUENT]] + [1e-6] * (FREQUENT - len(top[:FREQUENT])))
     start = GatedNetwork.fresh(size, np.concatenate([word_counts.reshape(-1, PER_CLASS).sum(1), rare]), word_counts)
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, dict(top)))
 
     def number_words(batches: Iterator[dict]) -> Iterator[dict]:
-        own = shared.value[0]
         for batch in batches:
-            lines = [np.array([own[w] if w in own else FREQUENT + ending(w) for w in words(text)], np.uint16) for text in batch["text"]]
-            yield {"draw": batch["draw"], "tokens": [line.tobytes() for line in lines]}
+            found, place, lengths = distinct_words(batch["text"])
+            _, token = number(found, shared.value[0][:FREQUENT])
+            lines = np.split(token.astype(np.uint16)[place], np.cumsum(lengths)[:-1])
+            yield {"draw": batch["draw"], "tokens": [line.tobytes() for line in lines[: len(lengths)]]}
 
     drawn = training.select(F.xxhash64("doc_id", "text").alias("draw"), "text")
-    lines = saved(map_batches(drawn, number_words, "draw long, tokens binary"), "lm-lines")
+    lines = saved(map_batches(drawn, number_words, "draw long, tokens binary", AT_ONCE), "lm-lines")
     net, _ = train_on_all(start, lines, max(trainers, math.ceil(total / ROUNDS / share)))
     model = docs.sparkSession.sparkContext.broadcast(net.arrays())
     log_rare = np.log10(rare)
 
     def score(batches: Iterator[dict]) -> Iterator[dict]:
-        net, (own, seen) = GatedNetwork(*model.value), shared.value
+        net, (known_words, log_known) = GatedNetwork(*model.value), shared.value
         for batch in batches:
-            ids, n_tokens, n_known, base, fixed, unsure = [], [], [], [], [], []
-            for text in batch["text"]:
-                found = words(text)
-                line = np.array([own.get(w, -1) for w in found], np.int32)
-                by_count = kept = 0.0
-                left: Counter = Counter()
-                for i in np.flatnonzero(line < 0).tolist():
-                    word = found[i]
-                    kind = ending(word)
-                    line[i] = FREQUENT + kind
-                    kept -= log_rare[kind]
-                    if n := seen.get(word):
-                        kept += (log := np.log10(n + 1))
-                        by_count += log
-                    else:
-                        left[word] += 1
-                by_count += log_frequent[line[line < FREQUENT]].sum()
-                ids.append(line)
-                n_tokens.append(len(found))
-                n_known.append(len(found) - left.total())
-                base.append(float(by_count))
-                fixed.append(float(kept))
-                unsure.append([{"word": w, "times": t} for w, t in left.items()])
-            scores = log_likelihoods(net, ids) / np.log(10) + np.array(fixed)
-            yield {"doc_id": batch["doc_id"], "row": batch["row"], "n_tokens": n_tokens, "n_known": n_known, "base": base, "score": scores.tolist(), "rare": unsure}
-
-    log_frequent = np.log10(word_counts)
+            found, place, lengths = distinct_words(batch["text"])
+            rank, token = number(found, known_words)
+            texts, kinds = len(lengths), len(found)
+            owner = np.repeat(np.arange(texts), lengths)
+            by_count = log_known[rank]  # its last value, 0, stands for words not known here
+            fixed = np.where(token < FREQUENT, 0.0, by_count - log_rare[np.maximum(token - FREQUENT, 0)])
+            scores = log_likelihoods(net, np.split(token[place], np.cumsum(lengths)[:-1])[:texts]) / np.log(10)
+            left = np.flatnonzero(rank[place] < 0)
+            pairs, times = np.unique(owner[left] * kinds + place[left], return_counts=True)
+            unsure = pa.StructArray.from_arrays([found.take(pa.array(pairs % max(kinds, 1))), pa.array(times)], ["word", "times"])
+            starts = np.searchsorted(pairs, np.arange(texts + 1) * kinds)
+            yield {
+                "doc_id": batch["doc_id"], "row": batch["row"], "n_tokens": lengths.astype(np.int64),
+                "n_known": lengths - np.bincount(owner[left], minlength=texts), "base": np.bincount(owner, by_count[place], texts),
+                "score": scores + np.bincount(owner, fixed[place], texts), "rare": pa.ListArray.from_arrays(pa.array(starts, pa.int32()), unsure),
+            }
+
     fields = "doc_id long, row long, n_tokens long, n_known long, base double, score double, rare array<struct<word: string, times: long>>"
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.monotonically_increasing_id().alias("row"))
-    scored = saved(map_batches(texts, score, fields), "lm-scores")
+    scored = saved(map_batches(texts, score, fields, AT_ONCE), "lm-scores")
     met = scored.select("row", F.explode("rare").alias("r")).select("row", "r.word", "r.times").join(counts, "word")
     added = met.groupBy("row").agg(F.sum("times").alias("found"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("gain"))
     gain, every = F.coalesce("gain", F.lit(0.0)), float(np.log10(total + kinds + 1))

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -276,6 +277,48 @@ def test_prediction_gradients_match_finite_differences():
             assert (losses[0] - losses[1]) / 2e-5 == pytest.approx(grad[at], abs=1e-6)
 
 
+def test_training_gradients_match_finite_differences():
+    draw = np.random.default_rng(4)
+    net = gated_lm.GatedNetwork.fresh(4, np.ones(gated_lm.CLASSES), np.ones(gated_lm.FREQUENT))
+    net = gated_lm.GatedNetwork(*[a.astype(np.float64) for a in net.arrays()])
+    texts = [np.array(t) for t in ([7, 9, 7, 4100], [9, 3], [70, 7, 9])]  # two of them share a lane
+    past, start = gated_lm.no_past(net), [a.copy() for a in net.arrays()]
+    gated_lm.train(net, texts, lanes=2, past=past)
+    for place, (before, after, seen) in enumerate(zip(start, net.arrays(), past)):
+        moved = np.argwhere(before != after)
+        for at in map(tuple, moved[draw.integers(0, len(moved), 6)]):
+            losses = []
+            for by in (1e-4, -1e-4):
+                arrays = [a.copy() for a in start]
+                arrays[place][at] += by
+                losses.append(-gated_lm.log_likelihoods(gated_lm.GatedNetwork(*arrays), texts).sum())
+            gradient = np.clip((losses[0] - losses[1]) / 2e-4 / 9 * 20, -1, 1)
+            assert seen[at] - 1e-3 == pytest.approx(gradient**2, rel=1e-3, abs=1e-6)
+            assert abs(gradient) < 1e-4 or (after[at] < before[at]) == (gradient > 0)
+
+
+def test_large_logits_still_give_a_distribution():
+    net = gated_lm.GatedNetwork.fresh(4, np.ones(gated_lm.CLASSES), np.ones(gated_lm.FREQUENT))
+    net.to_class *= 1000
+    net.to_word *= 3000
+    every = np.arange(gated_lm.START)
+    log_p, _ = net.predict(np.full((len(every), 4), 0.9, np.float32), every)
+    assert np.isfinite(log_p).all() and np.exp(log_p).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_words_are_numbered_once_however_often_they_occur(monkeypatch):
+    hashed, crc32 = [], gated_lm.zlib.crc32
+    monkeypatch.setattr(gated_lm.zlib, "crc32", lambda data: hashed.append(data) or crc32(data))
+    found, place, lengths = gated_lm.distinct_words(["The cat sat" + " on a mat" * 500, None, "", "the bat"])
+    rank, token = gated_lm.number(found, pa.array(["the", ""]))
+    assert len(found) == 8 and lengths.tolist() == [1504, 1, 1, 3]
+    assert sorted(hashed) == sorted({w[-2:].encode() for w in found.to_pylist()})
+    line = [found[i].as_py() for i in place[-3:]]
+    assert line == ["the", "bat", gated_lm.END] and rank[place[-3:]].tolist() == [0, -1, 1]
+    assert token[place[-3:]].tolist() == [0, gated_lm.FREQUENT + crc32(b"at") % gated_lm.ENDINGS, 1]
+    assert [len(part) for part in gated_lm.distinct_words([])] == [0, 0, 0]
+
+
 def test_every_token_of_a_long_text_is_learned_once():
     seen = []
 
